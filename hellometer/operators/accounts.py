@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import month_of
+from hellometer.operators.aggregates import first_seen
+from hellometer.operators.filters import attributable
 
 # The SKU under which support is billed; every other charge is infrastructure.
 SUPPORT_SKU = "NDS_ENTITLEMENTS"
@@ -31,6 +34,13 @@ def active_project_orgs(activity: DataFrame, projects: DataFrame) -> DataFrame:
     return activity.join(project_links(projects), "gid")
 
 
+def first_adoptions(events: DataFrame, projects: DataFrame, products: Sequence[str]) -> DataFrame:
+    """The ``adoption_date`` on which any project of an organisation first used each product."""
+    per_project = first_seen(attributable(events), [*products, "gid"])
+    owned = active_project_orgs(per_project, projects)
+    return owned.groupBy(*products, "org_id").agg(F.to_date(F.min("first_ts")).alias("adoption_date"))
+
+
 def billable_rows(billing: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Dated charges to a known organisation in ``[start, end)``, with their ``category``.
 

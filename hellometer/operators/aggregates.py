@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,21 @@ def distinct_projects(rows: DataFrame, keys: Sequence[str | Column], name: str =
     )
 
 
+def project_shares(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Each member's distinct ``projects``, and their ``share`` of the distinct projects of its whole group.
+
+    A project can count for several members, so the group is counted in its own right, in the same pass.
+    """
+    keys = [*group, member]
+    counts = (
+        active_keys(rows, [*keys, "gid"])
+        .groupingSets([keys, list(group)], *keys)
+        .agg(F.count_distinct("gid").alias("projects"), F.expr(f"grouping({member}) = 1 AS whole_group"))
+    )
+    share = F.col("projects") / F.max("projects").over(Window.partitionBy(*group))
+    return counts.withColumn("share", share).where("NOT whole_group").drop("whole_group")
+
+
 def conditional_distinct(
     rows: DataFrame, keys: Sequence[str | Column], counted: str, conditions: Mapping[str, Column]
 ) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hellometer.functions.clients import driver_family, is_project_id
+from hellometer.functions.clients import driver_family, is_project_id, version_numbers
 from hellometer.functions.platform import PARSED, parsed_column, platform_fits
 from hellometer.sources.catalog import Catalog, Profile
 
@@ -25,6 +25,20 @@ def with_driver_family(rows: DataFrame) -> DataFrame:
     return rows.withColumn("family", driver_family())
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column and keep the rows in which it is not null.
+
+    A plain filter would be pushed below any aggregation before it, and so compute the value for every raw
+    row. Passing the value through a generator keeps it here.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(f"{name} IS NOT NULL")
+
+
+def with_version(rows: DataFrame) -> DataFrame:
+    """Add the numeric ``version`` that ``dv`` begins with, and drop the rows that have none."""
+    return with_required(rows, "version", version_numbers())
+
+
 def validate_project_ids(rows: DataFrame) -> DataFrame:
     """Lower-case ``gid``. Null stays null, and a malformed id fails the action that meets it."""
     failure = F.raise_error(F.concat(F.lit("malformed project id: "), "gid"))

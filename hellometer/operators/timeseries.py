@@ -32,6 +32,37 @@ def fill_gaps(scaffold: DataFrame, observed: DataFrame, keys: Sequence[str]) ->
     return scaffold.join(observed, list(keys), "left").withColumns(zeroed)
 
 
+def zero_fill(
+    series: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    measures: Sequence[str],
+    step: Step = "day",
+    first: Column | None = None,
+    last: Column | None = None,
+) -> DataFrame:
+    """Add rows with zero measures for the dates that a key's series skips, optionally from and up to a date.
+
+    Each row generates the dates up to its successor, so unlike a scaffold this reads the series only once.
+    """
+    in_order, day = Window.partitionBy(*keys).orderBy(column), F.col(column)
+    before_next = F.date_sub(F.lead(column).over(in_order), 1)
+    spans = series.withColumns(
+        {
+            "_observed": day,
+            "_from": day if first is None else F.when(F.row_number().over(in_order) == 1, first).otherwise(day),
+            "_to": F.coalesce(before_next, day if last is None else last),
+        }
+    )
+    zeroed = {measure: F.expr(f"if({column} = _observed, {measure}, 0)") for measure in measures}
+    return date_scaffold(spans, column, "_from", "_to", step).withColumns(zeroed).drop("_observed", "_from", "_to")
+
+
+def over_all_series(aggregate: Column) -> Column:
+    """An aggregate across every key. Only for series whose keys the catalogue bounds: one task sees them."""
+    return aggregate.over(Window.partitionBy())
+
+
 def rolling_sum(
     series: DataFrame, keys: Sequence[str], order: str, sums: Mapping[str, str], rows: int = 30
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-# The day that the named queries take for "today" unless they are given another.
+# What the named queries take for "today" and for the first day of billing, unless they are given others.
 DEFAULT_AS_OF = date(2020, 11, 18)
+DEFAULT_BILLING_START = date(2020, 4, 1)
 
 
 def as_day(value: date | str) -> date:

@@ -17,7 +17,7 @@ from hellometer.periods import add_days, as_day, days_in
 from hellometer.reports import usage
 from hellometer.session import cached
 from hellometer.sources.catalog import Catalog
-from hellometer.sources.tables import Table, TableSpec, stage_together, text_columns
+from hellometer.sources.tables import Table, TableSpec, replace_partitions_together, text_columns
 from hellometer.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,15 +66,13 @@ def backfill_daily(
 
 def load_days(batches: DataFrame, catalog: Catalog, output: str) -> list[str]:
     """Replace, in both tables, the days for which the batches give rows. They must cover whole days."""
-    spark = batches.sparkSession
-    internal, external = INTERNAL_DAILY.open(spark, output), EXTERNAL_DAILY.open(spark, output)
     with cached(usage.daily_usage(unnest_entries(batches), catalog)) as rollup:
-        tools, apps = usage.daily_internal_tools(rollup), usage.daily_external_apps(rollup, catalog)
-        staged = stage_together({internal: tools, external: apps})
-    days = sorted({*staged[internal], *staged[external]})
-    # The external table says which days are complete, so it goes last.
-    internal.publish(staged[internal], drop=days)
-    external.publish(staged[external], drop=days)
+        # The external table says which days are complete, so it is published last.
+        contents = {
+            INTERNAL_DAILY: usage.daily_internal_tools(rollup),
+            EXTERNAL_DAILY: usage.daily_external_apps(rollup, catalog),
+        }
+        days = replace_partitions_together(contents, output)
     log.info("loaded %d days into the daily tables", len(days))
     return days
 

@@ -8,7 +8,7 @@ from hellometer.periods import as_day, month_start
 from hellometer.reports.dev_tools import tool_free_vs_paid
 from hellometer.session import materialize
 from hellometer.sources.catalog import DEV_TOOLS
-from hellometer.sources.tables import TableSpec, split_by, stage_together
+from hellometer.sources.tables import TableSpec, replace_partitions_together, split_by
 from hellometer.sources.warehouse import Warehouse
 
 # ``month`` is null when nobody used the tool, so rows are filed under ``report_month``.
@@ -34,7 +34,4 @@ def backfill_dev_tools(warehouse: Warehouse, output: str, start: date | str, end
         as_day(start),
         as_day(end),
     )
-    contents = split_by(materialize(report, "tool-report"), "tool", TOOL_TABLES)
-    tables = {spec.open(warehouse.spark, output): rows for spec, rows in contents.items()}
-    for table, staged in stage_together(tables).items():
-        table.publish(staged, drop=staged)
+    replace_partitions_together(split_by(materialize(report, "tool-report"), "tool", TOOL_TABLES), output)

@@ -12,7 +12,7 @@ from hellometer.session import cached
 from hellometer.sources import dump
 from hellometer.sources.catalog import Catalog, Profile
 from hellometer.sources.inputs import HANDSHAKE_COLUMNS, NESTED_HANDSHAKES
-from hellometer.sources.tables import Table, TableSpec, stage_together, text_columns
+from hellometer.sources.tables import Table, TableSpec, replace_as_one, text_columns
 
 ACCEPTED_BATCHES = TableSpec("dump_batches", f"{NESTED_HANDSHAKES.schema}, line_no bigint")
 QUARANTINED_LINES = TableSpec("dump_quarantine", "line_no bigint, line string, problem string")
@@ -30,15 +30,13 @@ def ingest_export(lines: DataFrame, output: str) -> None:
     The two tables describe one export, so a run replaces both, even if it has nothing to quarantine. An
     export without any line changes neither.
     """
-    spark = lines.sparkSession
-    accepted, quarantined = ACCEPTED_BATCHES.open(spark, output), QUARANTINED_LINES.open(spark, output)
     with cached(dump.parse_lines(lines)) as parsed:
         judged = dump.mark_repeats(parsed)
-        contents = {accepted: judged.where("problem IS NULL"), quarantined: judged.where("problem IS NOT NULL")}
-        staged = stage_together(contents)
-    if any(staged.values()):
-        for table, folders in staged.items():
-            table.publish(folders, drop=table.partitions())
+        contents = {
+            ACCEPTED_BATCHES: judged.where("problem IS NULL"),
+            QUARANTINED_LINES: judged.where("problem IS NOT NULL"),
+        }
+        replace_as_one(contents, output)
 
 
 def ingest_outcomes(spark: SparkSession, output: str) -> DataFrame:

@@ -105,7 +105,7 @@ class Catalog:
         """The distinct texts of the set's rules that application ``a`` meets, as an array."""
         application = F.col("a")
         texts = [F.when(rule.met_by(application), rule.match_text) for rule in self.rules_in(rule_set)]
-        return F.array_distinct(F.array_compact(F.array(*texts).cast("array<string>")))
+        return F.array_except(F.array(*texts), F.expr("array(string(NULL))"))
 
     def uses_connector(self, connector: str) -> Column:
         """Spark and Kafka show in the name of the client library, the BI connector in the application."""

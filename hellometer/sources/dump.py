@@ -29,9 +29,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
-        "0 AS export",
     )
-    numbered = running_totals(lines, ["export"], ["file", "block", "position"], {"line_no": F.lit(1)})
+    numbered = running_totals(lines, [], ["file", "block", "position"], {"line_no": F.lit(1)})
     return numbered.select("line_no", "line")
 
 

@@ -169,19 +169,36 @@ class Table:
         return json.loads(self._folder.read_text(f"_published/{names[-1]}"))
 
 
-def stage_together(contents: Mapping[Table, DataFrame]) -> dict[Table, Folders]:
+def stage_together(contents: Mapping[TableSpec, DataFrame], output: str) -> dict[Table, Folders]:
     """Stage several tables side by side, so that none need be published before all are written."""
-    spark = next(iter(contents)).spark
-    return dict(zip(contents, in_parallel(spark, lambda table: table.stage(contents[table]), contents)))
+    spark = next(iter(contents.values())).sparkSession
+    tables = [spec.open(spark, output) for spec in contents]
+    return dict(zip(tables, in_parallel(spark, lambda table: table.stage(contents[table.spec]), tables)))
 
 
 def replace_together(contents: Mapping[TableSpec, DataFrame], output: str) -> None:
-    """Replace several tables once all are written. A table whose new contents are empty stays as it is."""
-    tables = {spec.open(rows.sparkSession, output): rows for spec, rows in contents.items()}
-    for table, staged in stage_together(tables).items():
+    """Replace independent tables once all are written. One whose new contents are empty stays as it is."""
+    for table, staged in stage_together(contents, output).items():
         table.publish_whole(staged)
 
 
+def replace_as_one(contents: Mapping[TableSpec, DataFrame], output: str) -> None:
+    """Replace tables that divide one input, emptying any that gets no row, unless none gets any."""
+    staged = stage_together(contents, output)
+    if any(staged.values()):
+        for table, folders in staged.items():
+            table.publish(folders, drop=table.partitions())
+
+
+def replace_partitions_together(contents: Mapping[TableSpec, DataFrame], output: str) -> list[str]:
+    """Replace, table by table in the given order, the partitions that any of them gets rows for."""
+    staged = stage_together(contents, output)
+    partitions = sorted(set().union(*staged.values()))
+    for table, folders in staged.items():
+        table.publish(folders, drop=partitions)
+    return partitions
+
+
 def split_by(rows: DataFrame, column: str, specs: Mapping[str, TableSpec]) -> dict[TableSpec, DataFrame]:
     """Share rows out among sibling tables, one for each value of a column."""
     return {spec: rows.where(F.col(column) == value) for value, spec in specs.items()}

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hellometer.operators.filters import customer_activity
 from hellometer.sources import inputs
 from hellometer.sources.catalog import Catalog
 
@@ -63,3 +64,8 @@ class Warehouse:
     @cached_property
     def catalog(self) -> Catalog:
         return Catalog.from_tables(self.read(inputs.DRIVER_CATALOG), self.read(inputs.APP_RULES))
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The handshakes that adoption figures count: a customer's application, project and listed driver."""
+        return customer_activity(self.handshakes, self.catalog)
