@@ -40,6 +40,6 @@ def with_version(rows: DataFrame) -> DataFrame:
 
 
 def validate_project_ids(rows: DataFrame) -> DataFrame:
-    """Lower-case ``gid``. Null stays null, and a malformed id fails the action that meets it."""
-    failure = F.raise_error(F.concat(F.lit("malformed project id: "), "gid"))
-    return rows.withColumn("gid", F.when(~is_project_id(), failure).otherwise(F.lower("gid")))
+    """Add ``malformed_id``, and lower-case ``gid`` unless it is malformed. A null id is merely missing."""
+    checked = rows.withColumn("malformed_id", F.isnotnull("gid") & ~is_project_id())
+    return checked.withColumn("gid", F.expr("if(malformed_id, gid, lower(gid))"))

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hellometer.functions.clients import is_project_id
 from hellometer.functions.platform import PARSED
+from hellometer.operators.enrich import validate_project_ids
 from hellometer.operators.filters import trend_lookback
 from hellometer.periods import as_day, month_start, months_in
 from hellometer.reports import usage
@@ -90,8 +90,9 @@ def load_months(
 
 def check_months(rows: DataFrame, months: Sequence[date]) -> list[MonthLoad]:
     """Count the rows and the malformed project ids of each month."""
-    malformed = F.when(~is_project_id(), F.col("gid"))
-    counts = rows.groupBy("month").agg(F.count("*"), F.count(malformed), F.max(malformed))
+    counts = validate_project_ids(rows).groupBy("month").agg(
+        F.count("*"), F.count_if("malformed_id"), F.expr("max(gid) FILTER (WHERE malformed_id)")
+    )
     found = {row.month: MonthLoad(*row) for row in counts.collect()}
     return [found.get(month, MonthLoad(month)) for month in months]
 

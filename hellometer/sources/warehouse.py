@@ -31,6 +31,9 @@ class Warehouse:
     def read(self, source: inputs.Source) -> DataFrame:
         return source.read(self.spark, self.path_of(source), self.file_format)
 
+    def stream(self, source: inputs.Source) -> DataFrame:
+        return source.stream(self.spark, self.path_of(source), self.file_format)
+
     @cached_property
     def handshakes(self) -> DataFrame:
         """One row per handshake: ts, gid, sv, d, dv, os, osa, osv, a, p, processed_date."""

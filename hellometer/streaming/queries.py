@@ -1,7 +1,6 @@
 """The streams as named queries: each replays stored input in several micro-batches and returns its table.
 
-A replay always starts from empty tables in scratch space. For a lasting feed, call a ``start_`` function
-with ``Source.stream`` and an output folder of your own.
+A replay always starts from empty tables in scratch space. For a lasting feed, use ``launch``.
 """
 
 from __future__ import annotations
