@@ -25,38 +25,42 @@ class Style(NamedTuple):
     fits: str = "true"
 
 
-def _piece(separator: str, index: int) -> str:
-    """The piece between separators (a pattern), counted from 0; null if the text has too few."""
-    return f"get(split(p, r'{separator}'), {index})"
+def _has_piece(separator: str, index: int, text: str = "p") -> str:
+    return f"substring_index({text}, '{separator}', {index}) != {text}"
 
 
+def _piece(separator: str, index: int, text: str = "p") -> str:
+    """The piece between separators, counted from 0, of text that has it. Much cheaper than ``split``."""
+    return f"substring_index(substring_index({text}, '{separator}', {index + 1}), '{separator}', -1)"
+
+
+_SLASHED = "replace(p, '|', '/')"
+_WITH_FRAMEWORK = "contains(p, 'mongoid')"
+
 STYLES = {
-    # Java/Some Vendor/1.8.0_181-b15
-    "java": Style(
-        {"prov": _piece("/", 1), "lver": _piece("/", 2)},
-        fits=f"{_piece('/', 2)} IS NOT NULL",
-    ),
-    # Java/Some Vendor/1.8.0_202-b08|Scala/2.12.6
+    # Java/Some Vendor/11.0.7+4
+    "java": Style({"prov": _piece("/", 1), "lver": _piece("/", 2)}, fits=_has_piece("/", 2)),
+    # Java/Some Vendor/11.0.7+4|Scala/2.13.1
     "scala": Style(
-        {"prov": _piece("/", 1), "lver_java": _piece("[/|]", 2), "lver_scala": _piece("[/|]", 4)},
-        fits=f"contains(p, '/') AND {_piece('[/|]', 4)} IS NOT NULL",
+        {"prov": _piece("/", 1), "lver_java": _piece("/", 2, _SLASHED), "lver_scala": _piece("/", 4, _SLASHED)},
+        fits=f"contains(p, '/') AND {_has_piece('/', 4, _SLASHED)}",
     ),
     # CPython 3.8.0.final.0|Tornado 5.1.1
     "python": Style(
         {
-            "lver": f"replace(regexp_replace(substring_index(p, '|', 1), r'{_RELEASE_TAG}', ''), ' ')",
-            "fr": f"replace({_piece('[|]', 1)}, ' ')",
+            "lver": f"replace(regexp_replace({_piece('|', 0)}, r'{_RELEASE_TAG}', ''), ' ')",
+            "fr": f"if(contains(p, '|'), replace({_piece('|', 1)}, ' '), NULL)",
         }
     ),
     # Node.js v12.16.1, LE
-    "node": Style({"lver": "substring_index(replace(p, 'Node.js v'), ',', 1)"}),
+    "node": Style({"lver": _piece(",", 0, "replace(p, 'Node.js v')")}),
     # 2.6.5, x86_64-linux   or   mongoid-7.0.5, 2.6.5, x86_64-linux
     "ruby": Style(
         {
-            "lver": f"if(contains(p, 'mongoid'), {_piece(',', 1)}, {_piece(',', 0)})",
-            "fr": f"if(contains(p, 'mongoid'), {_piece(',', 0)}, NULL)",
+            "lver": f"if({_WITH_FRAMEWORK}, {_piece(',', 1)}, {_piece(',', 0)})",
+            "fr": f"if({_WITH_FRAMEWORK}, {_piece(',', 0)}, NULL)",
         },
-        fits="contains(p, ',') OR NOT contains(p, 'mongoid')",
+        fits=f"contains(p, ',') OR NOT {_WITH_FRAMEWORK}",
     ),
     # go1.14.2
     "go": Style({"lver": "replace(p, 'go')"}),
@@ -66,7 +70,7 @@ STYLES = {
     "csharp": Style(
         {
             "fr_name": f"rtrim(regexp_extract(p, r'{_WORDS}', 0))",
-            "fr_version": f"substring_index(regexp_replace(p, r'{_WORDS}', ''), ' ', 1)",
+            "fr_version": _piece(" ", 0, f"regexp_replace(p, r'{_WORDS}', '')"),
         },
         fits="p RLIKE '[a-zA-Z] '",
     ),

@@ -22,13 +22,13 @@ from hellometer.session import materialize
 MIN_EXAMPLES = 30
 QUIET_DAYS = 14
 
-# Aggregates over one row per organisation, category and billed day; the rates are revenue per day.
+# Aggregates over the billed days of the month before and the month after a cutoff; rates are per day.
 _BILLING_AGGREGATES = {
-    "last_month": "sum(if(age > 0 AND day >= add_months(cutoff, -1), revenue, 0))",
-    "next_month": "sum(if(age <= 0 AND day < add_months(cutoff, 1), revenue, 0))",
-    **{f"day_{age}": f"double(sum(if(age = {age}, revenue, 0)))" for age in (1, 2, 3)},
-    "week_rate": "double(sum(if(age BETWEEN 1 AND 7, revenue, 0))) / 7",
-    "month_rate": "double(sum(if(age BETWEEN 1 AND 28, revenue, 0))) / 28",
+    "last_month": f"CAST(sum(if(age > 0, revenue, 0)) AS {accounts.MONEY})",
+    "next_month": f"CAST(sum(if(age <= 0, revenue, 0)) AS {accounts.MONEY})",
+    **{f"day_{age}": f"sum(if(age = {age}, double(revenue), 0))" for age in (1, 2, 3)},
+    "week_rate": "sum(if(age BETWEEN 1 AND 7, double(revenue), 0)) / 7",
+    "month_rate": "sum(if(age BETWEEN 1 AND 28, double(revenue), 0)) / 28",
 }
 _CORRECTIONS = {
     "level": "run_rate",
@@ -51,27 +51,32 @@ def forecast_revenue(
     cutoffs = [month_start(cutoff, -back) for back in range(training_months + 1)]
     examples = materialize(_revenue_examples(billing, handshakes, projects, cutoffs), "revenue-examples")
     examples = VectorAssembler(inputCols=list(_CORRECTIONS), outputCol="features").transform(examples)
-    known = examples.where(F.col("cutoff") < cutoff).selectExpr("features", "double(next_month) / days - run_rate AS label")
-    current = examples.where(F.col("cutoff") == cutoff)
-    if known.where("label != 0").count() >= MIN_EXAMPLES:
-        regression = LinearRegression(loss="huber", fitIntercept=False, regParam=1e-4)
+    examples = examples.withColumn("label", F.expr("double(next_month) / days - run_rate"))
+    known, current = examples.where(F.col("cutoff") < cutoff), examples.where(F.col("cutoff") == cutoff)
+    if known.where("abs(label) >= 0.01").count() >= MIN_EXAMPLES:
+        regression = LinearRegression(loss="huber", fitIntercept=False, regParam=1e-4, maxIter=40, tol=1e-4)
         current = regression.fit(known).transform(current)
     else:
         current = current.withColumn("prediction", F.lit(0.0))
     forecast = "round(greatest(run_rate + prediction, 0) * days, 2) AS forecast"
-    return current.selectExpr("org_id", *(f"CAST({month} AS {accounts.MONEY})" for month in ("last_month", "next_month")), forecast)
+    return current.selectExpr("org_id", "last_month", "next_month", forecast)
 
 
-def _revenue_examples(billing: DataFrame, handshakes: DataFrame, projects: DataFrame, cutoffs: list[date]) -> DataFrame:
+def _revenue_examples(
+    billing: DataFrame, handshakes: DataFrame, projects: DataFrame, cutoffs: list[date]
+) -> DataFrame:
     charges = accounts.billable_rows(billing, month_start(min(cutoffs), -1), month_start(max(cutoffs), 1))
-    billed_days = accounts.daily_revenue(charges).selectExpr("org_id", "usage_date AS day", "daily_revenue AS revenue")
-    billed = training.at_cutoffs(billed_days, "org_id", cutoffs, _BILLING_AGGREGATES).where("last_month > 0")
+    billed_days = charges.groupBy("org_id", F.col("usage_date").alias("day")).agg(F.sum("revenue").alias("revenue"))
+    adjacent_months = "day >= add_months(cutoff, -1) AND day < add_months(cutoff, 1)"
+    billed = training.at_cutoffs(billed_days, "org_id", cutoffs, _BILLING_AGGREGATES, adjacent_months)
 
     recent = in_event_range(handshakes, add_days(min(cutoffs), -QUIET_DAYS))
     active_days = accounts.active_project_orgs(training.project_days(recent, max(cutoffs)), projects)
-    connected = {"connected": f"bool_or(age BETWEEN 1 AND {QUIET_DAYS})"}
+    lately = f"age BETWEEN 1 AND {QUIET_DAYS}"
+    connected = training.at_cutoffs(active_days, "org_id", cutoffs, {"connected": "true"}, lately)
     return (
-        billed.join(training.at_cutoffs(active_days, "org_id", cutoffs, connected), ["org_id", "cutoff"], "left")
+        billed.where("last_month > 0")
+        .join(connected, ["org_id", "cutoff"], "left")
         .selectExpr("*", "sort_array(array(day_1, day_2, day_3))[1] AS run_rate", "day(last_day(cutoff)) AS days")
         .selectExpr("*", *(f"{text} AS {name}" for name, text in _CORRECTIONS.items()))
     )

@@ -29,7 +29,7 @@ def churn_examples(handshakes: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         "churned": "NOT bool_or(age <= 0 AND day < add_months(cutoff, 1))",
     }
     days = training.project_days(handshakes, month_start(max(cutoffs), 1))
-    return training.at_cutoffs(days, "gid", cutoffs, aggregates).where("eligible")
+    return training.at_cutoffs(days, "gid", cutoffs, aggregates, "age > -31").where("eligible")
 
 
 def predict_churn(handshakes: DataFrame, cutoff: date, output: str, training_months: int = 3) -> DataFrame:
@@ -51,7 +51,7 @@ def conversion_examples(
     )
     aggregates = {**CONVERSION_FEATURES, "eligible": training.ACTIVE_LAST_MONTH}
     return (
-        training.at_cutoffs(days, "org_id", cutoffs, aggregates)
+        training.at_cutoffs(days, "org_id", cutoffs, aggregates, "age > 0")
         .join(accounts.first_payments(accounts.billable_rows(billing)), "org_id", "left")
         .where("eligible AND (first_paid IS NULL OR first_paid >= cutoff)")
         .withColumn("converted", F.expr(f"first_paid < add_months(cutoff, {CONVERSION_MONTHS}) IS TRUE"))

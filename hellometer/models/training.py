@@ -42,9 +42,12 @@ def project_days(handshakes: DataFrame, end: date) -> DataFrame:
     return timed.groupBy("gid", day_of().alias("day")).agg(F.count("*").alias("handshakes"))
 
 
-def at_cutoffs(days: DataFrame, key: str, cutoffs: Sequence[date], aggregates: Mapping[str, str]) -> DataFrame:
-    """The named aggregates per key and ``cutoff``, over rows with a ``day``."""
-    views = days.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).withColumn("age", F.datediff("cutoff", "day"))
+def at_cutoffs(
+    days: DataFrame, key: str, cutoffs: Sequence[date], aggregates: Mapping[str, str], relevant: str
+) -> DataFrame:
+    """The named aggregates per key and ``cutoff``, over the rows whose ``age`` is relevant to that cutoff."""
+    views = days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    views = views.withColumn("age", F.datediff("cutoff", "day")).where(relevant)
     return views.groupBy(key, "cutoff").agg(*(F.expr(f"{text} AS {name}") for name, text in aggregates.items()))
 
 
@@ -57,7 +60,7 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     weighted = examples.selectExpr(*features, outcome, "1D AS weight").unionByName(prior, allowMissingColumns=True)
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.02),
+        LogisticRegression(weightCol="weight", regParam=0.02, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(weighted.fillna(0).withColumn("label", F.col(outcome).cast("double")))
 

@@ -41,9 +41,11 @@ def zero_fill(
     first: Column | None = None,
     last: Column | None = None,
 ) -> DataFrame:
-    """Add rows with zero measures for the dates that a key's series skips, optionally from and up to a date.
+    """Add rows with zero measures for the dates that a key's series skips.
 
     Each row generates the dates up to its successor, so unlike a scaffold this reads the series only once.
+    A key's earliest row also reaches back to ``first``. With ``last``, its latest row reaches that far, and
+    no row any further.
     """
     in_order, day = Window.partitionBy(*keys).orderBy(column), F.col(column)
     before_next = F.date_sub(F.lead(column).over(in_order), 1)
@@ -51,7 +53,7 @@ def zero_fill(
         {
             "_observed": day,
             "_from": day if first is None else F.when(F.row_number().over(in_order) == 1, first).otherwise(day),
-            "_to": F.coalesce(before_next, day if last is None else last),
+            "_to": F.coalesce(before_next, day) if last is None else F.least(before_next, last),
         }
     )
     zeroed = {measure: F.expr(f"if({column} = _observed, {measure}, 0)") for measure in measures}

@@ -24,13 +24,10 @@ def register_delivery(handshakes: DataFrame, delivery: int, output: str) -> None
     The number is published in the same step as the merged rows, so neither a delivery that is sent again nor
     a restart after a stop counts its handshakes twice.
     """
-    registry, batch = REGISTRY.open(handshakes.sparkSession, output), Batch(f"delivery {delivery}")
-    if registry.has_taken(batch):
-        return
     uses = attributable(handshakes).where("d IS NOT NULL")
     entries = uses.selectExpr("gid", "d", "ts AS first_ts", "ts AS last_ts", "1L AS handshakes")
     entries = entries.withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
-    registry.upsert(_combine(entries), _combine, batch)
+    REGISTRY.open(handshakes.sparkSession, output).upsert(entries, _combine, Batch(f"delivery {delivery}"))
 
 
 def _combine(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hellometer.session import use_utc
 
+FILES_PER_BATCH = 1000
+
 # Short name and place, below an entry's ``raw`` document, of each field that the client sends.
 ENTRY_FIELDS = {
     "d": "driver.name",
@@ -39,16 +41,12 @@ class Source:
     schema: str
     columns: tuple[str, ...] = ("*",)
 
-    def read_stored(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """The table under its stored column names."""
-        use_utc(spark)
-        return spark.read.load(path, file_format, self.schema)
-
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        return self.normalize(self.read_stored(spark, path, file_format))
+        use_utc(spark)
+        return self.normalize(spark.read.load(path, file_format, self.schema))
 
     def stream(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 1000
+        self, spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The files that arrive in a folder, as a stream."""
         use_utc(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -141,9 +142,9 @@ class Table:
         """
         if not self.partitions() and not self.has_taken(batch):
             return self.replace_partitions(combine(changes), batch)
-        with cached(changes):
+        with cached(changes) if self.spec.partition_by else nullcontext():
             touched = self.partitions_of(changes)
-            if not self.has_taken(batch):
+            if touched and not self.has_taken(batch):
                 stored = self.read(touched).selectExpr(*changes.columns)
                 self.replace_partitions(combine(stored.unionByName(changes)), batch)
         return touched

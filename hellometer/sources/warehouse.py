@@ -31,8 +31,8 @@ class Warehouse:
     def read(self, source: inputs.Source) -> DataFrame:
         return source.read(self.spark, self.path_of(source), self.file_format)
 
-    def stream(self, source: inputs.Source) -> DataFrame:
-        return source.stream(self.spark, self.path_of(source), self.file_format)
+    def stream(self, source: inputs.Source, files_per_batch: int = inputs.FILES_PER_BATCH) -> DataFrame:
+        return source.stream(self.spark, self.path_of(source), self.file_format, files_per_batch)
 
     @cached_property
     def handshakes(self) -> DataFrame:

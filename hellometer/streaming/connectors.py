@@ -43,7 +43,8 @@ def start_connector_weekly(
         weekly = weekly_projects(state.read(months)).withColumn("month", month_of("week"))
         LIVE_WEEKLY.open(events.sparkSession, output).replace_partitions(weekly)
 
-    return start_feed(connector_events(in_event_range(handshakes), catalog), "connector_weekly", output, merge, every)
+    uses = connector_events(in_event_range(handshakes), catalog).select("connector", "gid", "ts")
+    return start_feed(uses, "connector_weekly", output, merge, every)
 
 
 def _ends_of_weeks(events: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def start_tool_orgs(
         )
         TOOL_COUNTS.open(events.sparkSession, output).replace_partitions(counts)
 
-    return start_feed(tool_events(attributable(handshakes), catalog), "tool_orgs", output, merge, every)
+    return start_feed(_tool_uses(handshakes, catalog), "tool_orgs", output, merge, every)
 
 
 def start_tool_sessions(
@@ -78,4 +78,8 @@ def start_tool_sessions(
             staged = table.stage(sessions.withColumn("end_month", month_of("last_ts")))
         table.publish(staged, drop=months, batch=batch)
 
-    return start_feed(tool_events(attributable(handshakes), catalog), "tool_sessions", output, merge, every)
+    return start_feed(_tool_uses(handshakes, catalog), "tool_sessions", output, merge, every)
+
+
+def _tool_uses(handshakes: DataFrame, catalog: Catalog) -> DataFrame:
+    return tool_events(attributable(handshakes), catalog).select("tool", "gid", "ts")

@@ -21,23 +21,28 @@ def start_feed(
 
     The checkpoint lies in the output folder, beside the tables whose progress it describes. After a stop
     Spark offers the unfinished micro-batch again under the same number, which lets tables that have already
-    taken it pass.
+    taken it pass. Spark cannot prune columns through ``merge``, so the stream should carry only those it needs.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: merge(rows, Batch(name, number)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").start()
 
 
-def replay(warehouse: Warehouse, source: Source, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` micro-batches, to fill a new feed's tables.
+def replay(warehouse: Warehouse, source: Source, *columns: str, batches: int = 3) -> DataFrame:
+    """All rows of a stored table as a stream of about ``batches`` micro-batches, to fill a new feed's tables.
 
-    A table with enough files is streamed where it lies. Otherwise it is first cut into more, in scratch space.
+    A table with enough files is streamed where it lies. Otherwise it is first cut into more, in scratch space;
+    naming the ``columns`` that the feed needs keeps that copy small.
     """
-    spark, path, file_format = warehouse.spark, warehouse.path_of(source), warehouse.file_format
-    stored = source.read_stored(spark, path, file_format)
-    if len(stored.inputFiles()) < batches:
-        path, file_format = scratch_folder(spark, source.name), "parquet"
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
-        stored = source.read_stored(spark, path)
-    files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
-    return source.stream(spark, path, file_format, files_per_batch)
+    spark, rows = warehouse.spark, warehouse.read(source)
+    wanted = columns or rows.columns
+    if len(rows.inputFiles()) >= batches:
+        return warehouse.stream(source, _files_per_batch(rows, batches)).select(*wanted)
+    landing, rows = scratch_folder(spark, source.name), rows.select(*wanted)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+    files_per_batch = _files_per_batch(spark.read.schema(rows.schema).parquet(landing), batches)
+    return spark.readStream.load(landing, "parquet", rows.schema, maxFilesPerTrigger=files_per_batch)
+
+
+def _files_per_batch(rows: DataFrame, batches: int) -> int:
+    return max(1, math.ceil(len(rows.inputFiles()) / batches))

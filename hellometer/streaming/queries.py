@@ -42,7 +42,7 @@ def stream_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_connector_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Exact weekly projects of the three connectors, kept current as handshakes arrive."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "replay")
-    handshakes = replay(warehouse, FLAT_HANDSHAKES)
+    handshakes = replay(warehouse, FLAT_HANDSHAKES, "ts", "gid", "d", "a")
     connectors.start_connector_weekly(handshakes, warehouse.catalog, output).awaitTermination()
     return connectors.LIVE_WEEKLY.open(spark, output).read().drop("month")
 
@@ -50,7 +50,7 @@ def stream_connector_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_adopters(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's first and last use of each connector, corrected as earlier handshakes arrive late."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "replay")
-    handshakes = replay(warehouse, FLAT_HANDSHAKES)
+    handshakes = replay(warehouse, FLAT_HANDSHAKES, "ts", "gid", "d", "dv", "a")
     connectors.start_new_adopters(handshakes, warehouse.catalog, output).awaitTermination()
     return connectors.ADOPTERS.open(spark, output).read()
 
@@ -58,7 +58,7 @@ def stream_new_adopters(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bic_use_with_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Days of BI connector use matched with the stream of snapshots that show the connector switched on."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "replay")
-    handshakes, clusters = replay(warehouse, FLAT_HANDSHAKES), replay(warehouse, CLUSTER_HISTORY)
+    handshakes, clusters = replay(warehouse, FLAT_HANDSHAKES, "ts", "gid", "a"), replay(warehouse, CLUSTER_HISTORY)
     connectors.start_bic_matches(handshakes, clusters, warehouse.catalog, output).awaitTermination()
     return connectors.BIC_MATCHES.open(spark, output).read().drop("month")
 
@@ -66,16 +66,16 @@ def stream_bic_use_with_snapshots(spark: SparkSession, folder: str) -> DataFrame
 def stream_dev_tool_orgs(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's paying and free organisations per developer tool, kept current."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "replay")
-    dev_tools.start_tool_orgs(
-        replay(warehouse, FLAT_HANDSHAKES), warehouse.projects, warehouse.billing, warehouse.catalog, output
-    ).awaitTermination()
+    handshakes = replay(warehouse, FLAT_HANDSHAKES, "ts", "gid", "a")
+    feed = dev_tools.start_tool_orgs(handshakes, warehouse.projects, warehouse.billing, warehouse.catalog, output)
+    feed.awaitTermination()
     return dev_tools.TOOL_COUNTS.open(spark, output).read()
 
 
 def stream_dev_tool_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Developer-tool handshakes grouped into working sessions as they arrive."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "replay")
-    handshakes = replay(warehouse, FLAT_HANDSHAKES)
+    handshakes = replay(warehouse, FLAT_HANDSHAKES, "ts", "gid", "a")
     dev_tools.start_tool_sessions(handshakes, warehouse.catalog, output).awaitTermination()
     return dev_tools.SESSIONS.open(spark, output).read().drop("end_month")
 

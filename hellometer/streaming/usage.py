@@ -38,7 +38,7 @@ def start_daily_usage(batches: DataFrame, catalog: Catalog, output: str, every:
             }
             in_parallel(spark, lambda table: table.upsert(changes[table], _add_up, batch), changes)
 
-    return start_feed(unnest_entries(batches), "daily_usage", output, merge, every)
+    return start_feed(unnest_entries(batches).select(*usage.CONFIG, "a", "ts"), "daily_usage", output, merge, every)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -63,4 +63,4 @@ def start_monthly_trends(
         LIVE_TRENDS.open(rows.sparkSession, output).replace_partitions(trends)
 
     timely = customer_handshakes(handshakes, catalog).where(arrival() == "timely")
-    return start_feed(timely, "monthly_trends", output, merge, every)
+    return start_feed(timely.select(*usage.CONFIG, "ts"), "monthly_trends", output, merge, every)

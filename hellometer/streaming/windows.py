@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hellometer.functions.calendar import day_of, month_of
 from hellometer.operators import accounts
 from hellometer.operators.filters import attributable
-from hellometer.operators.timeseries import date_scaffold
+from hellometer.operators.timeseries import rolling_sum, zero_fill
 from hellometer.sources.tables import Batch, TableSpec
 from hellometer.streaming.feeds import start_feed
 
@@ -63,16 +63,23 @@ def start_trailing_revenue(billing: DataFrame, output: str, every: str | None =
     """
 
     def merge(charges: DataFrame, batch: Batch) -> None:
-        daily = charges.groupBy("org_id", "usage_date").agg(
-            F.sum("revenue").alias("trailing_30"),
-            F.expr("sum(if(category = 'support', revenue, 0)) AS support_30"),
-            F.date_add("usage_date", accounts.TRAILING_DAYS - 1).alias("last_window"),
-        )
-        shares = date_scaffold(daily, "window_end", "usage_date", "last_window").drop("usage_date", "last_window")
-        table = TRAILING_REVENUE.open(charges.sparkSession, output)
-        table.upsert(_add_up_revenue(shares), _add_up_revenue, batch)
-
-    return start_feed(accounts.billable_rows(billing), "trailing_revenue", output, merge, every)
+        TRAILING_REVENUE.open(charges.sparkSession, output).upsert(_windows_of(charges), _add_up_revenue, batch)
+
+    billable = accounts.billable_rows(billing).drop("sku_name")
+    return start_feed(billable, "trailing_revenue", output, merge, every)
+
+
+def _windows_of(charges: DataFrame) -> DataFrame:
+    """What the charges add to each window, from running sums rather than from 30 copies of each."""
+    daily = charges.groupBy("org_id", F.col("usage_date").alias("window_end")).agg(
+        F.sum("revenue").alias("revenue"), F.expr("sum(if(category = 'support', revenue, 0)) AS support")
+    )
+    # After this day a charge is in no window, so a longer pause needs no rows.
+    last_window = F.date_add("window_end", accounts.TRAILING_DAYS - 1)
+    series = zero_fill(daily, ["org_id"], "window_end", ["revenue", "support"], last=last_window)
+    sums = {"trailing_30": "revenue", "support_30": "support"}
+    windows = rolling_sum(series, ["org_id"], "window_end", sums, accounts.TRAILING_DAYS)
+    return windows.select("org_id", "window_end", *sums, month_of("window_end").alias("month"))
 
 
 def _add_up_revenue(windows: DataFrame) -> DataFrame:
