@@ -9,9 +9,9 @@ frequent AS (
     SELECT items, count(*) AS baskets, (SELECT count(DISTINCT gid) FROM held) AS total
     FROM subsets GROUP BY items HAVING baskets >= 3 AND 200 * baskets >= (SELECT count(DISTINCT gid) FROM held)
 )
-SELECT array_to_string(part.items, ';') AS antecedent, single.items[1] AS consequent, whole.baskets AS projects,
+SELECT array_to_string(part.items, ';') AS antecedent, consequent, whole.baskets AS projects,
        whole.baskets / part.baskets AS confidence, confidence * whole.total / single.baskets AS lift
-FROM frequent whole
-JOIN frequent single ON len(single.items) = 1 AND list_has_all(whole.items, single.items)
-JOIN frequent part ON list_sort(part.items || single.items) = whole.items
+FROM (SELECT *, unnest(items) AS consequent FROM frequent) whole
+JOIN frequent single ON single.items = [consequent]
+JOIN frequent part ON part.items = [item FOR item IN whole.items IF item <> consequent]
 WHERE confidence >= 0.25

@@ -22,8 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("metastore")),
-        # Tiny inputs spend their time compiling, which these two shorten.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Tiny inputs spend their time compiling rather than running, which these two shorten.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
