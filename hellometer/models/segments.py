@@ -8,39 +8,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.operators.enrich import with_driver_family
-from hellometer.session import collect_at_most, materialize
+from hellometer.session import collect_at_most, in_parallel, materialize
 from hellometer.sources.catalog import MAX_CATALOG_ROWS
 from hellometer.sources.tables import TableSpec
 
 SEGMENTS = TableSpec("project_segments", "segment int, projects bigint, families array<string>, mean array<double>")
 
 
-def segment_projects(activity: DataFrame, output: str, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Cluster projects by each family's share of their handshakes, with k-means.
+def segment_projects(activity: DataFrame, output: str, segments: int = 8, starts: int = 4) -> DataFrame:
+    """Cluster projects by each family's share of their handshakes, keeping the best of several k-means starts.
 
     Each segment's size and mean vector are stored. Returned is each project's ``segment`` and its ``distance``
     from that mean.
     """
-    counts = with_driver_family(activity).groupBy("gid", "family").count()
-    mixes = counts.groupBy("gid").agg(
-        F.sum("count").alias("handshakes"), F.expr("map_from_entries(collect_list(struct(family, count))) AS mix")
-    )
-    mixes = materialize(mixes, "family-mixes")
-    found = collect_at_most(mixes.selectExpr("explode(map_keys(mix))").distinct(), MAX_CATALOG_ROWS, "the list of families")
-    families = F.lit(sorted(row[0] for row in found)).cast("array<string>")
-    shares = F.transform(families, lambda family: F.zeroifnull(F.col("mix")[family]) / F.col("handshakes"))
-    vectors = mixes.withColumn("shares", shares).withColumn("features", array_to_vector(F.col("shares")))
-
-    if len(found) > 1:
-        assigned = KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors).transform(vectors)
+    spark = activity.sparkSession
+    families, vectors = _share_vectors(activity)
+    if len(families) > 1:
+        searches = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(starts)]
+        models = in_parallel(spark, lambda search: search.fit(vectors), searches)
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
 
     means = assigned.groupBy("segment").agg(
         F.count("*").alias("projects"),
-        F.array(*(F.expr(f"avg(shares[{index}])") for index in range(len(found)))).alias("mean"),
+        F.lit(families).alias("families"),
+        F.array(*(F.expr(f"avg(shares[{index}])") for index in range(len(families)))).alias("mean"),
+    )
+    table = SEGMENTS.open(spark, output)
+    table.replace(means)
+    squares = "zip_with(shares, mean, (share, usual) -> pow(share - usual, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return assigned.join(table.read(), "segment").selectExpr("gid", "handshakes", "segment", distance)
+
+
+def _share_vectors(activity: DataFrame) -> tuple[list[str], DataFrame]:
+    """The families in use, and each project's ``shares`` of them in that order."""
+    counts = with_driver_family(activity).groupBy("gid", "family").count()
+    mixes = counts.groupBy("gid").agg(
+        F.sum("count").alias("handshakes"), F.expr("map_from_entries(collect_list(struct(family, count))) AS mix")
+    )
+    mixes = materialize(mixes, "family-mixes")
+    in_use = mixes.selectExpr("explode(map_keys(mix))").distinct()
+    families = sorted(row[0] for row in collect_at_most(in_use, MAX_CATALOG_ROWS, "the list of families"))
+    vectors = mixes.withColumn("families", F.lit(families).cast("array<string>")).selectExpr(
+        "gid", "handshakes", "transform(families, family -> zeroifnull(mix[family]) / handshakes) AS shares"
     )
-    table = SEGMENTS.open(activity.sparkSession, output)
-    table.replace(means.withColumn("families", families))
-    distance = "sqrt(aggregate(zip_with(shares, mean, (x, m) -> pow(x - m, 2)), 0D, (sum, part) -> sum + part))"
-    return assigned.join(table.read(), "segment").selectExpr("gid", "handshakes", "segment", f"{distance} AS distance")
+    return families, vectors.withColumn("features", array_to_vector(F.col("shares")))

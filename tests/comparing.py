@@ -6,9 +6,12 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hellometer.statements import SHARED_TERMS
+
 INPUT_TABLES = (
     "handshakes_flat",
     "handshakes_nested",
@@ -28,6 +31,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact(select: str, folder: str) -> pd.DataFrame:
+    """The result of a SELECT that may use the library's shared SQL terms."""
+    return run_sql(SHARED_TERMS.read_text("utf-8") + select, folder).to_pandas()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order; floats may differ in their last digits."""
     actual, expected = _comparable(actual), _comparable(expected)
