@@ -55,6 +55,12 @@ def outdated_driver_projects(spark: SparkSession, folder: str, as_of: date = DEF
     return versions.outdated_projects(Warehouse(spark, folder).activity, month_start(as_of, -1))
 
 
+def support_cutoff_impact(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The organisations and revenue that ending support up to each release line of a driver would hit."""
+    warehouse = Warehouse(spark, folder)
+    return versions.support_cutoffs(warehouse.activity, warehouse.projects, warehouse.billing, month_start(as_of, -1))
+
+
 def version_upgrade_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest proven upgrade steps from each driver version to the newest that it can reach."""
     return versions.upgrade_paths(Warehouse(spark, folder).activity)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import day_of, month_of
 from hellometer.functions.clients import version_text
+from hellometer.operators import accounts
 from hellometer.operators.aggregates import active_keys, first_seen, last_seen, project_shares
 from hellometer.operators.enrich import with_version
 from hellometer.operators.filters import in_event_range
 from hellometer.operators.graph import highest_reachable
+from hellometer.periods import month_start
 from hellometer.session import materialize
 
 
@@ -104,6 +106,33 @@ def outdated_projects(activity: DataFrame, active_since: date, min_lines_behind:
     return behind.selectExpr("gid", "d", "dv", "ts AS last_ts", "lines_behind")
 
 
+def support_cutoffs(activity: DataFrame, projects: DataFrame, billing: DataFrame, month: date) -> DataFrame:
+    """Whom it would hit to end support for a driver's release line and all older ones, going by one month.
+
+    An organisation counts from the oldest line that any of its projects ran, with its whole revenue of that month.
+    """
+    end = month_start(month, 1)
+    versions = with_version(active_keys(in_event_range(activity, month, end), ["gid", "d", "dv"]))
+    oldest = (
+        accounts.active_project_orgs(versions, projects)
+        .groupBy("org_id", "d")
+        .agg(F.slice(F.min("version"), 1, 2).alias("line"))
+    )
+    per_line = (
+        oldest.join(accounts.monthly_revenue(accounts.billable_rows(billing, month, end)), "org_id", "left")
+        .groupBy("d", "line")
+        .agg(F.count("*").alias("orgs"), F.count("revenue").alias("billed"), F.sum("revenue").alias("revenue"))
+    )
+    this_and_older = Window.partitionBy("d").orderBy("line")
+    return per_line.select(
+        "d",
+        version_text("line").alias("release_line"),
+        F.sum("orgs").over(this_and_older).alias("organisations"),
+        F.sum("billed").over(this_and_older).alias("billed_orgs"),
+        F.zeroifnull(F.sum("revenue").over(this_and_older)).cast(accounts.MONEY).alias("revenue_at_stake"),
+    )
+
+
 def upgrade_paths(activity: DataFrame) -> DataFrame:
     """From each driver version, the newest one reachable by upgrades that projects really made, and how fast."""
     steps = daily_versions(activity, ["gid", "d"]).selectExpr("d", "previous_version AS src", "version AS dst")

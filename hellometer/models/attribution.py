@@ -97,7 +97,10 @@ def _channel_days(handshakes: DataFrame, projects: DataFrame, catalog: Catalog)
 
 
 def _conversion_rates(touches: DataFrame) -> DataFrame:
-    counts = touches.groupBy("kind", "channel").agg(F.count("*").alias("exposed_orgs"), F.count_if("converted").alias("won"))
+    counts = touches.groupBy("kind", "channel").agg(
+        F.count("*").alias("exposed_orgs"), F.count_if("converted").alias("won")
+    )
+    # The catalogue bounds the number of channels, so one task can see them all.
     every_channel = Window.partitionBy()
     overall = F.sum("won").over(every_channel) / F.sum("exposed_orgs").over(every_channel)
     return counts.withColumn("overall", overall).selectExpr(

@@ -109,5 +109,6 @@ def _comparisons(
         .unpivot(["month", "days", *_OFFSETS], list(DEV_TOOLS), "tool", "first_use")
         .withColumn("adopted", F.expr("first_use <=> add_months(month, 1)"))
         .where("adopted OR first_use IS NULL OR first_use > add_months(month, 2)")
-        .selectExpr("*", "after - before AS change", f"if(month > DATE '{start}', before - earlier, NULL) AS prior_change")
+        .withColumn("change", F.expr("after - before"))
+        .withColumn("prior_change", F.expr(f"if(month > DATE '{start}', before - earlier, NULL)"))
     )

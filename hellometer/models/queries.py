@@ -42,7 +42,9 @@ def org_revenue_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT
     return forecast.toDF("org_id", *actuals, "predicted_revenue")
 
 
-def driver_adoption_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
+def driver_adoption_forecast(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, weeks: int = 4
+) -> DataFrame:
     """Each driver family's forecast weekly projects, beside the actual ones of the held-out weeks."""
     return forecasts.forecast_adoption(Warehouse(spark, folder).activity, week_start(as_of, -weeks), weeks)
 
@@ -85,7 +87,7 @@ def tool_effect_on_revenue(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, billing_start: date = DEFAULT_BILLING_START
 ) -> DataFrame:
     """How much adopting each developer tool raises monthly revenue, against comparable organisations."""
-    warehouse = Warehouse(spark, folder)
+    warehouse, end = Warehouse(spark, folder), month_start(as_of)
     return effects.estimate_tool_effects(
-        warehouse.handshakes, warehouse.projects, warehouse.billing, warehouse.catalog, billing_start, month_start(as_of)
+        warehouse.handshakes, warehouse.projects, warehouse.billing, warehouse.catalog, billing_start, end
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hellometer.functions.platform import PARSED
 from hellometer.operators.filters import connector_events
 from hellometer.periods import DEFAULT_AS_OF, add_days, month_start
-from hellometer.plans import connectors, daily, dev_tools, ingest, maintenance, monthly, refresh
+from hellometer.plans import connectors, daily, dev_tools, ingest, maintenance, monthly, refresh, registry
 from hellometer.reports import connectors as connector_reports
 from hellometer.reports.usage import CONFIG
 from hellometer.session import cached, literal_rows, output_folder, scratch_folder
@@ -237,3 +237,13 @@ def late_rows_merge(spark: SparkSession, folder: str, output: str | None = None)
     warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
     maintenance.load_timely_history(warehouse.handshakes, warehouse.catalog, output)
     return maintenance.merge_late_rows(warehouse.handshakes, warehouse.catalog, output)
+
+
+def registry_new_vs_existing(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """New and existing connector projects by the registry of first uses, which is seeded if it is empty."""
+    warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
+    if not registry.REGISTRY.open(spark, output).partitions():
+        registry.register_delivery(warehouse.handshakes, 0, output)
+    return registry.new_vs_existing_by_registry(warehouse.handshakes, warehouse.catalog, output, as_of)

@@ -5,10 +5,17 @@ With it, telling new projects from existing ones needs no scan of all history.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hellometer.operators.filters import attributable
+from hellometer.functions.calendar import month_of
+from hellometer.operators import filters
+from hellometer.operators.aggregates import first_seen
+from hellometer.periods import month_start
+from hellometer.reports.connectors import status_counts, with_status
+from hellometer.sources.catalog import DRIVER_CONNECTORS, Catalog
 from hellometer.sources.tables import Batch, TableSpec
 
 REGISTRY = TableSpec(
@@ -24,12 +31,28 @@ def register_delivery(handshakes: DataFrame, delivery: int, output: str) -> None
     The number is published in the same step as the merged rows, so neither a delivery that is sent again nor
     a restart after a stop counts its handshakes twice.
     """
-    uses = attributable(handshakes).where("d IS NOT NULL")
+    uses = filters.attributable(handshakes).where("d IS NOT NULL")
     entries = uses.selectExpr("gid", "d", "ts AS first_ts", "ts AS last_ts", "1L AS handshakes")
     entries = entries.withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
     REGISTRY.open(handshakes.sparkSession, output).upsert(entries, _combine, Batch(f"delivery {delivery}"))
 
 
+def new_vs_existing_by_registry(
+    handshakes: DataFrame, catalog: Catalog, output: str, as_of: date, months: int = 6
+) -> DataFrame:
+    """The Spark and Kafka new-versus-existing report, reading handshakes of the reported months only.
+
+    It equals the report over all history as long as the registry has taken every delivery.
+    """
+    pair = ["connector", "gid"]
+    start, end = month_start(as_of, -months), month_start(as_of)
+    counted = filters.attributable(filters.in_arrival_range(filters.in_event_range(handshakes, start, end), start, end))
+    events = filters.connector_events(counted, catalog, DRIVER_CONNECTORS).withColumn("month", month_of())
+    registered = REGISTRY.open(handshakes.sparkSession, output).read().withColumnRenamed("first_ts", "ts")
+    first_uses = first_seen(filters.connector_events(registered, catalog, DRIVER_CONNECTORS), pair, "first_use")
+    return status_counts(with_status(first_seen(events, [*pair, "month"], "ts").join(first_uses, pair, "left")))
+
+
 def _combine(entries: DataFrame) -> DataFrame:
     return entries.groupBy("gid", "d").agg(
         F.min("first_ts").alias("first_ts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import arrival, month_of
@@ -36,6 +36,30 @@ def arrival_losses(handshakes: DataFrame) -> DataFrame:
     )
 
 
+def wait_curve(activity: DataFrame) -> DataFrame:
+    """The handshakes and projects that a month's load would hold if it waited ``wait_days`` longer.
+
+    0 is today's cut-off, and there is a row for each longer wait that gains anything. The shares are of all
+    that has arrived by now; rows that no wait would admit, having no proper day or too early a one, are left out.
+    """
+    dated = activity.where(r"processed_date RLIKE r'\A\d{4}-\d\d-\d\d\z'")
+    arrived = dated.selectExpr("gid", "trunc(ts, 'month') AS month", "try_cast(processed_date AS date) AS arrived")
+    waits = (
+        arrived.where("arrived >= month")
+        .groupBy("month", "gid", F.expr("greatest(datediff(arrived, add_months(month, 1)), 0) AS wait_days"))
+        .count()
+    )
+    gains = (
+        waits.withColumn("first_wait", F.min("wait_days").over(Window.partitionBy("month", "gid")))
+        .groupBy("month", "wait_days")
+        .agg(F.sum("count").alias("handshakes"), F.expr("count_if(wait_days = first_wait) AS projects"))
+    )
+    month = Window.partitionBy("month")
+    so_far = {name: F.sum(name).over(month.orderBy("wait_days")) for name in ("handshakes", "projects")}
+    shares = {f"share_of_{name}": F.col(name) / F.max(name).over(month) for name in so_far}
+    return gains.withColumns(so_far).withColumns(shares)
+
+
 def fingerprint_impact(handshakes: DataFrame, catalog: Catalog) -> DataFrame:
     """The distinct customer handshakes, and the projects, that each reading of the fingerprint removes."""
     distinct = active_keys(customer_handshakes(handshakes, catalog), ["ts", *CONFIG])

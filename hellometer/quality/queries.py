@@ -23,6 +23,11 @@ def late_arrival_loss(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.arrival_losses(Warehouse(spark, folder).handshakes)
 
 
+def arrival_wait_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each monthly load would be after each further day of waiting, to choose a cut-off by."""
+    return coverage.wait_curve(Warehouse(spark, folder).activity)
+
+
 def fingerprint_exclusion(spark: SparkSession, folder: str) -> DataFrame:
     """How monthly counts change under either reading of the unwanted client's fingerprint."""
     warehouse = Warehouse(spark, folder)

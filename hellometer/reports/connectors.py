@@ -33,7 +33,7 @@ def label_first_seen(events: DataFrame, as_of: date, months: int = 6) -> DataFra
     """Each project's first handshake ``ts`` per connector and recent full month, with its ``status``.
 
     A handshake counts for its month only if it arrived within the reported period, but the first use ever is
-    sought among all of them. The status is 'new' where the two are the same moment, else 'existing'.
+    sought among all of them.
     """
     start, end = month_start(as_of, -months), month_start(as_of)
     monthly = (
@@ -47,9 +47,13 @@ def label_first_seen(events: DataFrame, as_of: date, months: int = 6) -> DataFra
     with_first_use = monthly.withColumn(
         "first_use", F.min("earliest").over(Window.partitionBy("connector", "gid"))
     )
-    return filters.last_full_months(with_first_use, as_of, months).selectExpr(
-        "connector", "gid", "month", "ts", "if(ts > first_use, 'existing', 'new') AS status"
-    )
+    labelled = with_status(filters.last_full_months(with_first_use, as_of, months))
+    return labelled.select("connector", "gid", "month", "ts", "status")
+
+
+def with_status(project_months: DataFrame) -> DataFrame:
+    """Add ``status``: 'existing' if the month's first ``ts`` is later than the ``first_use`` ever, else 'new'."""
+    return project_months.withColumn("status", F.expr("if(ts > first_use, 'existing', 'new')"))
 
 
 def status_counts(labelled: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def connection_percentiles(activity: DataFrame, accuracy: int = 2000) -> DataFra
         F.percentile_approx("connections", [0.5, 0.9, 0.99], accuracy).alias("q"),
         F.max("connections").alias("max_connections"),
     )
-    return summary.selectExpr("month", "d", "project_days", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_connections")
+    quantiles = ["q[0] AS p50", "q[1] AS p90", "q[2] AS p99"]
+    return summary.selectExpr("month", "d", "project_days", *quantiles, "max_connections")
 
 
 def heavy_applications(handshakes: DataFrame, catalog: Catalog, share: float = 0.002) -> DataFrame:

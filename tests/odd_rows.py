@@ -69,7 +69,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         lines.append(json.dumps(document)[: pick([None] * 9 + [60])])
 
     projects = [samples.project(gid, orgs[place // 2]) for place, gid in enumerate(gids[:20])]
-    projects += [samples.project(pick([*gids[1:23], None]), pick([*orgs[:13], None]), pick([False, True, None])) for _ in range(20)]
+    projects += [
+        samples.project(pick([*gids[1:23], None]), pick([*orgs[:13], None]), pick([False, True, None]))
+        for _ in range(20)
+    ]
     projects += [*projects[:3], samples.project(gids[22], None)]
     billing = [
         samples.charge(pick([*DAYS[place + 5 :], None]), org, pick([10, 0.01, 250.5, 0, -10, None]), sku)

@@ -132,7 +132,8 @@ def test_a_purge_survives_a_stop_and_drops_days_that_it_empties(warehouse_of, ou
 
 def test_late_rows_are_upserted_and_a_second_merge_changes_nothing(spark, warehouse_of, output):
     timely = [handshake("2020-09-10", oid(number)) for number in (1, 2, 3)]
-    late = [handshake(ts, gid, arrived="2020-10-02") for gid, ts in [(oid(1), "2020-09-20"), (oid(2), "2020-09-01"), (None, "2020-09-05")]]
+    late_times = {oid(1): "2020-09-20", oid(2): "2020-09-01", None: "2020-09-05"}
+    late = [handshake(ts, gid, arrived="2020-10-02") for gid, ts in late_times.items()]
     handshakes = warehouse_of(handshakes=timely + late).handshakes
     maintenance.load_timely_history(handshakes, CATALOG, output)
     changes = maintenance.merge_late_rows(handshakes, CATALOG, output)
@@ -147,17 +148,20 @@ def test_late_rows_are_upserted_and_a_second_merge_changes_nothing(spark, wareho
 
 def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, warehouse_of, output, stop_before_publishing):
     first = warehouse_of(handshakes=[handshake("2020-09-10")] * 2).handshakes
-    second = warehouse_of(handshakes=[handshake("2020-08-01"), handshake(None), handshake("2020-08-01", d=None)]).handshakes
+    unusable = [handshake(None), handshake("2020-08-01", d=None)]
+    second = warehouse_of(handshakes=[handshake("2020-08-01"), *unusable]).handshakes
     registry.register_delivery(second, 2, output)
     with stop_before_publishing(registry.REGISTRY.name):
         registry.register_delivery(first, 1, output)
     for number, rows in [(1, first), (2, second), (1, first)]:
         registry.register_delivery(rows, number, output)
-    assert values(registry.REGISTRY.open(spark, output).read()) == [(oid(1), JAVA, at("2020-08-01"), at("2020-09-10"), 3, 1, 2)]
+    stored = registry.REGISTRY.open(spark, output).read()
+    assert values(stored) == [(oid(1), JAVA, at("2020-08-01"), at("2020-09-10"), 3, 1, 2)]
 
 
 def test_the_flat_lake_replaces_only_the_dates_it_is_given(warehouse_of, output):
-    ingest.load_flat_lake(warehouse_of(batches=[*november(1, 2, entries=[entry()]), batch(None, [None])]).batches, output)
+    first_load = [*november(1, 2, entries=[entry()]), batch(None, [None])]
+    ingest.load_flat_lake(warehouse_of(batches=first_load).batches, output)
     lake = ingest.load_flat_lake(warehouse_of(batches=november(2, entries=[entry(GO)])).batches, output)
     assert values(lake.read(), "day(event_date)", "d") == [(None, None), (1, JAVA), (2, GO)]
 
@@ -166,7 +170,8 @@ def test_validation_lowers_usable_ids_and_quarantines_other_rows_unchanged(spark
     shouted = oid(0xAB).upper()
     rows = [handshake("2020-10-05", shouted), handshake("2020-10-05", shouted, "other"), handshake(None, "xyz")]
     validation.validate_handshakes(warehouse_of(handshakes=rows).handshakes, CATALOG, output)
-    valid, quarantined = (spec.open(spark, output) for spec in (validation.VALID_HANDSHAKES, validation.QUARANTINED_HANDSHAKES))
+    valid = validation.VALID_HANDSHAKES.open(spark, output)
+    quarantined = validation.QUARANTINED_HANDSHAKES.open(spark, output)
     assert valid.partitions() == ["2020-10-05"]
     assert values(valid.read(), "gid") == [oid(0xAB)]
     assert values(quarantined.read(), "gid", "verdict") == [(shouted, "unlisted_driver"), ("xyz", "no_time")]

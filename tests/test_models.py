@@ -10,7 +10,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hellometer.models import attribution, baskets, effects, forecasts, languages, propensity, queries, segments, training
+from hellometer.models import (
+    attribution,
+    baskets,
+    effects,
+    forecasts,
+    languages,
+    propensity,
+    queries,
+    segments,
+    training,
+)
 from hellometer.operators.filters import in_event_range
 from hellometer.periods import add_days, month_start
 from hellometer.sources.warehouse import Warehouse
@@ -76,7 +86,8 @@ def test_churn_scores_ignore_later_rows_and_the_saved_model_repeats_them(spark,
 
 
 def test_conversion_scores_ignore_later_rows(small, output):
-    cut = (in_event_range(small.handshakes, end=SEPTEMBER), small.projects, small.billing.where("usage_date < '2020-09-01'"))
+    billed_by_then = small.billing.where("usage_date < '2020-09-01'")
+    cut = (in_event_range(small.handshakes, end=SEPTEMBER), small.projects, billed_by_then)
     whole = (small.handshakes, small.projects, small.billing)
     one, other = (propensity.predict_conversion(*inputs, SEPTEMBER, output) for inputs in (cut, whole))
     assert_same_figures(one, other, "org_id", "score")
@@ -99,7 +110,8 @@ def test_the_revenue_forecast_beats_repeating_last_month(spark, large):
 
 def test_the_revenue_forecast_ignores_later_rows(small):
     cut = (small.billing.where("usage_date < '2020-10-01'"), in_event_range(small.handshakes, end=OCTOBER))
-    one, other = (forecasts.forecast_revenue(*inputs, small.projects, OCTOBER) for inputs in (cut, (small.billing, small.handshakes)))
+    whole = (small.billing, small.handshakes)
+    one, other = (forecasts.forecast_revenue(*inputs, small.projects, OCTOBER) for inputs in (cut, whole))
     assert_same_figures(one, other, "org_id", "forecast")
 
 
@@ -128,7 +140,8 @@ def test_segments_explain_much_of_the_variation_and_store_their_means(spark, lar
     counts = counts.pivot(index="gid", columns="family", values="n").fillna(0)
     vectors = counts.div(counts.sum(axis=1), axis=0)
     means = vectors.groupby(found.segment).mean()
-    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(vectors - means.loc[found.segment].to_numpy(), axis=1))
+    offsets = vectors - means.loc[found.segment].to_numpy()
+    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert (found.distance**2).sum() <= 0.5 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
     stored = table(segments.SEGMENTS.open(spark, output).read()).sort_values("segment")
     assert np.stack(stored["mean"]) == pytest.approx(means.to_numpy())
@@ -139,7 +152,11 @@ def test_recommendations_hit_more_often_than_popularity(spark, large):
     used = exact("SELECT DISTINCT gid, d, ts < '2020-09-01' AS earlier FROM activity", large)
     earlier, later = used[used.earlier], set(zip(used[~used.earlier].gid, used[~used.earlier].d))
     popular = [name for name, _ in Counter(sorted(earlier.d)).most_common()]
-    obvious = {(gid, name) for gid, held in earlier.groupby("gid").d.agg(set).items() for name in [n for n in popular if n not in held][:3]}
+    obvious = {
+        (gid, name)
+        for gid, held in earlier.groupby("gid").d.agg(set).items()
+        for name in [candidate for candidate in popular if candidate not in held][:3]
+    }
     picked = set(zip(picks.gid, picks.d))
     assert len(picked) == len(obvious) and not picked & set(zip(earlier.gid, earlier.d))
     assert (picks.groupby("gid").score.diff().dropna() <= 0).all()
@@ -226,10 +243,13 @@ def test_matching_recovers_a_planted_effect_that_size_and_growth_would_hide(ware
             for month in months
         ],
         projects=[project(oid(org), oid(org)) for org in range(20)],
-        billing=[charge(f"2020-{month:02d}-05", oid(org), revenue(org, month)) for org in range(20) for month in months],
+        billing=[
+            charge(f"2020-{month:02d}-05", oid(org), revenue(org, month)) for org in range(20) for month in months
+        ],
     )
     inputs = (warehouse.handshakes, warehouse.projects, warehouse.billing, CATALOG)
-    found = {row["tool"]: row for row in records(effects.estimate_tool_effects(*inputs, on("2020-04-01"), on("2020-11-01")))}
+    estimates = effects.estimate_tool_effects(*inputs, on("2020-04-01"), on("2020-11-01"))
+    found = {row["tool"]: row for row in records(estimates)}
     assert (found["vscode"]["matched_adopters"], found["vscode"]["effect"]) == (7, pytest.approx(20))
     assert math.isclose(found["vscode"]["placebo_effect"], 0, abs_tol=1e-9)
     assert found["vscode"]["naive_difference"] > 1000

@@ -53,11 +53,13 @@ def test_time_filters_cut_at_midnight(spark):
 def test_unnesting_keeps_null_elements_but_not_null_lists(warehouse_of, fields):
     lists = [None, [], [entry("x", a=""), None, {"raw": None}]]
     batches = warehouse_of(batches=[batch("2020-10-01", entries) for entries in lists]).batches
-    assert values(unnest_entries(batches, fields), "entry_no", "d", "a") == [(0, "x", ""), (1, None, None), (2, None, None)]
+    entries = unnest_entries(batches, fields)
+    assert values(entries, "entry_no", "d", "a") == [(0, "x", ""), (1, None, None), (2, None, None)]
 
 
 def test_conditional_counts_keep_groups_without_a_match(spark):
-    rows = frame(spark, [("a", 1, True), ("a", 1, True), ("a", None, True), ("b", 2, None)], "k string, id int, on boolean")
+    flagged = [("a", 1, True), ("a", 1, True), ("a", None, True), ("b", 2, None)]
+    rows = frame(spark, flagged, "k string, id int, on boolean")
     assert values(conditional_distinct(rows, ["k"], "id", {"n": F.col("on")})) == [("a", 1), ("b", 0)]
 
 
@@ -70,7 +72,8 @@ def test_zero_fill_and_rolling_sum(spark):
     series = frame(spark, [("a", on("2020-02-01"), 1), ("a", on("2020-04-01"), 5)], "k string, month date, n int")
     bounds = F.lit(on("2020-01-01")), F.lit(on("2020-06-01"))
     sums = rolling_sum(zero_fill(series, ["k"], "month", ["n"], "month", *bounds), ["k"], "month", {"last_3": "n"}, 3)
-    assert values(sums, "month(month)", "n", "last_3") == [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 5, 6), (5, 0, 5), (6, 0, 5)]
+    assert values(sums, "month(month)", "n") == [(1, 0), (2, 1), (3, 0), (4, 5), (5, 0), (6, 0)]
+    assert values(sums, "month(month)", "last_3") == [(1, 0), (2, 1), (3, 1), (4, 6), (5, 5), (6, 5)]
 
 
 def test_running_totals_carry_across_slices_even_among_ties(uncoalesced):
@@ -97,21 +100,24 @@ def test_components_of_a_long_chain_a_hub_and_lone_nodes(spark):
     names = [f"n{number}" for number in Random(2).sample(range(200), 200)]
     chain, star, lone = names[:120], names[120:197], names[197:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (chain[1], chain[0]), (lone[0], lone[0])]
-    labels = connected_components(frame(spark, zip(names), "node string"), frame(spark, edges, "src string, dst string"))
+    nodes = frame(spark, zip(names), "node string")
+    labels = connected_components(nodes, frame(spark, edges, "src string, dst string"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("members"))
     assert values(found, "members") == sorted(map(sorted, [chain, star, *zip(lone)]))
 
 
 def test_the_highest_target_wins_over_a_shorter_route_and_graphs_stay_apart(spark):
     edges = [("a", 1, 2), ("a", 2, 3), ("a", 3, 9), ("a", 1, 8), ("a", 2, 4), ("a", 4, 5), ("a", 5, 9), ("b", 8, 20)]
-    nodes = {(graph, node) for graph, *ends in edges for node in ends}
-    routes = highest_reachable(frame(spark, nodes, "g string, node int"), frame(spark, edges, "g string, src int, dst int"), ["g"])
-    assert values(routes.where("node IN (1, 4, 8)")) == [("a", 1, 9, 3), ("a", 4, 9, 2), ("a", 8, 8, 0), ("b", 8, 20, 1)]
+    nodes = frame(spark, {(graph, node) for graph, *ends in edges for node in ends}, "g string, node int")
+    routes = highest_reachable(nodes, frame(spark, edges, "g string, src int, dst int"), ["g"])
+    expected = [("a", 1, 9, 3), ("a", 4, 9, 2), ("a", 8, 8, 0), ("b", 8, 20, 1)]
+    assert values(routes.where("node IN (1, 4, 8)")) == expected
 
 
 def test_sessions_merged_from_two_halves_equal_those_of_all_events(spark):
     random = Random(3)
-    pauses = [timedelta(minutes=random.choice([0, 1, 29, 30, 30, 45]), milliseconds=random.choice([0, 1])) for _ in range(400)]
+    minutes = random.choices([0, 1, 29, 30, 30, 45], k=400)
+    pauses = [timedelta(minutes=length, milliseconds=random.choice([0, 1])) for length in minutes]
     times = list(accumulate(pauses, initial=at("2020-01-31")))
     expected = [[times[0], times[0], 0]]
     for time in times:
@@ -120,5 +126,6 @@ def test_sessions_merged_from_two_halves_equal_those_of_all_events(spark):
         expected[-1][1:] = time, expected[-1][2] + 1
 
     random.shuffle(times)
-    one, other = (session_pieces(frame(spark, zip(half), "ts timestamp"), [], 30) for half in (times[:200], times[200:]))
+    halves = (times[:200], times[200:])
+    one, other = (session_pieces(frame(spark, zip(half), "ts timestamp"), [], 30) for half in halves)
     assert values(merge_sessions(merge_sessions(one, [], 30).union(other), [], 30)) == list(map(tuple, expected))

@@ -47,7 +47,8 @@ def test_handshakes_are_scanned_once_without_python_or_a_product(spark, odd_fold
 def test_a_monthly_load_prunes_arrival_folders_and_pushes_its_filters(spark, odd_folder, output, plan_of):
     stored = spark.read.parquet(f"{odd_folder}/{FLAT_HANDSHAKES.name}.parquet")
     stored.write.partitionBy("processed_date").parquet(output)
-    plan = plan_of(monthly_driver_usage(FLAT_HANDSHAKES.read(spark, output), CATALOG, on("2020-10-01"), on("2020-11-01")))
+    handshakes = FLAT_HANDSHAKES.read(spark, output)
+    plan = plan_of(monthly_driver_usage(handshakes, CATALOG, on("2020-10-01"), on("2020-11-01")))
     assert re.search(r"PartitionFilters: .*>= 2020-10-01.*<= 2020-11-01", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(rt.*In\(entries__raw__driver__name", plan)
 

@@ -40,13 +40,14 @@ def test_a_project_is_new_only_if_its_very_first_handshake_is_counted(warehouse_
 def test_the_digest_gives_the_same_reports_as_all_events(spark, odd_folder):
     handshakes = Warehouse(spark, odd_folder).handshakes
     events, digest = connector_events(handshakes, CATALOG), connectors.connector_digest(handshakes, CATALOG)
-    assert_same_table(connectors.new_vs_existing(digest, AS_OF), connectors.new_vs_existing(events, AS_OF))
-    assert_same_table(connectors.weekly_active_projects(digest, AS_OF), connectors.weekly_active_projects(events, AS_OF))
+    for report in (connectors.new_vs_existing, connectors.weekly_active_projects):
+        assert_same_table(report(digest, AS_OF), report(events, AS_OF))
     assert_same_table(connectors.kafka_sink_source_monthly(digest), connectors.kafka_sink_source_monthly(events))
 
 
 def test_a_size_without_an_enabled_cluster_is_reported_as_zero(warehouse_of):
-    rows = [snapshot("2020-10-05", "a", True), snapshot("2020-10-06", "a", True), snapshot("2020-10-05", "b", None, "M30")]
+    rows = [snapshot("2020-10-05", "a", True), snapshot("2020-10-06", "a", True)]
+    rows.append(snapshot("2020-10-05", "b", None, "M30"))
     report = connectors.bic_active_clusters(warehouse_of(clusters=rows).clusters, AS_OF)
     assert values(report, "instance_size", "clusters_with_bi_connector") == [("M10", 1), ("M30", 0)]
 

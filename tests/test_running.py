@@ -44,7 +44,8 @@ def test_inputs_may_be_in_other_formats(spark, odd_folder, output, file_format):
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     [file] = materialize(spark.range(3, numPartitions=1), "test").inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in file
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -100,8 +100,9 @@ def test_an_earlier_line_displaces_a_stored_batch_even_if_it_has_no_entries(spar
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_in_several_batches(spark, empty_folder, tmp_path, output, files):
+    rows = [handshake("2020-10-10", d=SPARK)] * (6 // files)
     for number in range(files):
-        write_rows(tmp_path / "table" / f"{number}.parquet", FLAT_HANDSHAKES, [handshake("2020-10-10", d=SPARK)] * (6 // files))
+        write_rows(tmp_path / "table" / f"{number}.parquet", FLAT_HANDSHAKES, rows)
     warehouse = Warehouse(spark, empty_folder, paths={FLAT_HANDSHAKES.name: str(tmp_path / "table")})
     feed = connectors.start_new_adopters(replay(warehouse, FLAT_HANDSHAKES), CATALOG, output)
     feed.awaitTermination()
