@@ -75,7 +75,7 @@ def role_upgrade_funnel(events: DataFrame) -> DataFrame:
     )
     entries = materialize(entries, "kafka-entries")
     upgrades = (
-        salted_join(kafka.where("role IS NOT NULL"), entries, "gid")
+        salted_join(kafka.where("role IS NOT NULL").distinct(), entries, "gid")
         .where("ts > entry")
         .groupBy("gid")
         .agg(F.min("ts").alias("upgrade"), F.expr("bool_or(role = 'sink') AND bool_or(role = 'source') AS dual"))

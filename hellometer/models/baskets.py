@@ -90,7 +90,7 @@ def recommend_drivers(activity: DataFrame, cutoff: date, count: int = 3, recent_
     )
     lacking = "filter(arrays_zip(score, d), option -> NOT array_contains(held, option.d))"
     best = chances.selectExpr("gid", f"posexplode(slice(sort_array({lacking}, false), 1, {count})) AS (place, pick)")
-    return best.selectExpr("gid", "place + 1 AS rank", "pick.d", "pick.score")
+    return best.selectExpr("gid", "place + 1 AS rank", "pick.d", "round(pick.score, 6) AS score")
 
 
 def _held_flags(names: Column) -> Column:

@@ -11,8 +11,9 @@ SALTS = 32
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
     """Inner join of handshakes with one lookup row per key, with each key spread over ``salts`` tasks.
 
-    The salt comes from the event time, so a retried task sends every row where it went before. Use this only
-    where the handshakes cannot be reduced first.
+    The salt comes from the event time, so a retried task sends every row where it went before. Copies of one
+    row share their salt, and are left to adaptive execution to split. Use this only where the handshakes cannot
+    be reduced per key first.
     """
     spread = rows.withColumn("_salt", F.expr(f"pmod(hash(ts), {salts})"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))

@@ -16,29 +16,35 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Settings that the plans count on. A session that names one of them itself keeps its own value.
+SQL_DEFAULTS = {
     # Split a skewed join even where the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached result shrink to a few partitions, like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy encoding, this one carries the min/max statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loading the ICU case tables stalls every new executor for seconds.
+    # Lower-case text with the JVM's tables; loading those of ICU stalls every new executor for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+# Settings that only a new session can take. Recording call sites makes building a plan several times slower.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without ``master`` the launcher decides where it runs."""
-    builder = SparkSession.builder.appName("hellometer").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session ready for the jobs; without ``master`` the launcher decides where it runs."""
+    builder = SparkSession.builder.appName("hellometer").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Days, weeks and months are UTC in every table, whatever zone the session came with."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Switch to UTC, in which all tables count days, and fill in ``SQL_DEFAULTS``. Every reader calls this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

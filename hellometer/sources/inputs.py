@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hellometer.session import use_utc
+from hellometer.session import prepare_session
 
 FILES_PER_BATCH = 1000
 
@@ -42,14 +42,14 @@ class Source:
     columns: tuple[str, ...] = ("*",)
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        use_utc(spark)
+        prepare_session(spark)
         return self.normalize(spark.read.load(path, file_format, self.schema))
 
     def stream(
         self, spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The files that arrive in a folder, as a stream."""
-        use_utc(spark)
+        prepare_session(spark)
         files = spark.readStream.load(path, file_format, self.schema, maxFilesPerTrigger=files_per_batch)
         return self.normalize(files)
 

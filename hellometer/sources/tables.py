@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hellometer.session import cached, collect_at_most, in_parallel, literal_rows, use_utc
+from hellometer.session import cached, collect_at_most, in_parallel, literal_rows, prepare_session
 from hellometer.sources.files import Folder
 
 MAX_PARTITIONS = 100_000
@@ -57,7 +57,7 @@ class Table:
     """A result table in an output folder. Until its first write it reads as empty."""
 
     def __init__(self, spark: SparkSession, output: str, spec: TableSpec) -> None:
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.spec = spec
         self.path = f"{output}/{spec.name}"

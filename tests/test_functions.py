@@ -13,30 +13,30 @@ from tests import samples
 from tests.samples import CATALOG, at, frame, records
 
 PLATFORMS = [
-    (samples.JAVA, "Java/Some Vendor/1.8.0_181-b15", {"lver": "1.8.0_181-b15", "prov": "Some Vendor"}),
-    (samples.JAVA, "Java/Vendor/1.8|Scala/2.12.6", {"lver": "1.8|Scala", "prov": "Vendor"}),
+    (samples.JAVA, "Java/Some Vendor/11.0.7+4", {"lver": "11.0.7+4", "prov": "Some Vendor"}),
+    (samples.JAVA, "Java/Vendor/1.8|Scala/2.13.1", {"lver": "1.8|Scala", "prov": "Vendor"}),
     (samples.JAVA, "//", {"lver": "", "prov": ""}),
     (samples.JAVA, "Java/Vendor", {}),
     (samples.JAVA, None, {}),
-    (samples.SCALA, "Java/V/1.8|Scala/2.12.6", {"lver_java": "1.8", "lver_scala": "2.12.6", "prov": "V"}),
+    (samples.SCALA, "Java/V/1.8|Scala/2.13.1", {"lver_java": "1.8", "lver_scala": "2.13.1", "prov": "V"}),
     (samples.SCALA, "a|b|c|d|e", {}),
     (samples.SCALA, "Java/V/1.8|Scala", {}),
     (samples.PYTHON, "CPython 3.8.0.candidate.1|Web 5.1.1|x", {"lver": "CPython3.8.0", "fr": "Web5.1.1"}),
     (samples.PYTHON, "CPython 3.7.3.final.10", {"lver": "CPython3.7.30"}),
     (samples.PYTHON, "CPython 3.9.0.beta.1|", {"lver": "CPython3.9.0.beta.1", "fr": ""}),
     (samples.PYTHON, "", {"lver": ""}),
-    (samples.NODE, "Node.js v8.11.3, LE, core: 3.2.5", {"lver": "8.11.3"}),
-    (samples.NODE_ODM, "Node.js v8.11.3, LE", {}),
-    (samples.RUBY, "mongoid-6.3.0, 2.5.1, x86_64-linux", {"lver": " 2.5.1", "fr": "mongoid-6.3.0"}),
-    (samples.RUBY, "2.4.6, x86_64-linux", {"lver": "2.4.6"}),
-    (samples.RUBY, "mongoid-6.3.0", {}),
+    (samples.NODE, "Node.js v12.16.1, LE, core: 3.0", {"lver": "12.16.1"}),
+    (samples.NODE_ODM, "Node.js v12.16.1, LE", {}),
+    (samples.RUBY, "mongoid-7.0.5, 2.7.0, x86_64-linux", {"lver": " 2.7.0", "fr": "mongoid-7.0.5"}),
+    (samples.RUBY, "2.6.5, x86_64-linux", {"lver": "2.6.5"}),
+    (samples.RUBY, "mongoid-7.0.5", {}),
     (samples.GO, "go1.12 gccgo", {"lver": "1.12 gcc"}),
-    (samples.CSHARP, "Mono 5.14.0 (explicit/969357ac02b)", {"fr_name": "Mono", "fr_version": "5.14.0"}),
-    (samples.CSHARP, ".NET Core 4.6.26926.01", {"fr_name": ".NET Core", "fr_version": "4.6.26926.01"}),
+    (samples.CSHARP, "Mono 6.8.0 (tarball/0a1b2c3)", {"fr_name": "Mono", "fr_version": "6.8.0"}),
+    (samples.CSHARP, ".NET Core 3.1.400.02", {"fr_name": ".NET Core", "fr_version": "3.1.400.02"}),
     (samples.CSHARP, "1\rMono 5", {"fr_name": "\rMono", "fr_version": "15"}),
     (samples.CSHARP, "ab " * 20_000 + "1.0", {"fr_name": " ".join(["ab"] * 20_000), "fr_version": "1.0"}),
     (samples.CSHARP, "garbage", {}),
-    (samples.PERL, "Perl v5.18.2 x86_64-linux", {"lver": "5.18.2"}),
+    (samples.PERL, "Perl v5.30.0 x86_64-linux", {"lver": "5.30.0"}),
     (samples.PERL, "Perl", {}),
     (None, "go1.12", {}),
 ]
