@@ -28,7 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> str | None:
         return None
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hellometer").setLevel(logging.INFO)
-    return options.run(build_session(), options)
+    try:
+        return options.run(build_session(), options)
+    except ValueError as refusal:
+        return str(refusal)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> str | None:
@@ -36,18 +39,14 @@ def _refresh(spark: SparkSession, options: Namespace) -> str | None:
     return "\n".join(f"the {job} job failed: {failure}" for job, failure in failures.items()) or None
 
 
-def _backfill(spark: SparkSession, options: Namespace) -> str | None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     arguments = (_warehouse(spark, options), options.output, options.start, options.end)
-    try:
-        if options.job == "daily":
-            daily.backfill_daily(*arguments, resume=options.resume)
-        elif options.job == "monthly":
-            monthly.backfill_monthly(*arguments)
-        else:
-            dev_tools.backfill_dev_tools(*arguments)
-    except monthly.LoadRefused as refusal:
-        return str(refusal)
-    return None
+    if options.job == "daily":
+        daily.backfill_daily(*arguments, resume=options.resume)
+    elif options.job == "monthly":
+        monthly.backfill_monthly(*arguments)
+    else:
+        dev_tools.backfill_dev_tools(*arguments)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:

@@ -40,6 +40,12 @@ def predict_churn(handshakes: DataFrame, cutoff: date, output: str, training_mon
     return scored.select("gid", "churned", training.score())
 
 
+def score_churn(handshakes: DataFrame, cutoff: date, output: str) -> DataFrame:
+    """Score the projects active just before a later cutoff with the saved model, without fitting again."""
+    model = training.load_model(handshakes.sparkSession, output, CHURN_MODEL)
+    return model.transform(churn_examples(handshakes, [cutoff])).select("gid", training.score())
+
+
 def conversion_examples(
     handshakes: DataFrame, projects: DataFrame, billing: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
@@ -68,6 +74,15 @@ def predict_conversion(
     return scored.select("org_id", "converted", training.score())
 
 
+def score_conversion(
+    handshakes: DataFrame, projects: DataFrame, billing: DataFrame, cutoff: date, output: str
+) -> DataFrame:
+    """Score the organisations that are active and free at a later cutoff with the saved model."""
+    model = training.load_model(handshakes.sparkSession, output, CONVERSION_MODEL)
+    examples = conversion_examples(handshakes, projects, billing, [cutoff])
+    return model.transform(examples).select("org_id", training.score())
+
+
 def _fit_and_score(
     examples: DataFrame, features: Sequence[str], outcome: str, cutoff: date, output: str, name: str
 ) -> DataFrame:

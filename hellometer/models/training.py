@@ -74,13 +74,13 @@ def save_model(spark: SparkSession, model: PipelineModel, output: str, name: str
     """Save a model beside the earlier ones of that name, and make it the current one once it is complete."""
     folder, fit = Folder(spark, f"{output}/{name}"), f"fit-{uuid.uuid4().hex}"
     model.save(f"{folder.path}/{fit}")
-    folder.create_text(f"_published/{len(folder.names_in('_published')):012d}.txt", fit)
+    folder.add_record({"fit": fit}, after=folder.latest_record())
 
 
 def load_model(spark: SparkSession, output: str, name: str) -> PipelineModel:
     """The model that was saved last under that name."""
     folder = Folder(spark, f"{output}/{name}")
-    records = folder.names_in("_published")
-    if not records:
+    fit = folder.latest_record().get("fit")
+    if fit is None:
         raise FileNotFoundError(f"no model has been saved in {folder.path}")
-    return PipelineModel.load(f"{folder.path}/{folder.read_text(f'_published/{records[-1]}')}")
+    return PipelineModel.load(f"{folder.path}/{fit}")

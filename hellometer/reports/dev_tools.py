@@ -26,7 +26,9 @@ def trailing_revenue(billing: DataFrame, month: date) -> DataFrame:
     """
     series = ["org_id", "category"]
     daily = accounts.daily_revenue(accounts.billable_rows(billing, month))
-    scaffold = date_scaffold(active_keys(daily, series), "usage_date", month, month_start(month, 1))
+    # Every sum is positive, but asking for it lets the scaffold reuse that shuffle instead of scanning again.
+    charged = active_keys(daily.where("daily_revenue > 0"), series)
+    scaffold = date_scaffold(charged, "usage_date", month, month_start(month, 1))
     # An organisation has at most 64 rows by now, and keeping them together serves both windows.
     gap_free = fill_gaps(scaffold, daily, [*series, "usage_date"]).repartition("org_id")
     trailing = rolling_sum(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage; names are relative to it."""
+    """A folder on shared storage, with numbered JSON records that say which of its contents are published."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -16,32 +18,52 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(path).getFileSystem(settings)
 
-    def names_in(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder, without hidden ones; none if it doesn't exist."""
-        location = self._locate(subfolder)
-        if not self._file_system.exists(location):
+    def exists(self, subfolder: str = "") -> bool:
+        """Whether the folder, or one inside it, is there; a file of that name is not a folder."""
+        return self._file_system.isDirectory(self._locate(subfolder))
+
+    def names_in(self, subfolder: str = "") -> list[str]:
+        """The sorted names in the folder or one inside it, without hidden ones; none if it doesn't exist."""
+        if not self.exists(subfolder):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(location))
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._locate(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._locate(name))
+    def latest_record(self) -> dict:
+        """The record published last, with its ``number``; before the first, only the number 0.
+
+        Numbers have no gaps, so the last is found by bisection, which stays quick after years of micro-batches.
+        """
+
+        def missing(number: int) -> bool:
+            return not self._file_system.exists(self._record_path(number))
+
+        bound = 1
+        while not missing(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
+        if number == 0:
+            return {"number": 0}
+        stream = self._file_system.open(self._record_path(number))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a new file, which appears complete or not at all."""
-        draft, target = self._locate(f"_draft-{uuid.uuid4().hex}"), self._locate(name)
+    def add_record(self, content: dict, after: dict) -> None:
+        """Publish the record that follows another. It appears complete or not at all, and replaces none."""
+        number = after["number"] + 1
+        draft, target = self._locate(f"_published/_draft-{uuid.uuid4().hex}"), self._record_path(number)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps({"number": number, **content}).encode())
         finally:
             stream.close()
-        self._file_system.mkdirs(target.getParent())
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise OSError(f"could not create {self.path}/{name}; is another run writing there?")
+            raise OSError(f"could not publish record {number} of {self.path}; is another run writing there?")
+
+    def _record_path(self, number: int):
+        return self._locate(f"_published/{number:012d}.json")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

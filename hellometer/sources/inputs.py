@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hellometer.session import prepare_session
+from hellometer.sources.files import Folder
 
 FILES_PER_BATCH = 1000
 
@@ -50,6 +51,8 @@ class Source:
     ) -> DataFrame:
         """The files that arrive in a folder, as a stream."""
         prepare_session(spark)
+        if not Folder(spark, path).exists():
+            raise ValueError(f"{self.name} can only be streamed from a folder, which {path} is not")
         files = spark.readStream.load(path, file_format, self.schema, maxFilesPerTrigger=files_per_batch)
         return self.normalize(files)
 

@@ -8,7 +8,6 @@ deleted, which object stores cannot do in one step. A table takes one writer at
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
@@ -79,10 +78,12 @@ class Table:
         return sorted(self._record()["folders"])
 
     def superseded_paths(self) -> list[str]:
-        """Version folders that the table no longer uses, for a retention policy to act on between runs."""
-        folders = self._record()["folders"].values()
-        used = {folder.partition("/")[0] for partition in folders for folder in partition}
-        return [f"{self.path}/{name}" for name in self._folder.names_in("") if name not in used]
+        """Folders that the table no longer uses, for a retention policy to act on between runs."""
+        used = {folder for partition in self._record()["folders"].values() for folder in partition}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        stored = [name for name in self._folder.names_in() if name not in partly_used]
+        stored += [f"{version}/{name}" for version in partly_used for name in self._folder.names_in(version)]
+        return sorted(f"{self.path}/{folder}" for folder in stored if folder not in used)
 
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and self._record()["batches"].get(batch.feed, -1) >= batch.number
@@ -109,9 +110,7 @@ class Table:
             folders[key] = folders.get(key, []) + names
         batches = record["batches"] | ({batch.feed: batch.number} if batch else {})
         if (folders, batches) != (record["folders"], record["batches"]):
-            number = record["number"] + 1
-            text = json.dumps({"number": number, "folders": folders, "batches": batches})
-            self._folder.create_text(f"_published/{number:012d}.json", text)
+            self._folder.add_record({"folders": folders, "batches": batches}, after=record)
 
     def publish_whole(self, staged: Folders) -> None:
         """Put the staged rows in the place of all others; if there are none, the table stays as it is."""
@@ -164,10 +163,7 @@ class Table:
         return reader.parquet(*paths).selectExpr(*self._schema.names)
 
     def _record(self) -> dict:
-        names = self._folder.names_in("_published")
-        if not names:
-            return {"number": 0, "folders": {}, "batches": {}}
-        return json.loads(self._folder.read_text(f"_published/{names[-1]}"))
+        return {"folders": {}, "batches": {}} | self._folder.latest_record()
 
 
 def stage_together(contents: Mapping[TableSpec, DataFrame], output: str) -> dict[Table, Folders]:

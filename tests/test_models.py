@@ -10,17 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hellometer.models import (
-    attribution,
-    baskets,
-    effects,
-    forecasts,
-    languages,
-    propensity,
-    queries,
-    segments,
-    training,
-)
+from hellometer.models import attribution, baskets, effects, forecasts, languages, propensity, queries, segments
 from hellometer.operators.filters import in_event_range
 from hellometer.periods import add_days, month_start
 from hellometer.sources.warehouse import Warehouse
@@ -76,21 +66,25 @@ def test_conversion_scores_rank_the_organisations_that_paid(spark, large):
     assert area_under_curve(scored.converted, scored.score) >= 0.65
 
 
-def test_churn_scores_ignore_later_rows_and_the_saved_model_repeats_them(spark, small, output):
+def test_churn_scores_ignore_later_rows_and_the_saved_model_repeats_them(small, output):
     scored = propensity.predict_churn(small.handshakes, OCTOBER, output)
     earlier_only = in_event_range(small.handshakes, end=OCTOBER)
     assert_same_figures(scored, propensity.predict_churn(earlier_only, OCTOBER, output), "gid", "score")
-    saved = training.load_model(spark, output, propensity.CHURN_MODEL)
-    rescored = saved.transform(propensity.churn_examples(earlier_only, [OCTOBER])).select("gid", training.score())
-    assert_same_figures(scored, rescored, "gid", "score")
+    assert_same_figures(scored, propensity.score_churn(earlier_only, OCTOBER, output), "gid", "score")
 
 
-def test_conversion_scores_ignore_later_rows(small, output):
+def test_conversion_scores_ignore_later_rows_and_the_saved_model_repeats_them(small, output):
     billed_by_then = small.billing.where("usage_date < '2020-09-01'")
     cut = (in_event_range(small.handshakes, end=SEPTEMBER), small.projects, billed_by_then)
     whole = (small.handshakes, small.projects, small.billing)
     one, other = (propensity.predict_conversion(*inputs, SEPTEMBER, output) for inputs in (cut, whole))
     assert_same_figures(one, other, "org_id", "score")
+    assert_same_figures(one, propensity.score_conversion(*cut, SEPTEMBER, output), "org_id", "score")
+
+
+def test_scoring_needs_a_saved_model(small, output):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        propensity.score_churn(small.handshakes, OCTOBER, output)
 
 
 def test_everyone_is_scored_when_training_sees_one_outcome(warehouse_of, output):

@@ -30,6 +30,12 @@ def test_a_named_query_takes_only_its_own_options(spark, warehouse_of, output):
     assert "takes no as_of" in main(["query", "tool_events", "--input", folder, "--as-of", "2019-03-20"])
 
 
+def test_unusable_arguments_are_explained(empty_folder, output):
+    folders = ["--input", empty_folder, "--output", output]
+    assert "from a folder" in main(["stream", "storm_alerts", *folders])
+    assert "calendar months" in main(["backfill", "dev_tools", *folders, "--start", "20200105", "--end", "20200201"])
+
+
 def test_list_describes_the_queries(capsys):
     main(["list"])
     assert "retention_cohorts" in capsys.readouterr().out

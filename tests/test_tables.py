@@ -87,9 +87,10 @@ def test_a_named_batch_is_merged_once(spark, output, rows, spec):
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
     table = PARTS.open(spark, output)
     table.append(rows(("a", 1), ("b", 1)))
-    untouched = table.paths(["b"])
+    touched, untouched = table.paths(["a"]), table.paths(["b"])
     assert table.upsert(rows(("a", 1)), add_up) == ["a"]
     assert table.paths(["b"]) == untouched
+    assert table.superseded_paths() == touched
 
 
 def test_sorted_tables_are_plain_parquet_in_order(spark, output, rows):
@@ -99,9 +100,12 @@ def test_sorted_tables_are_plain_parquet_in_order(spark, output, rows):
     assert [amount for file in files for amount in pq.read_table(file)["amount"].to_pylist()] == list(range(100))
 
 
-def test_a_published_record_is_never_overwritten(spark, output):
+def test_the_latest_record_is_found_and_never_overwritten(spark, output):
     folder = Folder(spark, output)
-    folder.create_text("_published/1.json", "first")
+    for number in range(1, 19):
+        before = folder.latest_record()
+        folder.add_record({"text": "é"}, after=before)
+        assert folder.latest_record() == {"number": number, "text": "é"}
     with pytest.raises(OSError, match="another run"):
-        folder.create_text("_published/1.json", "second")
-    assert folder.read_text("_published/1.json") == "first"
+        folder.add_record({"text": "rival"}, after=before)
+    assert folder.latest_record()["text"] == "é"
