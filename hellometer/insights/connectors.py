@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hellometer.functions.calendar import month_of, week_of
 from hellometer.operators.aggregates import active_keys
 from hellometer.operators.filters import attributable, in_event_range
-from hellometer.operators.joins import salted_join
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.timeseries import zero_fill
 from hellometer.periods import add_days
 from hellometer.session import materialize
@@ -75,7 +75,7 @@ def role_upgrade_funnel(events: DataFrame) -> DataFrame:
     )
     entries = materialize(entries, "kafka-entries")
     upgrades = (
-        salted_join(kafka.where("role IS NOT NULL").distinct(), entries, "gid")
+        join_lookup(kafka.where("role IS NOT NULL"), entries, "gid")
         .where("ts > entry")
         .groupBy("gid")
         .agg(F.min("ts").alias("upgrade"), F.expr("bool_or(role = 'sink') AND bool_or(role = 'source') AS dual"))

@@ -10,7 +10,7 @@ from hellometer.operators.accounts import active_project_orgs, project_links
 from hellometer.operators.aggregates import active_keys, leader
 from hellometer.operators.filters import attributable
 from hellometer.operators.graph import connected_components
-from hellometer.operators.joins import salted_join
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.ranking import running_totals
 from hellometer.session import materialize
 from hellometer.sources.catalog import DAILY_VENDOR, DEV_TOOLS, MONTHLY_VENDOR, Catalog
@@ -78,7 +78,7 @@ def draw_panel(activity: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
 def store_panel(activity: DataFrame, output: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Store the whole history of a panel's projects, with their weights, and return the panel."""
     panel = materialize(draw_panel(activity, one_in, seed), "panel")
-    history = salted_join(activity, panel.select("gid", "weight"), "gid")
+    history = join_lookup(activity, panel.select("gid", "weight"), "gid")
     PANEL_HANDSHAKES.open(activity.sparkSession, output).replace(history)
     return panel
 

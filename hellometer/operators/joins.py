@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Inner join of handshakes with one lookup row per key, with each key spread over ``salts`` tasks.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, salts: int = SALTS
+) -> DataFrame:
+    """Inner join of handshakes that cannot be reduced first with a stored lookup of one row per key.
 
-    The salt comes from the event time, so a retried task sends every row where it went before. Copies of one
-    row share their salt, and are left to adaptive execution to split. Use this only where the handshakes cannot
-    be reduced per key first.
+    The lookup is measured, and broadcast if it is small. Otherwise each key is spread over ``salts`` tasks. The
+    salt mixes the event time with the input split, which separates even exact copies of one row, and sends
+    every row of a retried task where it went before.
     """
-    spread = rows.withColumn("_salt", F.expr(f"pmod(hash(ts), {salts})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), key)
+    spread = rows.withColumn("_salt", F.expr(f"pmod(hash(ts, spark_partition_id()), {salts})"))
+    # Spark would take the copies for as small as the lookup itself, so it is told not to broadcast them.
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
     return spread.join(copies, [key, "_salt"]).drop("_salt")

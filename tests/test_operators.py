@@ -14,7 +14,7 @@ from hellometer.operators import filters
 from hellometer.operators.aggregates import conditional_distinct, high_water_mark, leader
 from hellometer.operators.entries import unnest_entries
 from hellometer.operators.graph import connected_components, highest_reachable
-from hellometer.operators.joins import salted_join
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.ranking import running_totals
 from hellometer.operators.sessions import merge_sessions, session_pieces
 from hellometer.operators.timeseries import rolling_sum, zero_fill
@@ -90,10 +90,18 @@ def test_running_totals_carry_across_slices_even_among_ties(uncoalesced):
     assert values(totals, "id", "rank", "sum", "sum_total") == sorted(expected)
 
 
-def test_a_salted_join_loses_and_doubles_nothing(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20], ids=["salted", "broadcast"])
+def test_a_lookup_join_loses_and_doubles_nothing(spark, max_broadcast_bytes):
     rows = spark.range(3000).selectExpr("timestamp_seconds(id) AS ts", "if(id < 1000, 0, id % 50) AS gid")
     lookup = spark.range(25).selectExpr("id AS gid", "id * 2 AS twice")
-    assert values(salted_join(rows, lookup, "gid")) == values(rows.join(lookup, "gid"))
+    assert values(join_lookup(rows, lookup, "gid", max_broadcast_bytes)) == values(rows.join(lookup, "gid"))
+
+
+def test_a_salted_join_spreads_exact_copies_of_one_row(uncoalesced):
+    copies = uncoalesced.range(6400, numPartitions=64).selectExpr("timestamp_seconds(0) AS ts", "id DIV 6400 AS gid")
+    joined = join_lookup(copies, uncoalesced.range(5).selectExpr("id AS gid"), "gid", max_broadcast_bytes=0)
+    per_task = values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == 6400 and max(per_task) < 6400 / 3
 
 
 def test_components_of_a_long_chain_a_hub_and_lone_nodes(spark):
