@@ -44,19 +44,20 @@ def attribute_conversions(
     always paid look new. Its credit of 1 goes to the channels used in the ``lookback_days`` before, or to
     channel 'none', so every model's column adds up to the number of conversions. The first four models look
     at converting organisations only. ``rate_weighted`` also heeds those that stayed free: it favours
-    channels whose ``exposed_orgs`` convert more often.
+    channels whose ``exposed_orgs``, all that used them while free, convert more often.
     """
     payments = accounts.first_payments(accounts.billable_rows(billing))
     days = _channel_days(in_event_range(handshakes, add_days(since, -lookback_days)), projects, catalog)
     touches = (
         days.join(payments, "org_id", "left")
-        .withColumn("lead_days", F.datediff("first_paid", "day"))
-        .where(f"first_paid IS NULL OR (first_paid >= DATE '{since}' AND lead_days BETWEEN 1 AND {lookback_days})")
-        .groupBy("org_id", "kind", "channel", F.isnotnull("first_paid").alias("converted"))
+        .where(f"first_paid IS NULL OR (first_paid >= DATE '{since}' AND day < first_paid)")
+        .withColumn("touch_day", F.expr(f"if(datediff(first_paid, day) <= {lookback_days}, day, NULL)"))
+        .groupBy("org_id", "kind", "channel")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.expr(f"sum(pow(0.5, lead_days / {half_life_days})) AS recent_use"),
+            F.expr("count(touch_day) > 0 AS converted"),
+            F.min("touch_day").alias("first_day"),
+            F.max("touch_day").alias("last_day"),
+            F.expr(f"sum(pow(0.5, datediff(first_paid, touch_day) / {half_life_days})) AS recent_use"),
         )
     )
     touches = materialize(touches, "touches")
@@ -64,7 +65,7 @@ def attribute_conversions(
 
     customers = accounts.project_links(projects).select("org_id").distinct()
     conversions = payments.where(F.col("first_paid") >= since).join(customers, "org_id")
-    journeys = conversions.join(touches.join(rates, ["kind", "channel"]), "org_id", "left")
+    journeys = conversions.join(touches.where("converted").join(rates, ["kind", "channel"]), "org_id", "left")
     weights = journeys.fillna("none", ["kind", "channel"]).selectExpr(
         "org_id", "kind", "channel", *(f"coalesce({weight}, 1) AS {model}" for model, weight in _MODELS.items())
     )

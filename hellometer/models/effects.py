@@ -26,7 +26,7 @@ def estimate_tool_effects(
 
     An adopter's change in monthly revenue, from the month before adopting to the month after, is compared
     with the change of organisations that had not adopted by then and were alike beforehand: in the same
-    month, and in the same bands of revenue and of activity. ``effect`` is the mean difference over the
+    month, and in the same bands of age, revenue and activity. ``effect`` is the mean difference over the
     ``matched_adopters``, with a 95% interval that treats an organisation's months as independent.
 
     The data is observational, so two figures help to judge it. ``placebo_effect`` is the same comparison one
@@ -34,7 +34,7 @@ def estimate_tool_effects(
     """
     strata = (
         _comparisons(handshakes, projects, billing, catalog, start, end)
-        .groupBy("tool", "month", F.expr("ceil(log(4, 1 + before))"), F.expr("floor(log(3, days))"))
+        .groupBy("tool", "month", "tenure", F.expr("ceil(log(4, 1 + before))"), F.expr("floor(log(3, days))"))
         .agg(
             F.expr("count_if(adopted) AS treated"),
             F.expr("count_if(NOT adopted) AS controls"),
@@ -95,7 +95,10 @@ def _comparisons(
         .agg(F.sum("days").alias("days"), *(F.bool_or(tool).alias(tool) for tool in DEV_TOOLS))
     )
     first_uses = {tool: F.expr(f"min(if({tool}, month, NULL)) OVER (PARTITION BY org_id)") for tool in DEV_TOOLS}
-    baselines = org_months.withColumns(first_uses).where(F.col("month").between(start, month_start(end, -3)))
+    # Organisations in their first or second month are still ramping up, and are compared only with their like.
+    tenure = F.expr("least(months_between(month, min(month) OVER (PARTITION BY org_id)), 2)")
+    baselines = org_months.withColumns({**first_uses, "tenure": tenure})
+    baselines = baselines.where(F.col("month").between(start, month_start(end, -3)))
 
     revenue = accounts.monthly_revenue(accounts.billable_rows(billing, start, end))
     around = (
@@ -106,7 +109,7 @@ def _comparisons(
     return (
         baselines.join(around, ["org_id", "month"], "left")
         .fillna(0, list(_OFFSETS))
-        .unpivot(["month", "days", *_OFFSETS], list(DEV_TOOLS), "tool", "first_use")
+        .unpivot(["month", "tenure", "days", *_OFFSETS], list(DEV_TOOLS), "tool", "first_use")
         .withColumn("adopted", F.expr("first_use <=> add_months(month, 1)"))
         .where("adopted OR first_use IS NULL OR first_use > add_months(month, 2)")
         .withColumn("change", F.expr("after - before"))

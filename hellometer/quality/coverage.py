@@ -18,21 +18,17 @@ PROFILED_FIELDS = ("gid", "sv", "dv", "os", "osa", "osv", "a", "p")
 def arrival_losses(handshakes: DataFrame) -> DataFrame:
     """Rows by time of arrival per month and driver, and the projects that no timely row speaks for."""
     verdicts = ("timely", "late", "early", "undated")
-    per_arrival_day = (
-        in_event_range(handshakes)
-        .groupBy(month_of().alias("month"), "d", "gid", "processed_date")
-        .agg(F.count("*").alias("handshakes"), F.max("ts").alias("ts"))
-        .withColumn("arrival", arrival())
+    rows = in_event_range(handshakes).withColumns({"month": month_of(), "arrival": arrival()})
+    # Projects and days of arrival are tallied side by side, which leaves far fewer rows than their combinations.
+    by_project, by_arrival = ["month", "d", "gid"], ["month", "d", "processed_date", "arrival"]
+    tallies = rows.groupingSets([by_project, by_arrival], "gid", *by_arrival).agg(
+        F.count("*").alias("handshakes"), F.expr("bool_or(arrival = 'timely') AS loaded")
     )
-    per_project = per_arrival_day.groupBy("month", "d", "gid").agg(
-        *(F.expr(f"sum(if(arrival = '{verdict}', handshakes, 0)) AS {verdict}") for verdict in verdicts),
-        F.max("processed_date").alias("last_arrival"),
-    )
-    return per_project.groupBy("month", "d").agg(
-        *(F.sum(verdict).alias(f"{verdict}_rows") for verdict in verdicts),
+    return tallies.groupBy("month", "d").agg(
+        *(F.expr(f"sum(if(arrival = '{verdict}', handshakes, 0)) AS {verdict}_rows") for verdict in verdicts),
         F.count("gid").alias("projects"),
-        F.expr("count(gid) FILTER (WHERE timely = 0) AS lost_projects"),
-        F.max("last_arrival").alias("last_arrival"),
+        F.expr("count(gid) FILTER (WHERE NOT loaded) AS lost_projects"),
+        F.max("processed_date").alias("last_arrival"),
     )
 
 

@@ -14,15 +14,15 @@ from hellometer.sources.catalog import Catalog
 # Values that vary by their nature, most specific first.
 _MASKS = (
     (r"\b0x[0-9a-fA-F]++", "<hex>"),
-    (r"(?<!\d)\d++(?:\.\d++)++(?:[-_+][a-z]*+\d++)*+", "<version>"),
+    (r"(?<!\d)\d++(?:\.\d++)++(?:[-_+][A-Za-z\d]++)*+", "<version>"),
     (r"\b(?=\d*+[a-f])(?=[a-f]*+\d)[0-9a-f]{7,}+\b", "<hex>"),
     (r"(?<![A-Za-z\d])(?<!\d_)\d++", "<number>"),
 )
 _TEXT_SLOT = "<text>"
 _ANY_SLOT = "<(hex|version|number|text)>"
 
-# The places just before and after a character that clients put between fields.
-_SEPARATORS = "[/|,;:()=]"
+# The places just before and after a character that clients put between fields. Commas also occur within names.
+_SEPARATORS = "[/|;:()=]"
 _FIELD_EDGE = f"(?<={_SEPARATORS})|(?={_SEPARATORS})"
 
 
@@ -35,9 +35,9 @@ def discover_templates(handshakes: DataFrame, catalog: Catalog, min_variants: in
     reach = platform_reach(handshakes.where("p IS NOT NULL"), catalog).where("NOT parsed")
     reach = materialize(reach.select("d", "p", "gid", "handshakes"), "unparsed")
     strings = reach.groupBy("p").agg(F.sum("handshakes").alias("handshakes")).withColumn("layout", _layout())
-    strings = materialize(strings, "layouts")
-    strings = strings.join(_learn_text_slots(strings.select("layout").distinct(), min_variants), "layout")
-    strings = materialize(strings, "templates")
+    strings = materialize(strings.withColumn("layout_id", F.sha1("layout")), "layouts")
+    learned = _learn_text_slots(strings.select("layout_id", "layout").distinct(), min_variants)
+    strings = materialize(strings.drop("layout").join(learned, "layout_id"), "templates")
 
     senders = reach.join(strings.select("p", "template"), "p")
     projects = senders.groupBy("template").agg(F.count_distinct("gid").alias("projects"))
@@ -72,14 +72,14 @@ def _learn_text_slots(layouts: DataFrame, min_variants: int) -> DataFrame:
     Layouts that agree on everything around a field share a hash of those surroundings, so they are found by
     grouping and never compared in pairs. The first field names the runtime and always stays.
     """
-    pieces = layouts.withColumn("fields", F.split("layout", _FIELD_EDGE))
-    fields = pieces.selectExpr("*", "posexplode(fields) AS (position, field)").selectExpr(
-        "layout",
-        "position",
-        "field",
-        "xxhash64(position, slice(fields, 1, position), slice(fields, position + 2, size(fields))) AS context",
+    # A layout's hash is the XOR of its fields' hashes, so one more XOR takes a field out, however many there are.
+    hashed = layouts.select("layout_id", F.split("layout", _FIELD_EDGE).alias("fields")).selectExpr(
+        "*", "aggregate(transform(fields, (text, at) -> xxhash64(at, text)), 0L, (all, one) -> all ^ one) AS whole"
+    )
+    fields = hashed.selectExpr("layout_id", "whole", "posexplode(fields) AS (position, field)").selectExpr(
+        "layout_id", "position", "field", "xxhash64(position, whole ^ xxhash64(position, field)) AS context"
     )
     variants = fields.groupBy("context").agg(F.count("*").alias("variants"))
     varies = f"position > 0 AND variants >= {min_variants} AND NOT field RLIKE '{_SEPARATORS}'"
     slotted = fields.join(variants, "context").withColumn("field", F.expr(f"if({varies}, '{_TEXT_SLOT}', field)"))
-    return slotted.groupBy("layout").agg(F.expr("listagg(field) WITHIN GROUP (ORDER BY position) AS template"))
+    return slotted.groupBy("layout_id").agg(F.expr("listagg(field) WITHIN GROUP (ORDER BY position) AS template"))

@@ -81,7 +81,8 @@ class Table:
         """Folders that the table no longer uses, for a retention policy to act on between runs."""
         used = {folder for partition in self._record()["folders"].values() for folder in partition}
         partly_used = {folder.partition("/")[0] for folder in used} - used
-        stored = [name for name in self._folder.names_in() if name not in partly_used]
+        versions = [name for name in self._folder.names_in() if name.startswith("version=")]
+        stored = [version for version in versions if version not in partly_used]
         stored += [f"{version}/{name}" for version in partly_used for name in self._folder.names_in(version)]
         return sorted(f"{self.path}/{folder}" for folder in stored if folder not in used)
 
@@ -89,10 +90,10 @@ class Table:
         return batch is not None and self._record()["batches"].get(batch.feed, -1) >= batch.number
 
     def stage(self, rows: DataFrame) -> Folders:
-        """Write rows beside the table without showing them. No rows give no folders."""
+        """Write the rows' declared columns beside the table without showing them. No rows give no folders."""
         version = f"version=v{uuid.uuid4().hex}"
         path, column = f"{self.path}/{version}", self.spec.partition_by
-        rows = rows.to(self._schema)
+        rows = rows.selectExpr(*self._schema.names).to(self._schema)
         if column is None:
             (rows.orderBy(*self.spec.sort_by) if self.spec.sort_by else rows).write.parquet(path)
             return {} if self._scan([path]).isEmpty() else {NO_VALUE: [version]}

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hellometer.sources.files import Folder
@@ -51,6 +52,11 @@ def test_an_unpublished_copy_is_never_read_and_is_listed_as_superseded(spark, ou
     assert not set(table.superseded_paths()) & set(table.paths())
 
 
+def test_rows_that_lack_a_declared_column_are_refused(spark, output, rows):
+    with pytest.raises(AnalysisException, match="amount"):
+        WHOLE.open(spark, output).replace(rows(("a", 1)).drop("amount"))
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, output, rows):
     replace_together({WHOLE: rows(("a", 1))}, output)
     failing = rows(("b", 2)).withColumn("amount", F.raise_error("disk full"))
