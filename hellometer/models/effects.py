@@ -29,7 +29,7 @@ def estimate_tool_effects(
     month, and in the same bands of age, revenue and activity. ``effect`` is the mean difference over the
     ``matched_adopters``, with a 95% interval that treats an organisation's months as independent.
 
-    The data is observational, so two figures help to judge it. ``placebo_effect`` is the same comparison one
+    The data is observational, so two figures help to weigh it. ``placebo_effect`` is the same comparison one
     month before adoption and should be near 0. ``naive_difference`` compares revenue without any matching.
     """
     strata = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hellometer.functions.calendar import day_of
@@ -12,7 +14,7 @@ from hellometer.session import cached
 from hellometer.sources import dump
 from hellometer.sources.catalog import Catalog, Profile
 from hellometer.sources.inputs import HANDSHAKE_COLUMNS, NESTED_HANDSHAKES
-from hellometer.sources.tables import Table, TableSpec, replace_as_one, text_columns
+from hellometer.sources.tables import Table, TableSpec, already_grouped, replace_as_one, text_columns
 
 ACCEPTED_BATCHES = TableSpec("dump_batches", f"{NESTED_HANDSHAKES.schema}, line_no bigint")
 QUARANTINED_LINES = TableSpec("dump_quarantine", "line_no bigint, line string, problem string")
@@ -31,10 +33,10 @@ def ingest_export(lines: DataFrame, output: str) -> None:
     export without any line changes neither.
     """
     with cached(dump.parse_lines(lines)) as parsed:
-        judged = dump.mark_repeats(parsed)
+        checked = dump.mark_repeats(parsed)
         contents = {
-            ACCEPTED_BATCHES: judged.where("problem IS NULL"),
-            QUARANTINED_LINES: judged.where("problem IS NOT NULL"),
+            ACCEPTED_BATCHES: checked.where("problem IS NULL"),
+            QUARANTINED_LINES: checked.where("problem IS NOT NULL"),
         }
         replace_as_one(contents, output)
 
@@ -62,7 +64,7 @@ def flatten_batches(batches: DataFrame) -> DataFrame:
 
 def load_flat_lake(batches: DataFrame, output: str) -> Table:
     """Store one row per handshake in folders by event date, replacing the dates that the batches cover."""
-    lake = FLAT_LAKE.open(batches.sparkSession, output)
+    lake = replace(FLAT_LAKE, rebalance=not already_grouped(batches, day_of())).open(batches.sparkSession, output)
     lake.replace_partitions(flatten_batches(batches))
     return lake
 

@@ -67,7 +67,12 @@ def field_census(lines: DataFrame) -> DataFrame:
                     }
                 )
 
-    tallies = lines.where("line IS NOT NULL").select("line_no", "line").mapInArrow(tally, _TALLY_COLUMNS)
+    texts = lines.where("line IS NOT NULL").select("line_no", "line")
+    # JSON compresses so well that an export of few files would leave most cores without a share of the walking.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(lines.inputFiles()) < cores:
+        texts = texts.hint("rebalance", "line_no")
+    tallies = texts.mapInArrow(tally, _TALLY_COLUMNS)
     return tallies.groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("line_count").alias("line_count"),

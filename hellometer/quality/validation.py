@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hellometer.functions.calendar import arrival
 from hellometer.functions.clients import is_project_id
 from hellometer.sources.catalog import Catalog
 from hellometer.sources.inputs import HANDSHAKE_COLUMNS
-from hellometer.sources.tables import TableSpec, replace_as_one
+from hellometer.sources.tables import TableSpec, already_grouped, replace_as_one
 
 _COLUMNS = f"{HANDSHAKE_COLUMNS}, processed_date string"
 
@@ -17,7 +19,7 @@ VALID_HANDSHAKES = TableSpec("handshakes_valid", f"{_COLUMNS}, id_lowered boolea
 QUARANTINED_HANDSHAKES = TableSpec("handshakes_quarantine", f"{_COLUMNS}, verdict string")
 
 
-def judge_handshakes(handshakes: DataFrame, catalog: Catalog) -> DataFrame:
+def with_verdict(handshakes: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``verdict``: the first reason why the monthly job could not use the row, or 'ok'."""
     verdict = (
         F.when(F.isnull("ts"), "no_time")
@@ -32,11 +34,12 @@ def judge_handshakes(handshakes: DataFrame, catalog: Catalog) -> DataFrame:
 
 def validate_handshakes(handshakes: DataFrame, catalog: Catalog, output: str) -> None:
     """Store the usable rows with lower-case ids, and quarantine the others, unchanged, with their verdict."""
-    judged = judge_handshakes(handshakes, catalog)
+    checked = with_verdict(handshakes, catalog)
     lowered = {"id_lowered": F.expr("gid != lower(gid)"), "gid": F.lower("gid")}
+    valid = replace(VALID_HANDSHAKES, rebalance=not already_grouped(handshakes, F.col("processed_date")))
     contents = {
-        VALID_HANDSHAKES: judged.where("verdict = 'ok'").withColumns(lowered),
-        QUARANTINED_HANDSHAKES: judged.where("verdict != 'ok'"),
+        valid: checked.where("verdict = 'ok'").withColumns(lowered),
+        QUARANTINED_HANDSHAKES: checked.where("verdict != 'ok'"),
     }
     replace_as_one(contents, output)
 

@@ -19,7 +19,7 @@ batch_entries AS (
     FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS position
           FROM handshakes_nested)
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT line_no, doc, batch_id, rt,
            coalesce(problem, if(line_no = min(line_no) OVER (PARTITION BY batch_id, problem), 'ok', 'repeat'))
                AS status

@@ -1,4 +1,4 @@
-"""JSON-lines exports of handshake batches: reading the text files, and judging each line."""
+"""JSON-lines exports of handshake batches: reading the text files, and checking each line."""
 
 from __future__ import annotations
 
@@ -51,7 +51,8 @@ def write_numbered_export(lines: DataFrame, path: str) -> None:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the batch that each line holds (batch_id, rt, gid, mv, entries) and the line's ``problem``.
 
-    The problem is 'not_json', 'no_id' or 'bad_time', and null for a usable line.
+    The problem is 'not_json', 'no_id' or 'bad_time', and null for a usable line. A document that has text
+    where the layout has an object or a list counts as 'not_json'.
 
     Spark's JSON reader stops after the first value and ignores what follows it. Each line is therefore read
     as the first element of a list whose second element is a seal; only a line that is exactly one value

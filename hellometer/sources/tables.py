@@ -16,7 +16,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,12 +41,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, declared columns and file arrangement."""
+    """A table's name, declared columns and file arrangement.
+
+    ``rebalance`` shuffles partitioned rows before writing, which gives a small partition one file and spreads a
+    large one over many tasks. Rows that are ``already_grouped`` can do without.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def open(self, spark: SparkSession, output: str) -> Table:
         return Table(spark, output, self)
@@ -97,9 +102,9 @@ class Table:
         if column is None:
             (rows.orderBy(*self.spec.sort_by) if self.spec.sort_by else rows).write.parquet(path)
             return {} if self._scan([path]).isEmpty() else {NO_VALUE: [version]}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *self.spec.sort_by)
-        arranged.write.partitionBy(column).parquet(path)
+        if self.spec.rebalance:
+            rows = rows.hint("rebalance", column)
+        rows.sortWithinPartitions(column, *self.spec.sort_by).write.partitionBy(column).parquet(path)
         names = self._folder.names_in(version)
         return {unquote(name.removeprefix(f"{column}=")): [f"{version}/{name}"] for name in names}
 
@@ -167,6 +172,17 @@ class Table:
         return {"folders": {}, "batches": {}} | self._folder.latest_record()
 
 
+def already_grouped(rows: DataFrame, value: Column) -> bool:
+    """Whether writing the rows where they lie, in folders by the value, would use most cores and give few files.
+
+    Reading one column to find out is far cheaper than shuffling a whole raw table that came in date order.
+    """
+    files = rows.select(value.alias("folder"), F.spark_partition_id().alias("task")).distinct()
+    count, folders, tasks = files.selectExpr("count(*)", "count(DISTINCT folder)", "count(DISTINCT task)").first()
+    busy = tasks > rows.sparkSession.sparkContext.defaultParallelism / 2
+    return busy and count <= 4 * (folders + tasks)
+
+
 def stage_together(contents: Mapping[TableSpec, DataFrame], output: str) -> dict[Table, Folders]:
     """Stage several tables side by side, so that none need be published before all are written."""
     spark = next(iter(contents.values())).sparkSession

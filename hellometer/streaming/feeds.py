@@ -39,7 +39,9 @@ def replay(warehouse: Warehouse, source: Source, *columns: str, batches: int = 3
     if len(rows.inputFiles()) >= batches:
         return warehouse.stream(source, _files_per_batch(rows, batches)).select(*wanted)
     landing, rows = scratch_folder(spark, source.name), rows.select(*wanted)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+    # Small row groups let several tasks share each of a micro-batch's few files.
+    cuts = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": 2 << 20}
+    rows.write.options(**cuts).parquet(landing)
     files_per_batch = _files_per_batch(spark.read.schema(rows.schema).parquet(landing), batches)
     return spark.readStream.load(landing, "parquet", rows.schema, maxFilesPerTrigger=files_per_batch)
 

@@ -5,4 +5,4 @@ SELECT batch_id, entry_no, rt AS ts, doc ->> '$.gid."$oid"' AS gid, doc ->> '$.m
        entry ->> '$.raw.platform' AS p
 FROM (SELECT *, unnest(json_extract(doc, '$.entries[*]')) AS entry,
              unnest(range(json_array_length(doc, '$.entries')::BIGINT))::INT AS entry_no
-      FROM judged_lines WHERE status = 'ok')
+      FROM checked_lines WHERE status = 'ok')

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hellometer.sources.files import Folder
-from hellometer.sources.tables import Batch, TableSpec, replace_as_one, replace_together
+from hellometer.sources.tables import Batch, TableSpec, already_grouped, replace_as_one, replace_together
 from tests.samples import frame, values
 
 COLUMNS = "part string, amount bigint"
@@ -99,6 +99,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
     assert table.superseded_paths() == touched
 
 
+def test_only_rows_in_date_order_are_written_without_a_shuffle(spark, output):
+    tasks = max(spark.sparkContext.defaultParallelism, 16)
+    numbers = spark.range(16_000, numPartitions=tasks)
+    assert already_grouped(numbers, F.expr("id DIV 1000"))
+    assert not already_grouped(numbers, F.expr("id % 16"))
+    table = TableSpec("in_place", COLUMNS, "part", rebalance=False).open(spark, output)
+    table.replace(numbers.selectExpr("id DIV 1000 AS part", "id AS amount"))
+    assert len(table.partitions()) == 16 and table.read().count() == 16_000
+
+
 def test_sorted_tables_are_plain_parquet_in_order(spark, output, rows):
     table = TableSpec("sorted", COLUMNS, sort_by=("amount",)).open(spark, output)
     table.replace(rows(*(("a", amount * 37 % 100) for amount in range(100))).repartition(4))
