@@ -52,14 +52,18 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def highest_reachable(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each ``node``, the highest node ``target`` that directed (src, dst) edges lead to, in fewest ``hops``.
 
-    The ``graph`` columns keep separate graphs apart. Each pass hands only the routes that have just improved
-    back along the edges, until none does.
+    The ``graph`` columns keep separate graphs apart. Each pass hands the routes that have just improved back along
+    the edges, until none does. It also hands them back along whole routes, which doubles the reach per pass
+    on a long chain.
     """
     keys = [*graph, "node"]
     routes = improved = nodes.selectExpr(*keys, "node AS target", "0 AS hops")
-    backward = edges.withColumnRenamed("dst", "node")
+    single_steps = edges.selectExpr(*graph, "src", "dst AS node", "1 AS length")
     while True:
-        offers = improved.join(backward, keys).selectExpr(*graph, "src", "target", "hops + 1", "false")
+        shortcuts = routes.where("hops > 1").selectExpr(*graph, "node", "target", "hops")
+        offers = improved.join(single_steps.union(shortcuts), keys).selectExpr(
+            *graph, "src", "target", "hops + length", "false"
+        )
         best = (
             routes.selectExpr(*keys, "target", "hops", "true AS known")
             .union(offers)

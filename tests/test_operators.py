@@ -122,6 +122,15 @@ def test_the_highest_target_wins_over_a_shorter_route_and_graphs_stay_apart(spar
     assert values(routes.where("node IN (1, 4, 8)")) == expected
 
 
+def test_routes_on_a_long_chain_with_skips_are_the_shortest(spark):
+    edges = [*pairwise(range(300)), (10, 14), (12, 19), (250, 253)]
+    hops = {299: 0}
+    for node in reversed(range(299)):
+        hops[node] = 1 + min(hops[dst] for src, dst in edges if src == node)
+    routes = highest_reachable(frame(spark, zip(hops), "node int"), frame(spark, edges, "src int, dst int"), [])
+    assert values(routes) == [(node, 299, hops[node]) for node in range(300)]
+
+
 def test_sessions_merged_from_two_halves_equal_those_of_all_events(spark):
     random = Random(3)
     minutes = random.choices([0, 1, 29, 30, 30, 45], k=400)
