@@ -10,11 +10,13 @@ from inspect import signature
 
 from pyspark.sql import SparkSession
 
+from hellometer.functions.clients import FINGERPRINT_MODES
 from hellometer.named_queries import named_queries
 from hellometer.periods import as_day
 from hellometer.plans import daily, dev_tools, ingest, monthly, refresh
 from hellometer.session import build_session
 from hellometer.sources.dump import read_export
+from hellometer.sources.tables import superseded_paths
 from hellometer.sources.warehouse import Warehouse
 from hellometer.streaming.launch import FEEDS, launch
 
@@ -44,7 +46,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     if options.job == "daily":
         daily.backfill_daily(*arguments, resume=options.resume)
     elif options.job == "monthly":
-        monthly.backfill_monthly(*arguments)
+        monthly.backfill_monthly(*arguments, options.fingerprint, options.wait_days)
     else:
         dev_tools.backfill_dev_tools(*arguments)
 
@@ -71,6 +73,11 @@ def _query(spark: SparkSession, options: Namespace) -> str | None:
     return None
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    for path in superseded_paths(spark, options.output):
+        print(path)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.input, options.format)
 
@@ -95,6 +102,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--start", type=as_day, required=True, help="first day")
     command.add_argument("--end", type=as_day, required=True, help="day after the last")
     command.add_argument("--resume", action="store_true", help="daily: skip the days that are complete")
+    command.add_argument("--wait-days", type=int, default=0, help="monthly: also take rows that came this late")
+    command.add_argument(
+        "--fingerprint", choices=FINGERPRINT_MODES, default="all", help="monthly: 'any' excludes the unwanted client"
+    )
     command.set_defaults(run=_backfill)
 
     command = commands.add_parser("stream", parents=[job], help="keep a table current from arriving files")
@@ -115,4 +126,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--billing-start", type=as_day)
     command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     command.set_defaults(run=_query)
+
+    command = commands.add_parser("superseded", help="list the folders that no table uses any more")
+    command.add_argument("--output", required=True, help="folder of the result tables")
+    command.set_defaults(run=_superseded)
     return parser

@@ -32,19 +32,20 @@ def distinct_days(column: str = "ts") -> Column:
     return F.expr(f"bit_count(bit_or(shiftleft(1L, dayofmonth({column}))))")
 
 
-def arrival() -> Column:
+def arrival(wait_days: int = 0) -> Column:
     """How a handshake's ``processed_date`` relates to the load of its event month.
 
-    A month's load takes what arrived from its first day through the first day of the next month, compared
-    as text. The verdict is 'timely', 'early', 'late' or 'undated', and null without an event time.
+    A month's load takes what arrived from its first day through the first day of the next month, or
+    ``wait_days`` later, compared as text. The verdict is 'timely', 'early', 'late' or 'undated', and null
+    without an event time.
     """
     # Printing dates is slow, so the usual case, a well-formed day of the same month, is settled first.
     return F.expr(
-        """CASE WHEN ts IS NULL THEN NULL
+        f"""CASE WHEN ts IS NULL THEN NULL
                 WHEN processed_date IS NULL THEN 'undated'
                 WHEN substr(processed_date, 5, 1) = '-' AND substr(processed_date, 8, 1) = '-'
                      AND trunc(try_cast(processed_date AS date), 'month') = trunc(ts, 'month') THEN 'timely'
                 WHEN processed_date < string(trunc(ts, 'month')) THEN 'early'
-                WHEN processed_date > string(add_months(trunc(ts, 'month'), 1)) THEN 'late'
+                WHEN processed_date > string(add_months(trunc(ts, 'month'), 1) + {wait_days}) THEN 'late'
                 ELSE 'timely' END"""
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import arrival, midnight
 from hellometer.functions.clients import match_fingerprint
-from hellometer.periods import month_start, months_in, week_start
+from hellometer.periods import add_days, month_start, months_in, week_start
 from hellometer.sources.catalog import CONNECTORS, DAILY_VENDOR, DEV_TOOLS, MONTHLY_VENDOR, Catalog, Profile
 
 
@@ -32,10 +32,12 @@ def in_arrival_range(rows: DataFrame, start: date, end: date | None = None) -> D
     return rows if end is None else rows.where(f"processed_date <= '{end}'")
 
 
-def in_monthly_loads(rows: DataFrame, start: date, end: date) -> DataFrame:
+def in_monthly_loads(rows: DataFrame, start: date, end: date, wait_days: int = 0) -> DataFrame:
     """The rows that loading each month of ``[start, end)`` on its own would take, found in one scan."""
-    bounded = in_arrival_range(in_event_range(rows, start, end), start, end)
-    return bounded if len(months_in(start, end)) == 1 else bounded.where(arrival() == "timely")
+    if wait_days < 0:
+        raise ValueError("a monthly load cannot close before its month is over")
+    bounded = in_arrival_range(in_event_range(rows, start, end), start, add_days(end, wait_days))
+    return bounded if len(months_in(start, end)) == 1 else bounded.where(arrival(wait_days) == "timely")
 
 
 def last_full_months(rows: DataFrame, as_of: date, months: int = 1) -> DataFrame:

@@ -58,9 +58,12 @@ def run_monthly(warehouse: Warehouse, output: str, as_of: date) -> list[MonthLoa
     return backfill_monthly(warehouse, output, month_start(as_of, -1), month_start(as_of))
 
 
-def backfill_monthly(warehouse: Warehouse, output: str, start: date | str, end: date | str) -> list[MonthLoad]:
+def backfill_monthly(
+    warehouse: Warehouse, output: str, start: date | str, end: date | str, fingerprint: str = "all", wait_days: int = 0
+) -> list[MonthLoad]:
     """Load the months of ``[start, end)``. Raises ``LoadRefused`` for bad months, after storing the rest."""
-    loads = load_months(warehouse.handshakes, warehouse.catalog, output, as_day(start), as_day(end))
+    months = (as_day(start), as_day(end))
+    loads = load_months(warehouse.handshakes, warehouse.catalog, output, *months, fingerprint, wait_days)
     refused = [load for load in loads if load.status == "refused"]
     if refused:
         raise LoadRefused(refused)
@@ -68,14 +71,21 @@ def backfill_monthly(warehouse: Warehouse, output: str, start: date | str, end:
 
 
 def load_months(
-    handshakes: DataFrame, catalog: Catalog, output: str, start: date, end: date, fingerprint: str = "all"
+    handshakes: DataFrame,
+    catalog: Catalog,
+    output: str,
+    start: date,
+    end: date,
+    fingerprint: str = "all",
+    wait_days: int = 0,
 ) -> list[MonthLoad]:
     """Load each month of ``[start, end)`` as if in order, from one scan, and say what became of each.
 
     A month is stored whole or not at all: one that is empty or holds a malformed project id changes nothing.
+    To restate months with the rows that missed their regular load, allow ``wait_days`` more for arrival.
     """
     spark = handshakes.sparkSession
-    with cached(usage.monthly_driver_usage(handshakes, catalog, start, end, fingerprint)) as rows:
+    with cached(usage.monthly_driver_usage(handshakes, catalog, start, end, fingerprint, wait_days)) as rows:
         loads = check_months(rows, months_in(start, end))
         accepted = [load.month for load in loads if load.status == "loaded"]
         if accepted:

@@ -76,10 +76,10 @@ def monthly_last_seen(handshakes: DataFrame) -> DataFrame:
 
 
 def monthly_driver_usage(
-    handshakes: DataFrame, catalog: Catalog, start: date, end: date, fingerprint: str = "all"
+    handshakes: DataFrame, catalog: Catalog, start: date, end: date, fingerprint: str = "all", wait_days: int = 0
 ) -> DataFrame:
     """Customers' configurations in each month of ``[start, end)``, from the rows that arrived in time."""
-    loaded = filters.customer_handshakes(filters.in_monthly_loads(handshakes, start, end), catalog)
+    loaded = filters.customer_handshakes(filters.in_monthly_loads(handshakes, start, end, wait_days), catalog)
     usage = monthly_last_seen(filters.exclude_fingerprint(loaded, fingerprint))
     return usage.selectExpr("*", "month(month) AS m", "year(month) AS y")
 

@@ -8,6 +8,7 @@ deleted, which object stores cannot do in one step. A table takes one writer at
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
@@ -28,6 +29,8 @@ MAX_PARTITIONS = 100_000
 # Spark's folder name for a null partition value. An unpartitioned table is one such partition.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSION = re.compile("version=v[0-9a-f]{32}")
+
 # The folders, relative to the table, that hold each partition, by the text of its value.
 Folders = dict[str, list[str]]
 
@@ -82,15 +85,6 @@ class Table:
         """The stored values of the partition column, as sorted text."""
         return sorted(self._record()["folders"])
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to act on between runs."""
-        used = {folder for partition in self._record()["folders"].values() for folder in partition}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        versions = [name for name in self._folder.names_in() if name.startswith("version=")]
-        stored = [version for version in versions if version not in partly_used]
-        stored += [f"{version}/{name}" for version in partly_used for name in self._folder.names_in(version)]
-        return sorted(f"{self.path}/{folder}" for folder in stored if folder not in used)
-
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and self._record()["batches"].get(batch.feed, -1) >= batch.number
 
@@ -172,6 +166,19 @@ class Table:
         return {"folders": {}, "batches": {}} | self._folder.latest_record()
 
 
+def superseded_paths(spark: SparkSession, output: str) -> list[str]:
+    """The folders that an output folder's tables no longer use, for a retention policy to act on between runs."""
+    unused = []
+    for name in Folder(spark, output).names_in():
+        table = Folder(spark, f"{output}/{name}")
+        used = {folder for partition in table.latest_record().get("folders", {}).values() for folder in partition}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        stored = {version for version in table.names_in() if _VERSION.fullmatch(version)} - partly_used
+        stored |= {f"{version}/{part}" for version in partly_used for part in table.names_in(version)}
+        unused += [f"{table.path}/{folder}" for folder in sorted(stored - used)]
+    return unused
+
+
 def already_grouped(rows: DataFrame, value: Column) -> bool:
     """Whether writing the rows where they lie, in folders by the value, would use most cores and give few files.
 

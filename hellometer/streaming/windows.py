@@ -40,10 +40,11 @@ def start_storm_alerts(
         storms = windows.read(days).where(F.col("handshakes") >= threshold)
         STORM_ALERTS.open(rows.sparkSession, output).replace_partitions(storms)
 
+    # Counting one leaf of the entries leaves the others on disk.
     windowed = attributable(batches).selectExpr(
         "gid",
         "window(ts, '10 minutes', '5 minutes').start AS window_start",
-        "coalesce(array_size(entries), 0) AS handshakes",
+        "coalesce(array_size(entries.raw.driver.name), 0) AS handshakes",
         "1 AS batches",
     )
     return start_feed(windowed.withColumn("day", day_of("window_start")), "storm_alerts", output, merge, every)

@@ -84,6 +84,21 @@ def test_reloading_an_older_month_replaces_it_alone_and_makes_it_the_snapshot(sp
     assert values(monthly.TRENDS.open(spark, output).read(), "m", "gid_count") == [(9, 2), (10, 1)]
 
 
+def test_months_can_be_restated_with_later_arrivals_and_without_the_fingerprint(spark, warehouse_of, output):
+    rows = [
+        handshake("2020-09-30", oid(1), arrived="2020-10-04"),
+        handshake("2020-09-30", oid(2), arrived="2020-10-05"),
+        handshake("2020-10-31", oid(3), arrived="2020-11-04"),
+        handshake("2020-10-31", oid(4), dv="018.4.1", osv="3T 10"),
+    ]
+    months = (warehouse_of(handshakes=rows), output, "2020-09-01", "2020-11-01")
+    history = monthly.HISTORY.open(spark, output)
+    monthly.backfill_monthly(*months)
+    assert values(history.read(), "gid") == [oid(4)]
+    monthly.backfill_monthly(*months, fingerprint="any", wait_days=3)
+    assert values(history.read(), "gid") == [oid(1), oid(3)]
+
+
 def test_a_refused_or_empty_month_leaves_all_three_tables_as_they_were(spark, warehouse_of, output):
     monthly.run_monthly(warehouse_of(handshakes=[handshake("2020-10-05", None)]), output, AS_OF)
     tables = [spec.open(spark, output) for spec in refresh.JOBS["monthly"].tables]

@@ -14,7 +14,7 @@ from hellometer.streaming import connectors, dev_tools, ingest, queries, usage,
 from hellometer.streaming.feeds import replay
 from hellometer.streaming.launch import FEEDS, launch
 from tests.comparing import assert_same_table, run_sql
-from tests.samples import AS_OF, CATALOG, SPARK, at, handshake, values, write_rows
+from tests.samples import AS_OF, CATALOG, SPARK, at, handshake, oid, values, write_rows
 
 # For each feed: the query that states its result, and the table that it publishes last in a batch.
 ENDINGS = {
@@ -98,6 +98,22 @@ def test_an_earlier_line_displaces_a_stored_batch_even_if_it_has_no_entries(spar
     assert values(ingest.LIVE_QUARANTINE.open(spark, output).read()) == [(1, full[:20], "not_json")]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, empty_folder, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse = Warehouse(spark, empty_folder, paths={FLAT_HANDSHAKES.name: str(landing)})
+    feed = launch("connector_weekly", warehouse, output, every="1 second")
+    try:
+        for number in (1, 2):
+            write_rows(tmp_path / "draft", FLAT_HANDSHAKES, [handshake("2020-10-10", oid(number), SPARK)])
+            (tmp_path / "draft").rename(landing / f"{number}.parquet")
+            feed.processAllAvailable()
+    finally:
+        feed.processAllAvailable()
+        feed.stop()
+    assert values(connectors.LIVE_WEEKLY.open(spark, output).read(), "groups_count") == [2]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_in_several_batches(spark, empty_folder, tmp_path, output, files):
     rows = [handshake("2020-10-10", d=SPARK)] * (6 // files)

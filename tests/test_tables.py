@@ -8,7 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hellometer.sources.files import Folder
-from hellometer.sources.tables import Batch, TableSpec, already_grouped, replace_as_one, replace_together
+from hellometer.sources.tables import (
+    Batch,
+    TableSpec,
+    already_grouped,
+    replace_as_one,
+    replace_together,
+    superseded_paths,
+)
 from tests.samples import frame, values
 
 COLUMNS = "part string, amount bigint"
@@ -47,9 +54,10 @@ def test_an_unpublished_copy_is_never_read_and_is_listed_as_superseded(spark, ou
     table.stage(rows(("left over", 9)))
     assert values(table.read()) == [("a", 1)]
     table.replace(rows(("b", 2)))
+    Path(output, "not_ours", "version=3").mkdir(parents=True)
     assert values(table.read()) == [("b", 2)]
-    assert len(table.superseded_paths()) == 2
-    assert not set(table.superseded_paths()) & set(table.paths())
+    assert len(superseded_paths(spark, output)) == 2
+    assert not set(superseded_paths(spark, output)) & set(table.paths())
 
 
 def test_rows_that_lack_a_declared_column_are_refused(spark, output, rows):
@@ -96,7 +104,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
     touched, untouched = table.paths(["a"]), table.paths(["b"])
     assert table.upsert(rows(("a", 1)), add_up) == ["a"]
     assert table.paths(["b"]) == untouched
-    assert table.superseded_paths() == touched
+    assert superseded_paths(spark, output) == touched
 
 
 def test_only_rows_in_date_order_are_written_without_a_shuffle(spark, output):
