@@ -139,6 +139,12 @@ def dev_tool_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return tools.tool_combinations(warehouse.handshakes, warehouse.projects, warehouse.catalog)
 
 
+def dev_tool_release_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The releases of each developer tool that projects run each month, to see how fast updates spread."""
+    warehouse = Warehouse(spark, folder)
+    return tools.tool_releases(tool_events(warehouse.handshakes, warehouse.catalog))
+
+
 def tool_to_paid_conversion(
     spark: SparkSession,
     folder: str,
@@ -179,6 +185,11 @@ def monthly_revenue_bridge(
     return revenue.revenue_bridge(Warehouse(spark, folder).billing, month_start(billing_start, 1), month_start(as_of))
 
 
+def revenue_retention_cohorts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The revenue of each monthly cohort of newly paying organisations through the later months."""
+    return revenue.cohort_revenue(Warehouse(spark, folder).billing, month_start(as_of))
+
+
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All paying organisations ranked each month, with the share of revenue that the largest carry."""
     return revenue.concentration(Warehouse(spark, folder).billing)

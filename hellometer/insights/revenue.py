@@ -13,7 +13,8 @@ from hellometer.operators.aggregates import active_keys
 from hellometer.operators.enrich import with_driver_family
 from hellometer.operators.filters import in_event_range
 from hellometer.operators.ranking import running_totals
-from hellometer.periods import add_days, months_in
+from hellometer.operators.timeseries import zero_fill
+from hellometer.periods import add_days, month_start, months_in
 from hellometer.session import literal_rows
 
 
@@ -90,6 +91,23 @@ def revenue_bridge(billing: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def cohort_revenue(billing: DataFrame, end: date) -> DataFrame:
+    """What the organisations that first paid in one month pay in each full month from then until ``end``.
+
+    ``net_retention`` compares it with the cohort's second month, as the first is billed only in part.
+    """
+    monthly = accounts.monthly_revenue(accounts.billable_rows(billing, end=end))
+    observed = (
+        monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("org_id")))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("paying_orgs"), _money_sum("revenue").alias("revenue"))
+    )
+    last_month = F.lit(month_start(end, -1))
+    series = zero_fill(observed, ["cohort_month"], "month", ["paying_orgs", "revenue"], "month", last=last_month)
+    second_month = F.nth_value("revenue", 2).over(Window.partitionBy("cohort_month").orderBy("month"))
+    return series.withColumn("net_retention", F.try_divide(F.col("revenue").cast("double"), second_month))
+
+
 def concentration(billing: DataFrame, core_percent: int = 80) -> DataFrame:
     """All paying organisations ranked per month, with the share of revenue that they and larger ones carry.
 

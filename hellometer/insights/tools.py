@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import distinct_days, month_of
 from hellometer.operators import accounts, filters
+from hellometer.operators.aggregates import active_keys, project_shares
 from hellometer.operators.entries import unnest_entries
 from hellometer.reports.dev_tools import attach_tool_usage
 from hellometer.sources.catalog import DAILY_VENDOR, DEV_TOOLS, Catalog
@@ -43,6 +44,16 @@ def tool_combinations(handshakes: DataFrame, projects: DataFrame, catalog: Catal
     return usage.where("org_id IS NOT NULL").groupBy("month", *DEV_TOOLS).agg(F.count("*").alias("organisations"))
 
 
+def tool_releases(tool_events: DataFrame) -> DataFrame:
+    """Projects per month, tool and ``release``, with their share of the tool's.
+
+    The release is the first major.minor number in the application's name, and null if it states none.
+    """
+    names = active_keys(filters.attributable(tool_events), [month_of().alias("month"), "tool", "a", "gid"])
+    releases = names.withColumn("release", F.expr(r"regexp_substr(a, r'[0-9]+\.[0-9]+')"))
+    return project_shares(releases, ["month", "tool"], "release")
+
+
 def tool_conversion(
     tool_events: DataFrame, projects: DataFrame, billing: DataFrame, start: date, end: date, days: int = 60
 ) -> DataFrame:

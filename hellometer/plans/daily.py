@@ -28,16 +28,19 @@ INTERNAL_DAILY = TableSpec("stats_internal_daily", f"{_SHARED_COLUMNS}, a string
 EXTERNAL_DAILY = TableSpec("stats_external_daily", f"{_SHARED_COLUMNS}, {text_columns(PARSED)}", "usage_date")
 
 
-def run_daily(warehouse: Warehouse, output: str, as_of: date) -> list[str]:
-    """Load the full days since the stored tables end, and return the days that had rows."""
+def run_daily(warehouse: Warehouse, output: str, as_of: date, overlap_days: int = 0) -> list[str]:
+    """Load the full days since the stored tables end, and return the days that had rows.
+
+    The last ``overlap_days`` stored days are loaded again, which takes in batches that were stored late.
+    """
     external = EXTERNAL_DAILY.open(warehouse.spark, output)
-    return load_days(pending_rows(warehouse.batches, external, as_of), warehouse.catalog, output)
+    return load_days(pending_rows(warehouse.batches, external, as_of, overlap_days), warehouse.catalog, output)
 
 
-def pending_rows(source: DataFrame, target: Table, as_of: date) -> DataFrame:
+def pending_rows(source: DataFrame, target: Table, as_of: date, overlap_days: int = 0) -> DataFrame:
     """Rows from the midnight after the target's latest ``ts`` up to today; all before today if it is empty."""
     latest = high_water_mark(target.read(target.partitions()[-1:]))
-    return in_event_range(source, add_days(latest.date(), 1) if latest else None, as_of)
+    return in_event_range(source, add_days(latest.date(), 1 - overlap_days) if latest else None, as_of)
 
 
 def backfill_daily(

@@ -47,6 +47,11 @@ def source_warehouse_reconciliation(
     return reconciliation.reconcile_copies(warehouse.batches, warehouse.handshakes, since)
 
 
+def resent_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that the source holds again under a new id, and how much they inflate connection counts."""
+    return reconciliation.resends(Warehouse(spark, folder).batches)
+
+
 def account_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Projects and organisations that the free-versus-paid reports silently drop or count twice."""
     warehouse = Warehouse(spark, folder)

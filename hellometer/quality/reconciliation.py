@@ -37,6 +37,26 @@ def reconcile_copies(batches: DataFrame, handshakes: DataFrame, since: date) ->
     )
 
 
+def resends(batches: DataFrame) -> DataFrame:
+    """Per day, the batches that repeat another's whole content under a new id, and the connections they add.
+
+    Batches are compared by a SHA-256 digest, so that their long entry lists are never shuffled.
+    """
+    copies = (
+        in_event_range(batches)
+        .withColumn("size", F.expr("coalesce(array_size(entries), 0)"))
+        .groupBy("ts", "gid", "size", F.sha2(F.to_json(F.struct("sv", "entries")), 256))
+        .count()
+    )
+    return copies.groupBy(day_of().alias("usage_date")).agg(
+        F.expr("sum(count) AS batches"),
+        F.expr("sum(count - 1) AS resent_batches"),
+        F.expr("sum(count * size) AS handshakes"),
+        F.expr("sum((count - 1) * size) AS resent_handshakes"),
+        F.expr("count(DISTINCT if(count > 1, gid, NULL)) AS affected_projects"),
+    )
+
+
 def account_problems(handshakes: DataFrame, projects: DataFrame, billing: DataFrame) -> DataFrame:
     """Each ``problem`` that makes the free-versus-paid reports drop or double an ``id``, with its rows."""
     return _project_problems(handshakes, projects).union(_billed_without_project(billing, projects))

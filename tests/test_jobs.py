@@ -46,6 +46,12 @@ def test_the_daily_job_adds_only_the_full_days_after_its_mark(spark, warehouse_o
     assert stored_days(spark, output) == complete(15, 17)
 
 
+def test_an_overlap_takes_in_batches_that_were_stored_late(spark, warehouse_of, output):
+    daily.run_daily(warehouse_of(batches=november(17)), output, AS_OF)
+    daily.run_daily(warehouse_of(batches=november(15, 16, 17)), output, AS_OF, overlap_days=2)
+    assert stored_days(spark, output) == complete(16, 17)
+
+
 def test_a_stop_between_the_daily_tables_loses_and_doubles_no_day(spark, warehouse_of, output, stop_before_publishing):
     warehouse = warehouse_of(batches=november(15, 16))
     with stop_before_publishing(daily.EXTERNAL_DAILY.name):
