@@ -22,7 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("metastore")),
-        # Tiny inputs spend their time compiling rather than running, which these two shorten.
+        # Tiny inputs spend their time compiling and listing files rather than running, which these shorten.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
     }

@@ -21,9 +21,9 @@ def folders(data_folder, odd_folder, empty_folder) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected queries' results. On inputs this small one query leaves most cores idle, so four run at once."""
+    """The selected queries' results. On inputs this small one query leaves most cores idle, so six run at once."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
 
     def run(name: str, data: str):
         return QUERIES[name](spark, folders[data]).toArrow()
