@@ -1,7 +1,9 @@
-"""Joining raw rows, where one key may hold a large part of them."""
+"""Joining rows of which one key may hold a large part."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,29 @@ SALTS = 32
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, salts: int = SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None = "ts",
+    max_broadcast_bytes: int | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Inner join of handshakes that cannot be reduced first with a stored lookup of one row per key.
+    """An inner, left, semi or anti join of rows with a lookup that has few rows per key and is cheap to read twice.
 
     The lookup is measured, and broadcast if it is small. Otherwise each key is spread over ``salts`` tasks. The
-    salt mixes the event time with the input split, which separates even exact copies of one row, and sends
-    every row of a retried task where it went before.
+    salt mixes the column ``spread_by`` with the input split, which separates even exact copies of one row, and
+    sends every row of a retried task where it went before. Where keys are all but unique, ``spread_by=None``
+    spares the copies of the lookup and leaves the exceptions to adaptive execution.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), key)
-    spread = rows.withColumn("_salt", F.expr(f"pmod(hash(ts, spark_partition_id()), {salts})"))
-    # Spark would take the copies for as small as the lookup itself, so it is told not to broadcast them.
+    if size <= (MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes):
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Spark judges by the size of the lookup's compressed files, so it is told not to broadcast.
+    if spread_by is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
-    return spread.join(copies, [key, "_salt"]).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

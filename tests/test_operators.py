@@ -94,7 +94,8 @@ def test_running_totals_carry_across_slices_even_among_ties(uncoalesced):
 def test_a_lookup_join_loses_and_doubles_nothing(spark, max_broadcast_bytes):
     rows = spark.range(3000).selectExpr("timestamp_seconds(id) AS ts", "if(id < 1000, 0, id % 50) AS gid")
     lookup = spark.range(25).selectExpr("id AS gid", "id * 2 AS twice")
-    assert values(join_lookup(rows, lookup, "gid", max_broadcast_bytes)) == values(rows.join(lookup, "gid"))
+    expected = values(rows.join(lookup, "gid"))
+    assert values(join_lookup(rows, lookup, "gid", max_broadcast_bytes=max_broadcast_bytes)) == expected
 
 
 def test_a_salted_join_spreads_exact_copies_of_one_row(uncoalesced):
