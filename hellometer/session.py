@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@lru_cache(maxsize=1)
+def ship_library(context: SparkContext) -> None:
+    """Let Python workers import this package where it isn't installed. One given by --py-files is there already."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = f"{SparkFiles.getRootDirectory()}/{package.name}-{uuid.uuid4().hex}"
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path inside the shared folder that ``spark.checkpoint.dir`` names.
 
