@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hellometer.session import ship_library
+
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
@@ -40,8 +42,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def limit_transfers(spark: SparkSession) -> None:
-    """Keep the batches that the JVM sends to Python small, unless the session has a limit of its own."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers the library, and small batches unless the session has a limit of its own."""
+    ship_library(spark.sparkContext)
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, "2m")
@@ -75,7 +78,7 @@ def map_texts(
 
     Only that column goes to Python, and nothing is shuffled.
     """
-    limit_transfers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(f"struct<{fields}>")
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.llm.arrays import binary_array, bounds_of, list_array
-from hellometer.llm.batches import limit_transfers, map_texts
+from hellometer.llm.batches import map_texts, prepare_workers
 from hellometer.llm.vocabularies import read_tokenizer_file
 
 # Contractions, letters, digits, other characters and white space; no token reaches across two matches.
@@ -54,7 +54,7 @@ def encode_texts(
 
 def decode_tokens(rows: DataFrame, ranks_file: str) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``. A null list gives no bytes, and an unknown id is an error."""
-    limit_transfers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     tokens = rows.sparkSession.sparkContext.broadcast(_Vocabulary.parse(read_tokenizer_file(ranks_file)).tokens)
 
     @F.arrow_udf("binary")

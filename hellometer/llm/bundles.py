@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hellometer.llm.batches import by_bytes, limit_transfers
+from hellometer.llm.batches import by_bytes, prepare_workers
 from hellometer.session import materialize
 
 # Rows are large and already compressed. Small row groups keep readers from holding many of them at once.
@@ -56,7 +56,7 @@ class Bundles:
 
     @classmethod
     def of(cls, docs: DataFrame, layout: Layout) -> Bundles:
-        limit_transfers(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         docs = docs.withColumn("text", F.col("text").cast("string"))
 
         def bundle_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

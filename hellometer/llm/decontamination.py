@@ -77,16 +77,14 @@ def _window_shingles(windows: DataFrame, shingle: int) -> DataFrame:
     """Each window's tokens with their offsets. A window shorter than a shingle has one token of its own width."""
     sized = windows.selectExpr("*", "size(words) AS length", f"least(size(words), {shingle}) AS width")
     each = sized.withColumn("offset", F.expr("explode(sequence(0, length - width))"))
-    return each.selectExpr("window_id", "length", "width", "offset", "xxhash64(slice(words, offset + 1, width)) AS token")
+    return each.withColumn("token", F.expr("xxhash64(slice(words, offset + 1, width))")).drop("words", "items")
 
 
 def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The token of each width at each place of each document. Hashing words in turn equals hashing their array."""
     shifted = [F.slice("words", offset + 1, F.size("words")).alias(f"word_{offset}") for offset in range(max(widths))]
-    runs = docs.select(row_key().alias("key"), _words().alias("words")).select(
-        "key", F.size("words").alias("n_words"), "words"
-    )
-    runs = runs.select("key", "n_words", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+    split = docs.select(row_key().alias("key"), _words().alias("words")).withColumn("n_words", F.size("words"))
+    runs = split.select("key", "n_words", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
     tokens = [F.xxhash64(*(f"run.word_{offset}" for offset in range(width))) for width in widths]
     token = tokens[0] if len(tokens) == 1 else F.explode(F.array(*tokens))
     return runs.select("key", "n_words", "place", token.alias("token"))

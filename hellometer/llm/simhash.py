@@ -107,9 +107,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2,
             break
         finer = {mask: [mask | part for part in _divide(~mask, max_distance + 1)] for mask in masks}
         masks = [mask for longer in finer.values() for mask in longer]
-        choices = F.map_from_arrays(_longs(finer), F.array(*map(_longs, finer.values())))
+        longer_masks = F.map_from_arrays(_longs(finer), F.array(*map(_longs, finer.values())))[F.col("mask")]
         table, probes = (
-            materialize(side.join(crowded, _CELL, "semi"), "crowd").withColumn("mask", F.explode(choices[F.col("mask")]))
+            materialize(side.join(crowded, _CELL, "semi"), "crowd").withColumn("mask", F.explode(longer_masks))
             for side in (table, probes)
         )
     close = reduce(DataFrame.unionByName, matches).where(f"bit_count(src ^ dst) <= {max_distance}")

@@ -70,7 +70,8 @@ class _Counter:
         spaces = texts.words().ends if self._split else np.empty(0, np.int64)
         spaces = spaces[~_ends_of_white_space()[texts.data[spaces - 1]] & ~np.isin(spaces, texts.ends, kind="table")]
         ends, starts = self.boundaries(texts, spaces)
-        starts, ends = (np.sort(np.append(*both), kind="stable") for both in ((texts.starts, starts), (ends, texts.ends)))
+        starts = np.sort(np.append(texts.starts, starts), kind="stable")
+        ends = np.sort(np.append(texts.ends, ends), kind="stable")
 
         keys, key_of = np.unique(texts.hashes(starts, ends), return_inverse=True)
         example = np.empty(len(keys), np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hellometer.llm.batches import map_texts, spare_name, with_fields
+from hellometer.llm.batches import map_texts, prepare_workers, spare_name, with_fields
 from hellometer.llm.responses import FIELDS, by_name, content_length, parse_response, split_head
 
 _BATCH_BYTES = 1 << 20
@@ -116,6 +116,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.record_batch(list(columns), ["file", "number", "record"])
                     done += len(records)
 
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(split, "file string, number long, record binary")
 

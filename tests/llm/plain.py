@@ -166,12 +166,12 @@ def tree_scores(docs, held_out, growth: Growth = Growth()) -> list[tuple]:
         if max(divergences.values()) < growth.min_divergence:
             del weights[context]
 
-    def score(sequence: tuple, depth: int) -> float:
+    def score(sequence: tuple, depth: int = growth.max_depth) -> float:
         places = range(1, len(sequence))
         return sum(math.log10(predict(sequence[max(place - depth, 0) : place], sequence[place])) for place in places)
 
     return [
-        (doc_id, len(each) - 1, sum(map(root.__contains__, each)), totals[()], score(each, 0), score(each, growth.max_depth))
+        (doc_id, len(each) - 1, sum(map(root.__contains__, each)), totals[()], score(each, 0), score(each))
         for (doc_id, _), each in zip(docs, sequences)
     ]
 
