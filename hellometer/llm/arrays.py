@@ -17,6 +17,7 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 SPANS = "array<struct<start: long, end: long>>"
 
+_CACHED_VALUES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PACKED_HEADER = struct.Struct("<3sq")
 _ZSTD = pa.Codec("zstd", 1)
@@ -24,17 +25,21 @@ _ZSTD = pa.Codec("zstd", 1)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values in place, one to one."""
-    values ^= values >> 30
-    values *= MIXERS[0]
-    values ^= values >> 27
-    values *= MIXERS[1]
-    values ^= values >> 31
+    for start in range(0, len(values), _CACHED_VALUES):
+        block = values[start : start + _CACHED_VALUES]
+        block ^= block >> 30
+        block *= MIXERS[0]
+        block ^= block >> 27
+        block *= MIXERS[1]
+        block ^= block >> 31
     return values
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hashes of sequences, from the hashes of their two parts."""
-    return mix(first * GOLDEN + second)
+    hashes = first * GOLDEN
+    hashes += second
+    return mix(hashes)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -47,10 +52,9 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
-def positions_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All positions of the spans, one span after another."""
-    bounds = bounds_of(ends - starts)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +78,7 @@ def binary_array(bounds: np.ndarray, data) -> pa.BinaryArray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array for a shuffle. Bytes of equal weight go together, which shrinks small or sorted numbers."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.ravel()
     return _PACKED_HEADER.pack(values.dtype.str.encode(), len(planes)) + _ZSTD.compress(planes, asbytes=True)
 
 
@@ -85,6 +89,34 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
 
 
+class Groups:
+    """Hashes gathered by value: ``order`` sorts them, and each of the distinct ``keys`` begins at one of ``firsts``."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        # Sorting values is several times faster than sorting indices, so each index rides in the low bits of its
+        # hash. The few hashes that differ in those bits alone are put right afterwards.
+        index_bits = len(hashes).bit_length()
+        common_bits = 64 - int(hashes.min() ^ hashes.max() | 1).bit_length() if len(hashes) else 0
+        tagged = hashes << common_bits
+        tagged &= ~np.uint64(0) << index_bits
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        tagged &= (1 << index_bits) - 1
+        self.order = tagged.view(np.int64)
+        hashes = hashes.take(self.order)
+        if (hashes[1:] < hashes[:-1]).any():
+            repair = np.argsort(hashes, kind="stable")
+            self.order, hashes = self.order[repair], hashes[repair]
+        self.firsts = run_starts(hashes)
+        self.keys, self.sizes = hashes.take(self.firsts), np.diff(self.firsts, append=len(hashes))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each hash in its original place, the value of its key."""
+        result = np.empty(len(self.order), values.dtype)
+        result[self.order] = values.repeat(self.sizes)
+        return result
+
+
 class Texts:
     """The UTF-8 bytes of a batch of texts in one buffer, each followed by a line feed. Null counts as empty."""
 

@@ -72,17 +72,24 @@ def by_bytes(
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.Array], dict], fields: str, batch_bytes: int, column: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.Array], dict | Iterator[dict]],
+    fields: str,
+    batch_bytes: int,
+    column: str = "text",
 ) -> DataFrame:
     """Add the ``fields`` that a function computes from batches of a column, which it gets as a binary array.
 
-    Only that column goes to Python, and nothing is shuffled.
+    Only that column goes to Python, and nothing is shuffled. Large results may be yielded a few rows at a time.
     """
     prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(f"struct<{fields}>")
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for slices in by_bytes(batches, batch_bytes):
-            yield pa.record_batch(function(pa.concat_arrays(slices))).to_struct_array()
+            results = function(pa.concat_arrays(slices))
+            slices.clear()
+            for columns in [results] if isinstance(results, dict) else results:
+                yield pa.record_batch(columns).to_struct_array()
 
     return with_fields(rows, over_batches(F.col(column).cast("string").cast("binary")))

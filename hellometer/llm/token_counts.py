@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hellometer.llm.arrays import Texts, sums_between
+from hellometer.llm.arrays import Groups, Texts, sums_between
 from hellometer.llm.batches import by_bytes, map_texts
 from hellometer.llm.vocabularies import read_tokenizer_file
 
@@ -73,9 +73,8 @@ class _Counter:
         starts = np.sort(np.append(texts.starts, starts), kind="stable")
         ends = np.sort(np.append(texts.ends, ends), kind="stable")
 
-        keys, key_of = np.unique(texts.hashes(starts, ends), return_inverse=True)
-        example = np.empty(len(keys), np.int64)
-        example[key_of] = np.arange(len(key_of))
+        pieces = Groups(texts.hashes(starts, ends))
+        keys, example = pieces.keys, pieces.order[pieces.firsts]
         if len(self._keys) > _REMEMBERED_PIECES:
             self._forget()
         slots = np.searchsorted(self._keys[:-1], keys)
@@ -83,7 +82,7 @@ class _Counter:
         lengths[new] = self._encode(texts.slices(starts[example[new]], ends[example[new]]))
         self._keys = np.insert(self._keys, slots[new], keys[new])
         self._lengths = np.insert(self._lengths, slots[new], lengths[new])
-        return sums_between(lengths[key_of], np.searchsorted(starts, texts.bounds))
+        return sums_between(pieces.spread(lengths), np.searchsorted(starts, texts.bounds))
 
     def _encode(self, pieces: list[bytes]) -> list[int]:
         lengths = []
