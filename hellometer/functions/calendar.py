@@ -49,3 +49,8 @@ def arrival(wait_days: int = 0) -> Column:
                 WHEN processed_date > string(add_months(trunc(ts, 'month'), 1) + {wait_days}) THEN 'late'
                 ELSE 'timely' END"""
     )
+
+
+def arrival_day() -> Column:
+    """``processed_date`` where it has the form of a day, else null. Unlike free text, it can name a folder."""
+    return F.expr(r"if(processed_date RLIKE r'\A\d{4}-\d\d-\d\d\z', processed_date, NULL)")

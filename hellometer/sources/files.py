@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder, or one inside it, is there; a file of that name is not a folder."""
         return self._file_system.isDirectory(self._locate(subfolder))
 
+    def modified(self) -> int:
+        """When the folder, or a file at its path, was last changed."""
+        return self._file_system.getFileStatus(self._locate("")).getModificationTime()
+
     def names_in(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or one inside it, without hidden ones; none if it doesn't exist."""
         if not self.exists(subfolder):
@@ -56,7 +60,7 @@ class Folder:
         draft, target = self._locate(f"_published/_draft-{uuid.uuid4().hex}"), self._record_path(number)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps({"number": number, **content}).encode())
+            stream.write(json.dumps({**content, "number": number}).encode())
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hellometer.session import prepare_session
 from hellometer.sources.files import Folder
@@ -31,20 +34,55 @@ ENTRIES_TYPE = """array<struct<raw: struct<
 # A handshake under its short names, as result tables declare it.
 HANDSHAKE_COLUMNS = "ts timestamp, " + ", ".join(f"{name} string" for name in ("gid", "sv", *ENTRY_FIELDS))
 
-_FLAT_FIELDS = {name: "entries__raw__" + path.replace(".", "__") for name, path in ENTRY_FIELDS.items()}
+# The warehouse's own name for each of them.
+FLAT_NAMES = {
+    "ts": "rt",
+    "gid": "gid__oid",
+    "sv": "mv",
+    **{name: "entries__raw__" + path.replace(".", "__") for name, path in ENTRY_FIELDS.items()},
+}
+
+# When a batch was stored: a well-formed id begins with the Unix seconds, and any other gives null.
+STORED_AT = r"""CASE WHEN batch_id RLIKE r'\A[0-9a-fA-F]{24}\z'
+    THEN timestamp_seconds(bigint(conv(left(batch_id, 8), 16, 10))) END"""
+
+# Formats whose files state their columns. In any other, an absent column is a null value.
+_SELF_DESCRIBING = ("parquet", "orc", "avro")
+
+
+class UnusableInput(ValueError):
+    """An input table doesn't exist, or lacks a declared column."""
 
 
 @dataclass(frozen=True)
 class Source:
-    """An input table. The declared schema spares schema inference and keeps folder values their type."""
+    """An input table. Columns are matched by name, and the declared schema keeps folder values their type.
+
+    A stored table that lacks a declared column is refused, unless it has the layout of the ``alternative``.
+    """
 
     name: str
     schema: str
     columns: tuple[str, ...] = ("*",)
+    alternative: Source | None = None
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        prepare_session(spark)
-        return self.normalize(spark.read.load(path, file_format, self.schema))
+        """The files at a path. Of a table that this library has published, only the live ones are read."""
+        published = Folder(prepare_session(spark), path).latest_record().get("folders")
+        paths = path if published is None else [f"{path}/{name}" for names in published.values() for name in names]
+        reader = spark.read if published is None else spark.read.option("basePath", path)
+        stored = reader.load(paths, file_format, self.schema)
+        files = stored.inputFiles() if file_format in _SELF_DESCRIBING else []
+        layout = self._layout_of(_stored_columns(spark, unquote(files[0]), file_format), path) if files else self
+        return layout.normalize(stored if layout is self else reader.load(paths, file_format, layout.schema))
+
+    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table or view of Spark's catalogue."""
+        if not prepare_session(spark).catalog.tableExists(table):
+            raise UnusableInput(f"there is no table {table} to read {self.name} from")
+        stored = spark.table(table)
+        layout = self._layout_of(stored.columns, table)
+        return layout.normalize(stored.to(StructType.fromDDL(layout.schema)))
 
     def stream(
         self, spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
@@ -57,22 +95,44 @@ class Source:
         return self.normalize(files)
 
     def normalize(self, stored: DataFrame) -> DataFrame:
-        """Give short names to rows in the stored layout, such as those of a metastore table."""
+        """Give short names to rows in the stored layout."""
         return stored.selectExpr(*self.columns)
 
+    def _layout_of(self, columns: list[str], place: str) -> Source:
+        if not self._missing(columns):
+            return self
+        if self.alternative and not self.alternative._missing(columns):
+            return self.alternative
+        raise UnusableInput(f"{place} lacks these columns of {self.name}: {', '.join(self._missing(columns))}")
+
+    def _missing(self, columns: list[str]) -> list[str]:
+        return [name for name in StructType.fromDDL(self.schema).names if name not in map(str.lower, columns)]
+
+
+def _stored_columns(spark: SparkSession, file: str, file_format: str) -> list[str]:
+    """The columns of one file of a table, with those that its folders are named by."""
+    in_folders = [name.partition("=")[0] for name in file.split("/")[:-1] if "=" in name]
+    return _file_columns(spark, file, file_format, Folder(spark, file).modified()) + in_folders
+
+
+@lru_cache(maxsize=64)
+def _file_columns(spark: SparkSession, file: str, file_format: str, modified: int) -> list[str]:
+    """Reading them takes a Spark job, so they are remembered until the file is ``modified``."""
+    return spark.read.load(file, file_format).columns
+
+
+# The source's batches, flattened under the short names. A handshake arrived when its batch was stored.
+FLATTENED_BATCHES = Source(
+    "handshakes_lake",
+    f"batch_id string, entry_no int, {HANDSHAKE_COLUMNS}, event_date date",
+    (*FLAT_NAMES, f"string(date({STORED_AT})) AS processed_date"),
+)
 
 FLAT_HANDSHAKES = Source(
     "handshakes_flat",
-    "rt timestamp, gid__oid string, mv string, "
-    + "".join(f"{stored} string, " for stored in _FLAT_FIELDS.values())
-    + "processed_date string",
-    (
-        "rt AS ts",
-        "gid__oid AS gid",
-        "mv AS sv",
-        *(f"{stored} AS {name}" for name, stored in _FLAT_FIELDS.items()),
-        "processed_date",
-    ),
+    "rt timestamp, " + ", ".join(f"{name} string" for name in (*FLAT_NAMES.values(), "processed_date") if name != "rt"),
+    (*(f"{stored} AS {name}" for name, stored in FLAT_NAMES.items()), "processed_date"),
+    FLATTENED_BATCHES,
 )
 
 NESTED_HANDSHAKES = Source(

@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hellometer.operators.joins import join_lookup
 from hellometer.session import cached, collect_at_most, in_parallel, literal_rows, prepare_session
 from hellometer.sources.files import Folder
+from hellometer.sources.views import NO_VALUE, create_view
 
 MAX_PARTITIONS = 100_000
 
-# Spark's folder name for a null partition value. An unpartitioned table is one such partition.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 _VERSION = re.compile("version=v[0-9a-f]{32}")
 
 # The folders, relative to the table, that hold each partition, by the text of its value.
@@ -48,6 +47,9 @@ class TableSpec:
 
     ``rebalance`` shuffles partitioned rows before writing, which gives a small partition one file and spreads a
     large one over many tasks. Rows that are ``already_grouped`` can do without.
+
+    A table with ``combine`` is a log: changes are only appended, so that a write costs as much as its own rows,
+    and ``combine`` reduces them to one row per key whenever the table is read or compacted.
     """
 
     name: str
@@ -55,6 +57,8 @@ class TableSpec:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    file_format: str = "parquet"
 
     def open(self, spark: SparkSession, output: str) -> Table:
         return Table(spark, output, self)
@@ -73,10 +77,20 @@ class Table:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows published by now, of all partitions or the given ones. Later writes don't affect them."""
-        return self._scan(self.paths(partitions))
+        return self._combined(self._scan(self.paths(partitions)))
+
+    def look_up(self, keys: DataFrame, partitions: Iterable | None = None) -> DataFrame:
+        """The published rows that have one of the keys. While those are few, no other row is shuffled."""
+        paths = self.paths(partitions)
+        stored = self._scan(paths)
+        return self._combined(join_lookup(stored, keys, keys.columns, "semi", spread_by=None) if paths else stored)
+
+    def read_staged(self, staged: Folders) -> DataFrame:
+        """Rows that are written but not yet published, for checking them first."""
+        return self._scan([f"{self.path}/{folder}" for folders in staged.values() for folder in folders])
 
     def paths(self, partitions: Iterable | None = None) -> list[str]:
-        """The Parquet folders that hold the published rows, for this or any other reader."""
+        """The folders that hold the published rows, for this or any other reader."""
         folders = self._record()["folders"]
         keys = folders if partitions is None else sorted(_keys(partitions))
         return [f"{self.path}/{folder}" for key in keys for folder in folders.get(key, [])]
@@ -91,14 +105,14 @@ class Table:
     def stage(self, rows: DataFrame) -> Folders:
         """Write the rows' declared columns beside the table without showing them. No rows give no folders."""
         version = f"version=v{uuid.uuid4().hex}"
-        path, column = f"{self.path}/{version}", self.spec.partition_by
+        path, column, file_format = f"{self.path}/{version}", self.spec.partition_by, self.spec.file_format
         rows = rows.selectExpr(*self._schema.names).to(self._schema)
         if column is None:
-            (rows.orderBy(*self.spec.sort_by) if self.spec.sort_by else rows).write.parquet(path)
+            (rows.orderBy(*self.spec.sort_by) if self.spec.sort_by else rows).write.save(path, file_format)
             return {} if self._scan([path]).isEmpty() else {NO_VALUE: [version]}
         if self.spec.rebalance:
             rows = rows.hint("rebalance", column)
-        rows.sortWithinPartitions(column, *self.spec.sort_by).write.partitionBy(column).parquet(path)
+        rows.sortWithinPartitions(column, *self.spec.sort_by).write.partitionBy(column).save(path, file_format)
         names = self._folder.names_in(version)
         return {unquote(name.removeprefix(f"{column}=")): [f"{version}/{name}"] for name in names}
 
@@ -110,7 +124,16 @@ class Table:
             folders[key] = folders.get(key, []) + names
         batches = record["batches"] | ({batch.feed: batch.number} if batch else {})
         if (folders, batches) != (record["folders"], record["batches"]):
-            self._folder.add_record({"folders": folders, "batches": batches}, after=record)
+            self._folder.add_record(record | {"folders": folders, "batches": batches}, after=record)
+        if "namespace" in record:
+            self.expose(record["namespace"])
+
+    def expose(self, namespace: str) -> None:
+        """Let any SQL client read the published rows as ``<namespace>.<name>``, now and after every later change."""
+        record = self._record()
+        if record.get("namespace") != namespace:
+            self._folder.add_record(record | {"namespace": namespace}, after=record)
+        create_view(self.spark, namespace, self.path, self._schema, self.spec.partition_by, record["folders"])
 
     def publish_whole(self, staged: Folders) -> None:
         """Put the staged rows in the place of all others; if there are none, the table stays as it is."""
@@ -131,6 +154,12 @@ class Table:
         if not self.has_taken(batch):
             self.publish(self.stage(rows), batch=batch)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        scattered = [key for key, folders in self._record()["folders"].items() if len(folders) > 1]
+        if scattered:
+            self.publish(self.stage(self.read(scattered)), drop=scattered)
+
     def upsert(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> list[str]:
@@ -160,7 +189,10 @@ class Table:
         if not paths:
             return literal_rows(self.spark, [], self.spec.schema)
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self._schema.names)
+        return reader.load(paths, self.spec.file_format).selectExpr(*self._schema.names)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.spec.combine(rows).to(self._schema) if self.spec.combine else rows
 
     def _record(self) -> dict:
         return {"folders": {}, "batches": {}} | self._folder.latest_record()

@@ -15,20 +15,26 @@ from hellometer.sources.catalog import Catalog
 
 @dataclass
 class Warehouse:
-    """Input tables, each at ``<folder>/<table>.<file_format>`` unless ``paths`` places it elsewhere.
+    """Input tables, each at ``<folder>/<table>.<file_format>``, or at its own entry of ``paths``, or in Spark's
+    catalogue under the name that ``tables`` gives it.
 
     A table is opened when it is first asked for, so a job needs only those that it reads.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     file_format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     def path_of(self, source: inputs.Source) -> str:
+        if source.name not in self.paths and (self.folder is None or source.name in self.tables):
+            raise inputs.UnusableInput(f"no folder is given for {source.name}")
         return self.paths.get(source.name, f"{self.folder}/{source.name}.{self.file_format}")
 
     def read(self, source: inputs.Source) -> DataFrame:
+        if source.name in self.tables:
+            return source.read_table(self.spark, self.tables[source.name])
         return source.read(self.spark, self.path_of(source), self.file_format)
 
     def stream(self, source: inputs.Source, files_per_batch: int = inputs.FILES_PER_BATCH) -> DataFrame:
