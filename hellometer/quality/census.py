@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hellometer.session import ship_library
+from hellometer.sources.strict_json import load_object, well_formed
+
 _TALLY_COLUMNS = "path string, json_type string, occurrences bigint, line_count bigint, first_line_no bigint"
 
 _JSON_TYPES = {
@@ -28,53 +30,47 @@ def field_census(lines: DataFrame) -> DataFrame:
     Lines that are not one JSON object are skipped. Neither keys nor depth are known in advance, so each task
     walks its documents in Python and hands on one tally per Arrow batch, which Spark adds up.
     """
-
-    # These are nested so that they travel with the job, and executors need not have the library installed.
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(line: str) -> Iterator[tuple[str, type]]:
-        try:
-            document = json.loads(line, parse_int=float, parse_constant=reject)
-        except (ValueError, RecursionError):
-            return
-        pending = list(document.items()) if isinstance(document, dict) else []
-        while pending:
-            path, value = pending.pop()
-            yield path, type(value)
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, line_count, first_line_no = Counter(), Counter(), {}
-            for row in batch.sort_by([("line_no", "descending")]).to_pylist():
-                fields = list(fields_of(row["line"]))
-                in_line = dict.fromkeys(fields, row["line_no"])
-                occurrences.update(fields)
-                line_count.update(in_line.keys())
-                first_line_no.update(in_line)
-            if occurrences:
-                yield pa.record_batch(
-                    {
-                        "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                        "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
-                        "occurrences": list(occurrences.values()),
-                        "line_count": [line_count[field] for field in occurrences],
-                        "first_line_no": [first_line_no[field] for field in occurrences],
-                    }
-                )
-
+    ship_library(lines.sparkSession.sparkContext)
     texts = lines.where("line IS NOT NULL").select("line_no", "line")
     # JSON compresses so well that an export of few files would leave most cores without a share of the walking.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if 0 < len(lines.inputFiles()) < cores:
         texts = texts.hint("rebalance", "line_no")
-    tallies = texts.mapInArrow(tally, _TALLY_COLUMNS)
+    tallies = texts.mapInArrow(_tally, _TALLY_COLUMNS)
     return tallies.groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("line_count").alias("line_count"),
         F.min("first_line_no").alias("first_line_no"),
     )
+
+
+def _fields_of(line: str) -> Iterator[tuple[str, type]]:
+    pending = list((load_object(line) or {}).items())
+    while pending:
+        path, value = pending.pop()
+        yield path, type(value)
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, line_count, first_line_no = Counter(), Counter(), {}
+        for row in batch.sort_by([("line_no", "descending")]).to_pylist():
+            fields = list(_fields_of(row["line"]))
+            in_line = dict.fromkeys(fields, row["line_no"])
+            occurrences.update(fields)
+            line_count.update(in_line.keys())
+            first_line_no.update(in_line)
+        if occurrences:
+            yield pa.record_batch(
+                {
+                    "path": [well_formed(path) for path, _ in occurrences],
+                    "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
+                    "occurrences": list(occurrences.values()),
+                    "line_count": [line_count[field] for field in occurrences],
+                    "first_line_no": [first_line_no[field] for field in occurrences],
+                }
+            )

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.ranking import running_totals
+from hellometer.session import materialize, ship_library
 from hellometer.sources.inputs import ENTRIES_TYPE
+from hellometer.sources.strict_json import load_object, well_formed
 
 _DOCUMENT_FIELDS = f"""
     _id: struct<`$oid`: string>, rt: struct<`$date`: string>, gid: struct<`$oid`: string>,
@@ -23,15 +29,21 @@ _INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of plain text files, with ``line_no`` counting from 1 through the files in name order."""
+    """The lines of plain text files, with ``line_no`` counting from 1 through the files in name order.
+
+    Only the lines of each split are counted and ranked; the text stays where it is read.
+    """
     lines = spark.read.text(path).selectExpr(
         "value AS line",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
     )
-    numbered = running_totals(lines, [], ["file", "block", "position"], {"line_no": F.lit(1)})
-    return numbered.select("line_no", "line")
+    split = ["file", "block"]
+    counts = materialize(lines.groupBy(split).agg(F.count("*").alias("own"), F.max("position").alias("last")), "splits")
+    shifts = running_totals(counts, [], split, {"so_far": F.col("own")}).selectExpr(*split, "so_far - last AS shift")
+    numbered = join_lookup(lines, materialize(shifts, "splits"), split, spread_by=None)
+    return numbered.selectExpr("position + shift AS line_no", "line")
 
 
 def read_numbered_export(spark: SparkSession, path: str) -> DataFrame:
@@ -56,8 +68,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Spark's JSON reader stops after the first value and ignores what follows it. Each line is therefore read
     as the first element of a list whose second element is a seal; only a line that is exactly one value
-    leaves the seal in that place.
+    leaves the seal in that place. The reader also rejects very deep or large values, so the lines that it
+    rejects are read once more without such limits.
     """
+    ship_library(lines.sparkSession.sparkContext)
     sealed = F.expr("""concat('{"items":[', line, ',{"_seal":"', xxhash64(line), '"}]}')""")
     schema = f"items array<struct<{_DOCUMENT_FIELDS}, _seal: string>>, unreadable string"
     # A generator keeps the optimiser from repeating the parse for every field and filter above it.
@@ -67,6 +81,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line",
         "if(unreadable IS NULL AND get(items, 1)._seal = string(xxhash64(line)), get(items, 0), NULL) AS doc",
     )
+    second_opinion = _read_without_limits(F.expr("if(doc IS NULL, binary(line), NULL)"))
+    document = F.coalesce(F.col("doc").dropFields("_seal"), second_opinion)
+    documents = documents.withColumn("doc", F.explode(F.array(document)))
     time = "doc.rt.`$date`"
     with_seconds = rf"regexp_replace({time}, r'(T\d\d:\d\d)(?!:)', '$1:00')"
     timed = documents.selectExpr(
@@ -89,8 +106,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def mark_repeats(parsed: DataFrame) -> DataFrame:
     """Give the problem 'repeat' to each usable line whose batch already came on an earlier usable line.
 
-    The first lines are joined back by their unique number, so a batch sent a million times crowds no task.
+    Only the ids that repeat are joined back. They are usually few enough to broadcast, so no text is shuffled.
     """
-    firsts = parsed.where("problem IS NULL").groupBy("batch_id").agg(F.min("line_no").alias("line_no"))
-    marked = parsed.join(firsts.selectExpr("line_no", "true AS is_first"), "line_no", "left")
-    return marked.withColumn("problem", F.expr("coalesce(problem, if(is_first, NULL, 'repeat'))")).drop("is_first")
+    repeated = (
+        parsed.where("problem IS NULL")
+        .groupBy("batch_id")
+        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))
+        .where("lines > 1")
+        .drop("lines")
+    )
+    marked = join_lookup(parsed, materialize(repeated, "repeated-ids"), "batch_id", "left", spread_by="line_no")
+    problem = F.expr("coalesce(problem, if(line_no > first_line_no, 'repeat', NULL))")
+    return marked.withColumn("problem", problem).select(*parsed.columns)
+
+
+def _read_without_limits(line: Column) -> Column:
+    layout = StructType.fromDDL(f"struct<{_DOCUMENT_FIELDS}>")
+    arrow_layout = to_arrow_type(layout)
+
+    def document(raw: bytes | None) -> dict | None:
+        try:
+            return _declared_part(load_object(raw.decode(errors="replace")), arrow_layout) if raw else None
+        except TypeError:
+            return None
+
+    @F.arrow_udf(layout)
+    def documents(lines: pa.Array) -> pa.Array:
+        return pa.array([document(raw) for raw in lines.to_pylist()], arrow_layout)
+
+    return documents(line)
+
+
+def _declared_part(value: object, layout: pa.DataType) -> object:
+    """A JSON value without the keys that the layout doesn't know."""
+    if value is None:
+        return None
+    if isinstance(value, dict) and pa.types.is_struct(layout):
+        return {field.name: _declared_part(value.get(field.name), field.type) for field in layout}
+    if isinstance(value, list) and pa.types.is_list(layout):
+        return [_declared_part(element, layout.value_type) for element in value]
+    if isinstance(value, str) and pa.types.is_string(layout):
+        return well_formed(value)
+    raise TypeError(f"a {type(value).__name__} is no {layout}")

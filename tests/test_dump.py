@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from hellometer.plans import ingest
+from hellometer.plans.queries import dump_ingest
 from hellometer.quality.census import field_census
 from hellometer.sources import dump
+from hellometer.sources.strict_json import load_object
+from hellometer.streaming.queries import stream_dump_ingest
 from tests.samples import at, frame, values
 
 
@@ -74,3 +83,36 @@ def test_the_census_walks_any_depth_and_takes_the_last_of_a_repeated_key(spark):
         ("b", "object", 1, 1, 0),
         ("b.", "string", 1, 1, 0),
     ]
+
+
+def nested(depth: int, inner: str = "1") -> str:
+    return "[" * depth + inner + "]" * depth
+
+
+def test_the_census_counts_a_line_deeper_than_any_call_stack(spark):
+    census = field_census(numbered(spark, ['{"a":' + nested(12_000) + "}", '{"a":' + nested(12_000, "1,") + "}"]))
+    assert values(census.groupBy("json_type").sum("line_count")) == [("array", 12_000), ("number", 1)]
+
+
+@pytest.mark.parametrize("query", [dump_ingest, stream_dump_ingest])
+def test_a_batch_with_a_deep_or_huge_unknown_value_is_accepted(spark, warehouse_of, query):
+    unknown = [nested(1_100), nested(12_000), "9" * 1_200, '{"' + "k" * 60_000 + '":0}', nested(1_100, "01")]
+    lines = [
+        {"line_no": number, "line": f'{{"z":{value},"_id":{{"$oid":"{number}"}},"entries":[{{}}]}}'}
+        for number, value in enumerate(unknown)
+    ]
+    accepted = query(spark, warehouse_of(dump_lines=lines).folder).where("batch_id IS NOT NULL")
+    assert values(accepted, "batch_id") == ["0", "1", "2", "3"]
+
+
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*"[]{},: ", '"k"', '{"k":', "[1]", "{}", "-1e3", "null", "01", "NaN"]), max_size=6))
+def test_a_deep_value_is_read_like_a_shallow_one(pieces):
+    inner = "".join(pieces)
+    shallow, deep = (load_object('{"a":' + nested(depth, inner) + "}") for depth in (8, 20_000))
+    assert (shallow is None) == (deep is None)
+    if deep:
+        value = deep["a"]
+        for _ in range(20_000 - 8):
+            [value] = value
+        assert json.dumps(value) == json.dumps(shallow["a"])
