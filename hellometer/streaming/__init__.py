@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Handshakes and charges arrive weeks late and none may be dropped, so no watermark could ever clear a state
-store. The streams keep their state in date-partitioned tables instead. A micro-batch is reduced and merged
-into only the partitions that it touches, so old dates cost nothing until a late row needs them. Results
-don't depend on arrival order, batch sizes or restarts.
+store. The streams keep their state in tables instead. A micro-batch is reduced, looks up only its own keys,
+and appends what changes or replaces only the dates that it touches. Results don't depend on arrival order,
+batch sizes or restarts.
 """

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hellometer.functions.calendar import month_of, week_of
 from hellometer.operators.filters import attributable, connector_events, in_event_range
 from hellometer.reports.connectors import weekly_projects
+from hellometer.session import cached, in_parallel
 from hellometer.sources.catalog import BI_CONNECTOR, Catalog
 from hellometer.sources.tables import Batch, TableSpec
 from hellometer.streaming.feeds import start_feed
@@ -23,8 +24,16 @@ LIVE_WEEKLY = TableSpec(
     "month",
 )
 
+
+def _first_and_last_use(uses: DataFrame) -> DataFrame:
+    spans = uses.groupBy("connector", "gid").agg(
+        F.expr("min(struct(first_ts, d, dv)) AS first_use"), F.max("last_ts").alias("last_ts")
+    )
+    return spans.select("connector", "gid", "first_use.*", "last_ts")
+
+
 _FIRST_USE_COLUMNS = "connector string, gid string, first_ts timestamp, d string, dv string"
-ADOPTERS = TableSpec("live_adopters", f"{_FIRST_USE_COLUMNS}, last_ts timestamp")
+ADOPTERS = TableSpec("live_adopters", f"{_FIRST_USE_COLUMNS}, last_ts timestamp", combine=_first_and_last_use)
 ANNOUNCEMENTS = TableSpec("live_adopter_announcements", f"{_FIRST_USE_COLUMNS}, kind string, batch bigint")
 
 # A row without a cluster says that the project used the connector; one with a cluster, that it could.
@@ -67,22 +76,16 @@ def start_new_adopters(
 
     def merge(uses: DataFrame, batch: Batch) -> None:
         adopters, log = ADOPTERS.open(uses.sparkSession, output), ANNOUNCEMENTS.open(uses.sparkSession, output)
-        adopters.upsert(uses, _first_and_last_use, batch)
-        announced = log.read().groupBy(*pair).agg(F.min("first_ts").alias("announced_ts"))
-        news = adopters.read().join(announced, pair, "left").where("NOT first_ts <=> announced_ts")
-        kind = "if(announced_ts IS NULL, 'adopted', 'corrected') AS kind"
-        log.append(news.selectExpr("*", kind, f"{batch.number} AS batch"), batch)
+        with cached(_first_and_last_use(uses)) as spans:
+            announced = log.look_up(spans.select(*pair)).groupBy(*pair).agg(F.min("first_ts").alias("announced_ts"))
+            news = spans.join(announced, pair, "left").where("announced_ts IS NULL OR first_ts < announced_ts")
+            kind = "if(announced_ts IS NULL, 'adopted', 'corrected') AS kind"
+            additions = {adopters: spans, log: news.selectExpr("*", kind, f"{batch.number} AS batch")}
+            in_parallel(uses.sparkSession, lambda table: table.append(additions[table], batch), additions)
 
     events = connector_events(attributable(handshakes), catalog)
     uses = events.selectExpr(*pair, "ts AS first_ts", "d", "dv", "ts AS last_ts")
-    return start_feed(uses, "new_adopters", output, merge, every)
-
-
-def _first_and_last_use(uses: DataFrame) -> DataFrame:
-    spans = uses.groupBy("connector", "gid").agg(
-        F.expr("min(struct(first_ts, d, dv)) AS first_use"), F.max("last_ts").alias("last_ts")
-    )
-    return spans.select("connector", "gid", "first_use.*", "last_ts")
+    return start_feed(uses, "new_adopters", output, merge, every, [ADOPTERS, ANNOUNCEMENTS])
 
 
 def start_bic_matches(
@@ -96,14 +99,19 @@ def start_bic_matches(
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         state, matches = BIC_DAYS.open(rows.sparkSession, output), BIC_MATCHES.open(rows.sparkSession, output)
-        months = state.upsert(rows.distinct(), lambda days: days.distinct(), batch)
-        days = state.read(months)
-        matched = days.where("cluster_id IS NOT NULL").join(days.where("cluster_id IS NULL"), key, "left_semi")
-        matches.append(matched.join(matches.read(months), [*key, "cluster_id"], "left_anti"), batch)
+        with cached(rows.distinct()) as arrived:
+            months, keys = state.partitions_of(arrived), arrived.select(*key)
+            known = state.look_up(keys, months).select(*arrived.columns)
+            days = known.union(arrived).distinct()
+            matched = days.where("cluster_id IS NOT NULL").join(days.where("cluster_id IS NULL"), key, "left_semi")
+            unseen = matched.join(matches.look_up(keys, months), [*key, "cluster_id"], "left_anti")
+            additions = {state: arrived.subtract(known), matches: unseen}
+            in_parallel(rows.sparkSession, lambda table: table.append(additions[table], batch), additions)
 
     uses = attributable(handshakes).where(catalog.uses_connector(BI_CONNECTOR))
     enabled = clusters.where("bi_connector").dropna(subset=["gid", "date", "cluster_id"])
     both = uses.selectExpr("gid", "date(ts) AS usage_date", "string(NULL) AS cluster_id").union(
         enabled.selectExpr("gid", "explode(array(date, date + 1))", "cluster_id")
     )
-    return start_feed(both.withColumn("month", month_of("usage_date")), "bic_matches", output, merge, every)
+    dated = both.withColumn("month", month_of("usage_date"))
+    return start_feed(dated, "bic_matches", output, merge, every, [BIC_DAYS, BIC_MATCHES])

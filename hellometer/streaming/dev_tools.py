@@ -21,10 +21,20 @@ SESSION_GAP_MINUTES = 30
 
 TOOL_ORGS = TableSpec("live_tool_orgs", "tool string, month date, org_id string", "month")
 TOOL_COUNTS = TableSpec("live_tool_free_paid", "tool string, month date, paid_orgs bigint, free_orgs bigint", "month")
+
+
+def _net_sessions(entries: DataFrame) -> DataFrame:
+    """A session that was merged into another has been entered again with its handshakes negated, and drops out."""
+    sums = entries.groupBy("tool", "gid", "first_ts", "last_ts").agg(F.sum("handshakes").alias("handshakes"))
+    return sums.where("handshakes != 0").withColumn("end_month", month_of("last_ts"))
+
+
 SESSIONS = TableSpec(
     "live_tool_sessions",
     "tool string, gid string, first_ts timestamp, last_ts timestamp, handshakes bigint, end_month date",
     "end_month",
+    sort_by=("last_ts",),
+    combine=_net_sessions,
 )
 
 
@@ -68,17 +78,16 @@ def start_tool_sessions(
             return
         with cached(session_pieces(events, keys, SESSION_GAP_MINUTES)) as pieces:
             # Sessions that ended more than a gap before the earliest new event cannot change.
-            horizon = F.expr(f"trunc(min(first_ts) - INTERVAL {SESSION_GAP_MINUTES} MINUTES, 'month')")
-            first_month = pieces.agg(horizon).first()[0]
-            if first_month is None:
+            first_day = pieces.agg(F.expr(f"date(min(first_ts) - INTERVAL {SESSION_GAP_MINUTES} MINUTES)")).first()[0]
+            if first_day is None:
                 return
-            months = [month for month in table.partitions() if as_day(month) >= first_month]
-            stored = table.read(months).drop("end_month")
+            months = [month for month in table.partitions() if as_day(month) >= month_start(first_day)]
+            stored = table.look_up(pieces.select(*keys), months).where(F.col("last_ts") >= first_day).drop("end_month")
             sessions = merge_sessions(stored.unionByName(pieces), keys, SESSION_GAP_MINUTES)
-            staged = table.stage(sessions.withColumn("end_month", month_of("last_ts")))
-        table.publish(staged, drop=months, batch=batch)
+            withdrawn = stored.withColumn("handshakes", -F.col("handshakes"))
+            table.append(_net_sessions(sessions.unionByName(withdrawn)), batch)
 
-    return start_feed(_tool_uses(handshakes, catalog), "tool_sessions", output, merge, every)
+    return start_feed(_tool_uses(handshakes, catalog), "tool_sessions", output, merge, every, [SESSIONS])
 
 
 def _tool_uses(handshakes: DataFrame, catalog: Catalog) -> DataFrame:

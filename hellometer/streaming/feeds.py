@@ -3,33 +3,60 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hellometer.session import scratch_folder
-from hellometer.sources.inputs import Source
-from hellometer.sources.tables import Batch
+from hellometer.sources.files import Folder
+from hellometer.sources.inputs import FILES_PER_BATCH, Source
+from hellometer.sources.tables import Batch, TableSpec
 from hellometer.sources.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 200
+
 
 def start_feed(
-    stream: DataFrame, name: str, output: str, merge: Callable[[DataFrame, Batch], None], every: str | None
+    stream: DataFrame,
+    name: str,
+    output: str,
+    merge: Callable[[DataFrame, Batch], None],
+    every: str | None,
+    logs: Sequence[TableSpec] = (),
 ) -> StreamingQuery:
     """Hand each micro-batch to ``merge``, at the interval ``every`` or, without one, until caught up.
 
     The checkpoint lies in the output folder, beside the tables whose progress it describes. After a stop
     Spark offers the unfinished micro-batch again under the same number, which lets tables that have already
     taken it pass. Spark cannot prune columns through ``merge``, so the stream should carry only those it needs.
+    The ``logs``, which gain a folder with every batch, are compacted from time to time.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: merge(rows, Batch(name, number)))
+
+    def take(rows: DataFrame, number: int) -> None:
+        _claim_tables(rows.sparkSession, f"{output}/_feeds/{name}")
+        merge(rows, Batch(name, number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for spec in logs:
+                spec.open(rows.sparkSession, output).compact()
+
+    writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").start()
 
 
+def _claim_tables(spark: SparkSession, path: str) -> None:
+    """Refuse tables that another checkpoint has filled. Its batch numbers would make them skip new rows."""
+    claims, stream_id = Folder(spark, path), spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    claim = claims.latest_record()
+    if "stream" not in claim:
+        claims.add_record({"stream": stream_id}, after=claim)
+    elif claim["stream"] != stream_id:
+        raise ValueError(f"{path} belongs to another checkpoint; restore that one, or start in a new output folder")
+
+
 def replay(warehouse: Warehouse, source: Source, *columns: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` micro-batches, to fill a new feed's tables.
+    """All rows of a stored table as a stream of ``batches`` micro-batches or more, to fill a new feed's tables.
 
     A table with enough files is streamed where it lies. Otherwise it is first cut into more, in scratch space;
     naming the ``columns`` that the feed needs keeps that copy small.
@@ -47,4 +74,4 @@ def replay(warehouse: Warehouse, source: Source, *columns: str, batches: int = 3
 
 
 def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    return max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return min(max(1, math.ceil(len(rows.inputFiles()) / batches)), FILES_PER_BATCH)

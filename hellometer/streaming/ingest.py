@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hellometer.functions.calendar import day_of
+from hellometer.operators.joins import join_lookup
 from hellometer.plans.ingest import FLAT_LAKE, QUARANTINED_LINES, flatten_batches
-from hellometer.session import cached
+from hellometer.session import cached, materialize
 from hellometer.sources import dump
 from hellometer.sources.inputs import NESTED_HANDSHAKES
 from hellometer.sources.tables import Batch, Table, TableSpec
@@ -19,7 +20,9 @@ from hellometer.streaming.feeds import start_feed
 LIVE_HANDSHAKES = replace(FLAT_LAKE, name="live_handshakes")
 LIVE_QUARANTINE = replace(QUARANTINED_LINES, name="live_dump_quarantine")
 # Every line that was ever accepted. It is narrow, so spotting redeliveries never reads the handshakes.
-ACCEPTED_LINES = TableSpec("live_accepted_lines", "batch_id string, line_no bigint, event_date date")
+ACCEPTED_LINES = TableSpec(
+    "live_accepted_lines", "batch_id string, line_no bigint, event_date date", sort_by=("batch_id",)
+)
 
 
 def start_dump_ingest(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -31,25 +34,29 @@ def start_dump_ingest(lines: DataFrame, output: str, every: str | None = None) -
     def merge(rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         index = ACCEPTED_LINES.open(spark, output)
-        with cached(rows), cached(_winning_lines(rows, index.read())) as winners:
+        with cached(rows), cached(_winning_lines(rows, index)) as winners:
             LIVE_QUARANTINE.open(spark, output).append(rows.where("problem IS NOT NULL"), batch)
             _store_handshakes(LIVE_HANDSHAKES.open(spark, output), winners, batch)
             # The index decides who wins, so it must not change before the handshakes are safe.
             index.append(winners, batch)
 
-    return start_feed(dump.parse_lines(lines), "dump_ingest", output, merge, every)
+    logs = [ACCEPTED_LINES, LIVE_HANDSHAKES, LIVE_QUARANTINE]
+    return start_feed(dump.parse_lines(lines), "dump_ingest", output, merge, every, logs)
 
 
-def _winning_lines(parsed: DataFrame, index: DataFrame) -> DataFrame:
+def _winning_lines(parsed: DataFrame, index: Table) -> DataFrame:
     """The usable lines that come before all others of their batch, each with the stored line it ``displaces``."""
     firsts = dump.mark_repeats(parsed).where("problem IS NULL")
+    # Ids begin with their time of storage, so the range of a batch's ids skips most of the sorted index.
+    ids = parsed.where("problem IS NULL").select("batch_id")
     holders = (
-        index.join(firsts.select("batch_id"), "batch_id")
+        index.look_up(ids)
+        .where(F.col("batch_id").between(*ids.agg(F.min("batch_id"), F.max("batch_id")).first()))
         .groupBy("batch_id")
         .agg(F.expr("min(struct(line_no, event_date)) AS displaces"))
     )
-    contested = firsts.join(holders, "batch_id", "left").withColumn("event_date", day_of("rt"))
-    return contested.where("displaces IS NULL OR line_no < displaces.line_no").drop("line")
+    contested = join_lookup(firsts.drop("line"), materialize(holders, "holders"), "batch_id", "left", spread_by=None)
+    return contested.where("displaces IS NULL OR line_no < displaces.line_no").withColumn("event_date", day_of("rt"))
 
 
 def _store_handshakes(table: Table, winners: DataFrame, batch: Batch) -> None:

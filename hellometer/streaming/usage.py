@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hellometer.functions.calendar import arrival, month_of
+from hellometer.operators.enrich import with_driver_family
 from hellometer.operators.entries import unnest_entries
 from hellometer.operators.filters import customer_handshakes
 from hellometer.plans.daily import EXTERNAL_DAILY, INTERNAL_DAILY
 from hellometer.plans.maintenance import MONTHLY_LAST_SEEN
 from hellometer.plans.monthly import TRENDS
 from hellometer.reports import usage
-from hellometer.session import cached, in_parallel
+from hellometer.session import cached, collect_at_most, in_parallel
 from hellometer.sources.catalog import Catalog
-from hellometer.sources.tables import Batch, TableSpec
+from hellometer.sources.tables import MAX_PARTITIONS, Batch, TableSpec
 from hellometer.streaming.feeds import start_feed
 
 LIVE_INTERNAL = TableSpec("live_internal_daily", f"{INTERNAL_DAILY.schema}, c bigint", "usage_date")
 LIVE_EXTERNAL = TableSpec("live_external_daily", f"{EXTERNAL_DAILY.schema}, c bigint", "usage_date")
-LIVE_HISTORY = replace(MONTHLY_LAST_SEEN, name="live_monthly_history")
+LIVE_HISTORY = replace(MONTHLY_LAST_SEEN, name="live_monthly_history", sort_by=("d",), combine=usage.monthly_last_seen)
 LIVE_TRENDS = TableSpec("live_monthly_trends", f"{TRENDS.schema}, month date", "month")
 
 
@@ -54,13 +55,24 @@ def read_live_daily(spark: SparkSession, output: str) -> DataFrame:
 def start_monthly_trends(
     handshakes: DataFrame, catalog: Catalog, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the monthly history and the driver-family trend current, the running month included."""
+    """Keep the monthly history and the driver-family trend current, the running month included.
+
+    A batch appends its own configurations, and only the families that it has in a month are counted again.
+    """
+    cell = F.concat_ws(" ", "month", "family")
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        history = LIVE_HISTORY.open(rows.sparkSession, output)
-        months = history.upsert(usage.monthly_last_seen(rows), usage.monthly_last_seen, batch)
-        trends = usage.monthly_driver_trends(history.read(months)).withColumn("month", month_of())
-        LIVE_TRENDS.open(rows.sparkSession, output).replace_partitions(trends)
+        history, trends = LIVE_HISTORY.open(rows.sparkSession, output), LIVE_TRENDS.open(rows.sparkSession, output)
+        with cached(usage.monthly_last_seen(rows)) as arrived:
+            history.append(arrived, batch)
+            found = with_driver_family(arrived).select("month", cell).distinct()
+            touched = collect_at_most(found, MAX_PARTITIONS, "the list of months and families")
+        if not touched:
+            return
+        months, cells = zip(*touched)
+        recounted = usage.monthly_driver_trends(with_driver_family(history.read(months)).where(cell.isin(*cells)))
+        others = trends.read(months).withColumn("family", F.col("d")).where(~cell.isin(*cells)).drop("family")
+        trends.replace_partitions(others.unionByName(recounted.withColumn("month", month_of())))
 
     timely = customer_handshakes(handshakes, catalog).where(arrival() == "timely")
-    return start_feed(timely.select(*usage.CONFIG, "ts"), "monthly_trends", output, merge, every)
+    return start_feed(timely.select(*usage.CONFIG, "ts"), "monthly_trends", output, merge, every, [LIVE_HISTORY])

@@ -19,10 +19,18 @@ _WINDOW_COLUMNS = "gid string, window_start timestamp, handshakes bigint, batche
 CONNECTION_WINDOWS = TableSpec("live_connection_windows", _WINDOW_COLUMNS, "day")
 STORM_ALERTS = TableSpec("live_storm_alerts", _WINDOW_COLUMNS, "day")
 
+
+def _add_up_revenue(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("org_id", "window_end", "month").agg(
+        F.sum("trailing_30").alias("trailing_30"), F.sum("support_30").alias("support_30")
+    )
+
+
 TRAILING_REVENUE = TableSpec(
     "live_trailing_revenue",
     f"org_id string, window_end date, trailing_30 {accounts.MONEY}, support_30 {accounts.MONEY}, month date",
     "month",
+    combine=_add_up_revenue,
 )
 
 
@@ -64,10 +72,10 @@ def start_trailing_revenue(billing: DataFrame, output: str, every: str | None =
     """
 
     def merge(charges: DataFrame, batch: Batch) -> None:
-        TRAILING_REVENUE.open(charges.sparkSession, output).upsert(_windows_of(charges), _add_up_revenue, batch)
+        TRAILING_REVENUE.open(charges.sparkSession, output).append(_windows_of(charges), batch)
 
     billable = accounts.billable_rows(billing).drop("sku_name")
-    return start_feed(billable, "trailing_revenue", output, merge, every)
+    return start_feed(billable, "trailing_revenue", output, merge, every, [TRAILING_REVENUE])
 
 
 def _windows_of(charges: DataFrame) -> DataFrame:
@@ -83,13 +91,6 @@ def _windows_of(charges: DataFrame) -> DataFrame:
     return windows.select("org_id", "window_end", *sums, month_of("window_end").alias("month"))
 
 
-def _add_up_revenue(windows: DataFrame) -> DataFrame:
-    sums = windows.groupBy("org_id", "window_end").agg(
-        F.sum("trailing_30").alias("trailing_30"), F.sum("support_30").alias("support_30")
-    )
-    return sums.withColumn("month", month_of("window_end"))
-
-
 def read_trailing_revenue(spark: SparkSession, output: str, as_of: date) -> DataFrame:
     """The stored windows that ended before ``as_of``."""
     return TRAILING_REVENUE.open(spark, output).read().where(F.col("window_end") < as_of).drop("month")

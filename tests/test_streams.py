@@ -7,14 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hellometer.sources.inputs import DUMP_LINES, FLAT_HANDSHAKES
+from hellometer.sources.inputs import BILLING, DUMP_LINES, FLAT_HANDSHAKES
 from hellometer.sources.warehouse import Warehouse
 from hellometer.statements import statement_of
-from hellometer.streaming import connectors, dev_tools, ingest, queries, usage, windows
+from hellometer.streaming import connectors, dev_tools, feeds, ingest, queries, usage, windows
 from hellometer.streaming.feeds import replay
 from hellometer.streaming.launch import FEEDS, launch
 from tests.comparing import assert_same_table, run_sql
-from tests.samples import AS_OF, CATALOG, SPARK, at, handshake, oid, values, write_rows
+from tests.samples import AS_OF, CATALOG, SPARK, at, charge, handshake, oid, values, write_rows
 
 # For each feed: the query that states its result, and the table that it publishes last in a batch.
 ENDINGS = {
@@ -123,3 +123,47 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, empty_folder, tmp
     feed = connectors.start_new_adopters(replay(warehouse, FLAT_HANDSHAKES), CATALOG, output)
     feed.awaitTermination()
     assert [progress.numInputRows for progress in feed.recentProgress] == [2, 2, 2]
+
+
+def rows_on_storage(output: str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("name", "row_of", "written"),
+    [
+        ("new_adopters", lambda number: handshake("2020-10-10", oid(number), SPARK), 2),
+        ("tool_sessions", lambda number: handshake(f"2020-10-{number % 28 + 1:02d}", oid(number % 3), a="editor"), 1),
+        ("monthly_trends", lambda number: handshake("2020-10-10", oid(number)), 2),
+        ("bic_matches", lambda number: handshake("2020-10-10", oid(number), a="acmesql"), 1),
+        ("trailing_revenue", lambda number: charge("2020-10-10", oid(number), 1), 30),
+        ("dump_ingest", lambda number: {"line_no": number, "line": '{"_id":{"$oid":"%d"},"entries":[{}]}' % number}, 2),
+    ],
+)
+def test_one_more_row_writes_nothing_of_the_stored_state(spark, empty_folder, tmp_path, output, name, row_of, written):
+    landing = {source.name: tmp_path / source.name for source in FEEDS[name].streamed}
+    for folder in landing.values():
+        folder.mkdir()
+    warehouse = Warehouse(spark, empty_folder, paths={table: str(folder) for table, folder in landing.items()})
+    source, totals = FEEDS[name].streamed[0], []
+    for numbers in (range(1, 80), [0]):
+        write_rows(landing[source.name] / f"{len(numbers)}.parquet", source, map(row_of, numbers))
+        launch(name, warehouse, output).awaitTermination()
+        totals.append(rows_on_storage(output))
+    assert totals[1] - totals[0] == written
+
+
+def test_a_feed_compacts_its_logs_without_changing_them(spark, output, feed_one_by_one, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
+    feed_one_by_one("trailing_revenue", BILLING, [charge("2020-10-01", oid(1), amount) for amount in (1, 2)])
+    table = windows.TRAILING_REVENUE.open(spark, output)
+    assert len(table.paths()) == 1 and values(table.read(), "trailing_30") == [3] * 30
+
+
+def test_tables_refuse_a_checkpoint_that_did_not_fill_them(output, feed_one_by_one):
+    rows = [charge("2020-10-01", oid(1), 1)]
+    feed_one_by_one("trailing_revenue", BILLING, rows)
+    checkpoint = Path(output, "_checkpoints", "trailing_revenue")
+    checkpoint.rename(checkpoint.with_name("lost"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        feed_one_by_one("trailing_revenue", BILLING, rows)
