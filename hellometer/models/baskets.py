@@ -58,7 +58,8 @@ def recommend_drivers(activity: DataFrame, cutoff: date, count: int = 3, recent_
 
     Every recent adoption by an existing project is an example: from the basket it had then, a multinomial
     regression learns what was added. Overall popularity enters as a faint prior, which decides where there
-    have been no adoptions.
+    have been no adoptions. ``recent_days`` bounds the labelled examples to the adoptions of that many days before
+    the cutoff; baskets and popularity use all history, and every project gets recommendations.
     """
     baskets = (
         first_seen(in_event_range(activity, end=cutoff), ["gid", "d"])

@@ -18,6 +18,13 @@ Z_95 = 1.96
 # The months whose revenue is compared, counted from the baseline month; adoption falls in month 1.
 _OFFSETS = {"earlier": -1, "before": 0, "after": 2}
 
+# Bands of revenue, of active project days, and of growth in steps of about a quarter, up to a doubling or halving.
+_BANDS = (
+    "ceil(log(4, 1 + before))",
+    "floor(log(3, days))",
+    "if(prior_change IS NULL, NULL, greatest(-3, least(3, round(3 * log2((1 + before) / (1 + earlier))))))",
+)
+
 
 def estimate_tool_effects(
     handshakes: DataFrame, projects: DataFrame, billing: DataFrame, catalog: Catalog, start: date, end: date
@@ -26,15 +33,17 @@ def estimate_tool_effects(
 
     An adopter's change in monthly revenue, from the month before adopting to the month after, is compared
     with the change of organisations that had not adopted by then and were alike beforehand: in the same
-    month, and in the same bands of age, revenue and activity. ``effect`` is the mean difference over the
+    month, and in the same bands of age, revenue, growth and activity. An adopter is necessarily still active in
+    the month of adopting, so the others must be too. ``effect`` is the mean difference over the
     ``matched_adopters``, with a 95% interval that treats an organisation's months as independent.
 
     The data is observational, so two figures help to weigh it. ``placebo_effect`` is the same comparison one
-    month before adoption and should be near 0. ``naive_difference`` compares revenue without any matching.
+    month before adoption: the gap in growth that the bands leave, which should be near 0. ``naive_difference``
+    compares revenue without any matching.
     """
     strata = (
         _comparisons(handshakes, projects, billing, catalog, start, end)
-        .groupBy("tool", "month", "tenure", F.expr("ceil(log(4, 1 + before))"), F.expr("floor(log(3, days))"))
+        .groupBy("tool", "month", "tenure", *map(F.expr, _BANDS))
         .agg(
             F.expr("count_if(adopted) AS treated"),
             F.expr("count_if(NOT adopted) AS controls"),
@@ -80,7 +89,7 @@ def estimate_tool_effects(
 def _comparisons(
     handshakes: DataFrame, projects: DataFrame, billing: DataFrame, catalog: Catalog, start: date, end: date
 ) -> DataFrame:
-    """One row per tool and organisation active in a baseline ``month``, with its revenue around that month.
+    """One row per tool and organisation active in a baseline ``month`` and the next, with its revenue around them.
 
     The organisation either ``adopted`` the tool in the next month, or had not even in the one after.
     """
@@ -97,7 +106,8 @@ def _comparisons(
     first_uses = {tool: F.expr(f"min(if({tool}, month, NULL)) OVER (PARTITION BY org_id)") for tool in DEV_TOOLS}
     # Organisations in their first or second month are still ramping up, and are compared only with their like.
     tenure = F.expr("least(months_between(month, min(month) OVER (PARTITION BY org_id)), 2)")
-    baselines = org_months.withColumns({**first_uses, "tenure": tenure})
+    stays = F.expr("lead(month) OVER (PARTITION BY org_id ORDER BY month) = add_months(month, 1)")
+    baselines = org_months.withColumns({**first_uses, "tenure": tenure, "stays": stays}).where("stays")
     baselines = baselines.where(F.col("month").between(start, month_start(end, -3)))
 
     revenue = accounts.monthly_revenue(accounts.billable_rows(billing, start, end))

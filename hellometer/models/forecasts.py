@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hellometer.functions.calendar import week_of
+from hellometer.functions.calendar import month_of, week_of
 from hellometer.models import training
 from hellometer.operators import accounts
 from hellometer.operators.enrich import with_driver_family
 from hellometer.operators.filters import in_event_range
 from hellometer.operators.timeseries import zero_fill
 from hellometer.periods import add_days, month_start, week_start
-from hellometer.session import materialize
+from hellometer.session import collect_at_most, materialize
 
-# With fewer examples than this there is too little to learn from, and the run rate is the forecast.
-MIN_EXAMPLES = 30
 QUIET_DAYS = 14
 
+# Errors in a day's revenue count by their square up to this size, and by their amount beyond it.
+_HUBER_DELTA = 0.05
+_REWEIGHTINGS = 10
+_MONTHS_IN_CALENDAR = 12 * 10_000
+
 # Aggregates over the billed days of the month before and the month after a cutoff; rates are per day.
 _BILLING_AGGREGATES = {
     "last_month": f"CAST(sum(if(age > 0, revenue, 0)) AS {accounts.MONEY})",
@@ -39,27 +41,35 @@ _CORRECTIONS = {
 }
 
 
-def forecast_revenue(
-    billing: DataFrame, handshakes: DataFrame, projects: DataFrame, cutoff: date, training_months: int = 3
-) -> DataFrame:
+def forecast_revenue(billing: DataFrame, handshakes: DataFrame, projects: DataFrame, cutoff: date) -> DataFrame:
     """For each organisation that paid in the month before the cutoff: ``last_month``, ``next_month``, ``forecast``.
 
     The forecast starts from the run rate, the median of the last three days, which follows a resize at once
-    but ignores a lone charge. A Huber regression on earlier months learns how to correct it for growth, for
+    but ignores a lone charge. A Huber regression on all earlier months learns how to correct it for growth, for
     drift towards longer averages and for projects that have stopped connecting.
     """
-    cutoffs = [month_start(cutoff, -back) for back in range(training_months + 1)]
+    billed = accounts.billable_rows(billing, end=cutoff).select(month_of("usage_date")).distinct()
+    months = collect_at_most(billed, _MONTHS_IN_CALENDAR, "the list of billed months")
+    cutoffs = sorted({cutoff, *(month_start(month, 1) for (month,) in months)})
     examples = materialize(_revenue_examples(billing, handshakes, projects, cutoffs), "revenue-examples")
-    examples = VectorAssembler(inputCols=list(_CORRECTIONS), outputCol="features").transform(examples)
-    examples = examples.withColumn("label", F.expr("double(next_month) / days - run_rate"))
-    known, current = examples.where(F.col("cutoff") < cutoff), examples.where(F.col("cutoff") == cutoff)
-    if known.where("abs(label) >= 0.01").count() >= MIN_EXAMPLES:
-        regression = LinearRegression(loss="huber", fitIntercept=False, regParam=1e-4, maxIter=40, tol=1e-4)
-        current = regression.fit(known).transform(current)
-    else:
-        current = current.withColumn("prediction", F.lit(0.0))
-    forecast = "round(greatest(run_rate + prediction, 0) * days, 2) AS forecast"
-    return current.selectExpr("org_id", "last_month", "next_month", forecast)
+    known = examples.where(F.col("cutoff") < cutoff).withColumn("label", F.expr("double(next_month) / days - run_rate"))
+    forecast = f"round(greatest(run_rate + {_fit_huber(known, list(_CORRECTIONS))}, 0) * days, 2) AS forecast"
+    return examples.where(F.col("cutoff") == cutoff).selectExpr("org_id", "last_month", "next_month", forecast)
+
+
+def _fit_huber(examples: DataFrame, features: list[str]) -> str:
+    """The fitted formula for ``label``, by iteratively reweighted least squares with one aggregate per step.
+
+    A faint prior draws every coefficient towards 0, which keeps the fit defined on few examples or none.
+    """
+    formula = "0D"
+    for _ in range(_REWEIGHTINGS):
+        weighted = examples.withColumn("weight", F.expr(f"1 / greatest(abs(label - {formula}), {_HUBER_DELTA})"))
+        sums = [f"coalesce(sum(weight * {one} * {other}), 0)" for one in features for other in (*features, "label")]
+        moments = np.reshape(weighted.selectExpr(*sums).first(), (len(features), -1))
+        coefficients = np.linalg.lstsq(moments[:, :-1] + np.eye(len(features)), moments[:, -1], rcond=None)[0]
+        formula = f"({' + '.join(f'{value:.6e} * {name}' for value, name in zip(coefficients, features))})"
+    return formula
 
 
 def _revenue_examples(

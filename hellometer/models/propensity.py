@@ -33,7 +33,11 @@ def churn_examples(handshakes: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def predict_churn(handshakes: DataFrame, cutoff: date, output: str, training_months: int = 3) -> DataFrame:
-    """Fit and save a churn model on the months before the cutoff, and score the projects active just before."""
+    """Fit and save a churn model on the months before the cutoff, and score the projects active just before.
+
+    ``training_months`` bounds the labelled examples: every project active before each of that many latest month
+    starts. Features use all history, and every active project is scored.
+    """
     cutoffs = [month_start(cutoff, -back) for back in range(training_months + 1)]
     examples = churn_examples(handshakes, cutoffs)
     scored = _fit_and_score(examples, list(CHURN_FEATURES), "churned", cutoff, output, CHURN_MODEL)
@@ -67,7 +71,11 @@ def conversion_examples(
 def predict_conversion(
     handshakes: DataFrame, projects: DataFrame, billing: DataFrame, cutoff: date, output: str, training_months: int = 3
 ) -> DataFrame:
-    """Fit and save a conversion model, and score the organisations that are active and free at the cutoff."""
+    """Fit and save a conversion model, and score the organisations that are active and free at the cutoff.
+
+    ``training_months`` bounds the labelled examples: every such organisation at each of that many latest month
+    starts whose outcome is known. Features use all history, and every eligible organisation is scored.
+    """
     cutoffs = [cutoff, *(month_start(cutoff, -CONVERSION_MONTHS - back) for back in range(training_months))]
     examples = conversion_examples(handshakes, projects, billing, cutoffs)
     scored = _fit_and_score(examples, list(CONVERSION_FEATURES), "converted", cutoff, output, CONVERSION_MODEL)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.operators.enrich import with_driver_family
+from hellometer.operators.joins import join_lookup
 from hellometer.session import collect_at_most, in_parallel, materialize
 from hellometer.sources.catalog import MAX_CATALOG_ROWS
 from hellometer.sources.tables import TableSpec
@@ -39,7 +40,8 @@ def segment_projects(activity: DataFrame, output: str, segments: int = 8, starts
     table.replace(means)
     squares = "zip_with(shares, mean, (share, usual) -> pow(share - usual, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    return assigned.join(table.read(), "segment").selectExpr("gid", "handshakes", "segment", distance)
+    placed = join_lookup(assigned, table.read(), "segment", spread_by="gid")
+    return placed.selectExpr("gid", "handshakes", "segment", distance)
 
 
 def _share_vectors(activity: DataFrame) -> tuple[list[str], DataFrame]:

@@ -248,3 +248,28 @@ def test_matching_recovers_a_planted_effect_that_size_and_growth_would_hide(ware
     assert math.isclose(found["vscode"]["placebo_effect"], 0, abs_tol=1e-9)
     assert found["vscode"]["naive_difference"] > 1000
     assert (found["compass"]["adopters"], found["compass"]["effect"]) == (0, None)
+
+
+def test_churn_among_those_who_never_adopt_is_no_effect(warehouse_of):
+    # All pay 100 a month. Five adopt in July, and ten others leave just before.
+    active = [(org, month) for org in range(20) for month in range(4, 11) if org < 10 or month < 7]
+    warehouse = warehouse_of(
+        handshakes=[
+            handshake(f"2020-{month:02d}-05", oid(org), a="editor" if org < 5 and month == 7 else None)
+            for org, month in active
+        ],
+        projects=[project(oid(org), oid(org)) for org in range(20)],
+        billing=[charge(f"2020-{month:02d}-05", oid(org), 100) for org, month in active],
+    )
+    estimate = queries.tool_effect_on_revenue(warehouse.spark, warehouse.folder).where("tool = 'vscode'")
+    assert values(estimate, "matched_adopters", "effect_low", "effect", "effect_high") == [(5, 0, 0, 0)]
+
+
+def test_the_revenue_forecast_learns_from_one_example_long_ago(spark, warehouse_of):
+    # In February one organisation paid twice its run rate of January, and the same again in March.
+    days = [add_days(on("2020-01-01"), offset) for offset in range(91)]
+    doubling = [charge(str(day), oid(1), 10 * 2**day.month) for day in days if day < on("2020-03-02")]
+    steady = [charge(f"2020-09-{day:02d}", oid(2), 10) for day in range(1, 31)]
+    lump = charge("2020-03-02", oid(1), 80 * 30)
+    forecast = queries.org_revenue_forecast(spark, warehouse_of(billing=[*doubling, lump, *steady]).folder)
+    assert values(forecast, "predicted_revenue") == [pytest.approx(2 * 10 * 31, rel=0.01)]
