@@ -100,8 +100,9 @@ def link_organisations(
         .agg(F.min("org_id").alias("dst"), F.count("*").alias("organisations"))
         .where(F.col("organisations").between(2, rare_up_to))
     )
-    edges = runs.join(rare, "a").selectExpr("org_id AS src", "dst")
+    edges = join_lookup(runs, materialize(rare, "rare"), "a", spread_by="org_id").selectExpr("org_id AS src", "dst")
     nodes = project_links(projects).selectExpr("org_id AS node").distinct()
     members = materialize(connected_components(nodes, edges), "components")
     groups = members.groupBy("component").agg(F.min("node").alias("customer_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").selectExpr("node AS org_id", "customer_id", "group_size")
+    placed = join_lookup(members, materialize(groups, "groups"), "component", spread_by="node")
+    return placed.selectExpr("node AS org_id", "customer_id", "group_size")

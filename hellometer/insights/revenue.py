@@ -12,9 +12,11 @@ from hellometer.operators import accounts
 from hellometer.operators.aggregates import active_keys
 from hellometer.operators.enrich import with_driver_family
 from hellometer.operators.filters import in_event_range
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.ranking import running_totals
 from hellometer.operators.timeseries import zero_fill
 from hellometer.periods import add_days, month_start, months_in
+from hellometer.session import materialize
 from hellometer.session import literal_rows
 
 
@@ -140,12 +142,15 @@ def revenue_around_adoption(
         F.col("adoption_date").between(add_days(start, days), add_days(end, -days))
     )
     offset = "datediff(usage_date, adoption_date)"
+    adoptions = materialize(adoptions, "adoptions")
+    charges = join_lookup(accounts.billable_rows(billing, start, end), adoptions, "org_id", spread_by="usage_date")
     windows = (
-        adoptions.join(accounts.daily_revenue(accounts.billable_rows(billing, start, end)), "org_id", "left")
+        charges.where(f"{offset} BETWEEN {-days} AND {days - 1}")
+        .unionByName(adoptions, allowMissingColumns=True)
         .groupBy("connector", "org_id", "adoption_date")
         .agg(
-            _money_sum("daily_revenue", f"{offset} BETWEEN {-days} AND -1").alias("revenue_before"),
-            _money_sum("daily_revenue", f"{offset} BETWEEN 0 AND {days - 1}").alias("revenue_after"),
+            _money_sum("revenue", f"{offset} BETWEEN {-days} AND -1").alias("revenue_before"),
+            _money_sum("revenue", f"{offset} BETWEEN 0 AND {days - 1}").alias("revenue_after"),
         )
     )
     return windows.selectExpr("*", "try_divide(double(revenue_after), double(revenue_before)) AS ratio")

@@ -15,6 +15,7 @@ from hellometer.operators.aggregates import active_keys, first_seen, last_seen,
 from hellometer.operators.enrich import with_version
 from hellometer.operators.filters import in_event_range
 from hellometer.operators.graph import highest_reachable
+from hellometer.operators.joins import join_lookup
 from hellometer.periods import month_start
 from hellometer.session import materialize
 
@@ -102,7 +103,8 @@ def outdated_projects(activity: DataFrame, active_since: date, min_lines_behind:
         .agg(F.expr("max(struct(ts, version, dv)) AS latest"))
         .select("gid", "d", "latest.*")
     )
-    behind = latest.withColumn("line", line).join(old_lines, ["d", "line"])
+    old_lines = materialize(old_lines, "old-lines")
+    behind = join_lookup(latest.withColumn("line", line), old_lines, ["d", "line"], spread_by="gid")
     return behind.selectExpr("gid", "d", "dv", "ts AS last_ts", "lines_behind")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.operators.aggregates import leader
+from hellometer.operators.joins import join_lookup
 from hellometer.operators.ranking import running_totals
 from hellometer.quality.catalog_gaps import platform_reach
 from hellometer.session import materialize
@@ -39,7 +40,7 @@ def discover_templates(handshakes: DataFrame, catalog: Catalog, min_variants: in
     learned = _learn_text_slots(strings.select("layout_id", "layout").distinct(), min_variants)
     strings = materialize(strings.drop("layout").join(learned, "layout_id"), "templates")
 
-    senders = reach.join(strings.select("p", "template"), "p")
+    senders = join_lookup(reach, strings.select("p", "template"), "p", spread_by="gid")
     projects = senders.groupBy("template").agg(F.count_distinct("gid").alias("projects"))
     main_driver = (
         senders.groupBy("template", "d")

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hellometer.functions.calendar import arrival
+from hellometer.functions.calendar import arrival, arrival_day
 from hellometer.functions.clients import is_project_id
 from hellometer.sources.catalog import Catalog
 from hellometer.sources.inputs import HANDSHAKE_COLUMNS
@@ -15,7 +15,8 @@ from hellometer.sources.tables import TableSpec, already_grouped, replace_as_one
 
 _COLUMNS = f"{HANDSHAKE_COLUMNS}, processed_date string"
 
-VALID_HANDSHAKES = TableSpec("handshakes_valid", f"{_COLUMNS}, id_lowered boolean", "processed_date")
+# The folders are named by ``processed_date`` where it is a day. Any other text goes, unchanged, into one more.
+VALID_HANDSHAKES = TableSpec("handshakes_valid", f"{_COLUMNS}, id_lowered boolean, processed string", "processed")
 QUARANTINED_HANDSHAKES = TableSpec("handshakes_quarantine", f"{_COLUMNS}, verdict string")
 
 
@@ -36,9 +37,9 @@ def validate_handshakes(handshakes: DataFrame, catalog: Catalog, output: str) ->
     """Store the usable rows with lower-case ids, and quarantine the others, unchanged, with their verdict."""
     checked = with_verdict(handshakes, catalog)
     lowered = {"id_lowered": F.expr("gid != lower(gid)"), "gid": F.lower("gid")}
-    valid = replace(VALID_HANDSHAKES, rebalance=not already_grouped(handshakes, F.col("processed_date")))
+    valid = replace(VALID_HANDSHAKES, rebalance=not already_grouped(handshakes, arrival_day()))
     contents = {
-        valid: checked.where("verdict = 'ok'").withColumns(lowered),
+        valid: checked.where("verdict = 'ok'").withColumns({**lowered, "processed": arrival_day()}),
         QUARANTINED_HANDSHAKES: checked.where("verdict != 'ok'"),
     }
     replace_as_one(contents, output)

@@ -44,6 +44,13 @@ def trailing_revenue(billing: DataFrame, month: date) -> DataFrame:
     )
 
 
+def revenue_at_month_end(billing: DataFrame, month: date) -> DataFrame:
+    """Each organisation's ``last_30_days`` on the month's last day as in ``trailing_revenue``, without the series."""
+    inside = f"datediff(last_day(DATE '{month}'), usage_date) BETWEEN 0 AND {accounts.TRAILING_DAYS - 1}"
+    total = F.expr(f"sum(if({inside}, revenue, 0))").cast(accounts.MONEY).alias("last_30_days")
+    return accounts.billable_rows(billing, month).groupBy("org_id").agg(total)
+
+
 def attach_tool_usage(
     handshakes: DataFrame, projects: DataFrame, catalog: Catalog, tools: Sequence[str] = DEV_TOOLS
 ) -> DataFrame:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hellometer.functions.platform import PARSED
-from hellometer.operators.enrich import validate_project_ids
 from hellometer.operators.entries import unnest_entries
 from hellometer.operators.filters import connector_events
-from hellometer.periods import DEFAULT_AS_OF, add_days, month_start
+from hellometer.periods import DEFAULT_AS_OF, month_start
 from hellometer.reports import connectors, dev_tools, usage
 from hellometer.sources.warehouse import Warehouse
 
@@ -65,10 +63,10 @@ def monthly_usage_enriched(spark: SparkSession, folder: str, as_of: date = DEFAU
 
 
 def monthly_driver_trends(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, months: int = 7
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, months: int = 8
 ) -> DataFrame:
-    """How many projects used each driver family in each of the last full months."""
-    return usage.monthly_driver_trends(validate_project_ids(_monthly_usage(Warehouse(spark, folder), as_of, months)))
+    """How many projects used each driver family in each of the last full months that can be loaded."""
+    return usage.loadable_trends(_monthly_usage(Warehouse(spark, folder), as_of, months))
 
 
 def _monthly_usage(warehouse: Warehouse, as_of: date, months: int, fingerprint: str = "all") -> DataFrame:
@@ -123,9 +121,7 @@ def trailing_revenue_daily(spark: SparkSession, folder: str, as_of: date = DEFAU
 
 def trailing_revenue(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The trailing 30-day revenue at the end of last month, of every organisation charged since it began."""
-    month_end = F.col("usage_date") == add_days(month_start(as_of), -1)
-    series = trailing_revenue_daily(spark, folder, as_of)
-    return series.where(month_end).selectExpr("org_id", "org_last_30_days AS last_30_days").distinct()
+    return dev_tools.revenue_at_month_end(Warehouse(spark, folder).billing, month_start(as_of, -1))
 
 
 def compass_monthly_free_paid(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

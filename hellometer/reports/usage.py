@@ -93,3 +93,21 @@ def monthly_driver_trends(history: DataFrame) -> DataFrame:
     """Projects (``gid_count``) per month and driver family ``d``, with the smallest ``ts`` of its rows."""
     trends = distinct_projects(history, ["month", driver_family().alias("d")], "gid_count")
     return trends.selectExpr("year(month) AS y", "month(month) AS m", "d", "gid_count", "min_ts AS ts")
+
+
+def loadable_trends(usage: DataFrame, lookback: int = 6) -> DataFrame:
+    """The trend that loading all this monthly usage would leave.
+
+    A month with a malformed project id is refused, and the trend begins ``lookback`` months before the last other.
+    """
+    families = validate_project_ids(usage).groupBy("month", driver_family().alias("d")).agg(
+        F.count_distinct("gid").alias("gid_count"), F.min("ts").alias("ts"), F.bool_or("malformed_id").alias("bad")
+    )
+    # There is a row per month and family by now, so the windows can see them all.
+    return (
+        families.selectExpr("*", "collect_set(if(bad, month, NULL)) OVER () AS refused")
+        .where("NOT array_contains(refused, month)")
+        .selectExpr("*", "max(month) OVER () AS last_month")
+        .where(f"month >= add_months(last_month, {-lookback})")
+        .selectExpr("year(month) AS y", "month(month) AS m", "d", "gid_count", "ts")
+    )

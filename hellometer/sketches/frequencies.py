@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.functions.calendar import day_of, month_of
+from hellometer.session import materialize
 from hellometer.sources.catalog import DAILY_VENDOR, MONTHLY_VENDOR, Catalog
 
-NAME_SHARDS = 16
-
 
 def connection_percentiles(activity: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per month and driver, quantiles of the connections that a project opens in a day.
@@ -32,22 +31,20 @@ def heavy_applications(handshakes: DataFrame, catalog: Catalog, share: float = 0
     """The names, other than known vendor tools, that make up at least ``share`` of the named handshakes.
 
     None below half that share is returned, and counts are off by less than a quarter of it. Frequent-items
-    sketches find them in one pass without shuffling the long tail. Each name belongs to one of a fixed number
-    of shards, so that no single task has to merge every sketch.
+    sketches find them in one pass without shuffling the long tail. Each name belongs to one of as many shards
+    as there are shuffle partitions, so the merging of sketches spreads with the cluster.
     """
     threshold = 0.75 * share
     candidates = math.ceil(2 / share)
     # A sketch that tracks k names miscounts by at most 3.5 / k of its rows.
     tracked = math.ceil(3.5 / (share / 4))
+    shard_count = int(handshakes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
         handshakes.where("a IS NOT NULL")
         .where(~catalog.matches(DAILY_VENDOR, MONTHLY_VENDOR))
-        .groupBy(F.expr(f"pmod(hash(a), {NAME_SHARDS})"))
+        .groupBy(F.expr(f"pmod(hash(a), {shard_count}) AS shard"))
         .agg(F.count("*").alias("named"), F.expr(f"approx_top_k(a, {candidates}, {tracked}) AS top"))
     )
-    return (
-        shards.withColumn("named", F.sum("named").over(Window.partitionBy()))
-        .selectExpr("named", "inline(top) AS (a, approx_handshakes)")
-        .where(F.col("approx_handshakes") >= F.col("named") * threshold)
-        .drop("named")
-    )
+    shards = materialize(shards, "name-sketches")
+    enough = threshold * shards.agg(F.sum("named")).scalar()
+    return shards.selectExpr("inline(top) AS (a, approx_handshakes)").where(F.col("approx_handshakes") >= enough)

@@ -8,6 +8,8 @@ import pytest
 
 from hellometer.named_queries import named_queries
 from hellometer.reports.usage import monthly_driver_usage
+from hellometer.sketches.frequencies import heavy_applications
+from hellometer.sources import dump
 from hellometer.sources.inputs import FLAT_HANDSHAKES
 from tests.samples import CATALOG, on
 
@@ -62,3 +64,23 @@ def test_a_connector_report_reads_three_columns(spark, odd_folder, plan_of):
 def test_unnesting_named_fields_leaves_the_others_unread(spark, odd_folder, plan_of):
     [schema] = re.findall("ReadSchema: .*", plan_of(QUERIES["vendor_tool_usage"](spark, odd_folder)))
     assert "application" in schema and "platform" not in schema and "version" not in schema
+
+
+def test_revenue_at_month_end_is_one_aggregate(spark, odd_folder, plan_of):
+    plan = plan_of(QUERIES["trailing_revenue"](spark, odd_folder))
+    assert len(re.findall(r"\) Exchange", plan)) == 1 and not re.search("Window|Join", plan)
+
+
+def test_an_export_is_numbered_and_checked_for_repeats_without_shuffling_its_text(spark, tmp_path, plan_of):
+    (tmp_path / "export.jsonl").write_text('{"_id":{"$oid":"a"}}\n' * 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    checked = dump.mark_repeats(dump.parse_lines(dump.read_export(session, str(tmp_path))))
+    assert not re.search(r"\) Exchange", plan_of(checked))
+
+
+def test_name_sketches_have_as_many_shards_as_the_session_has_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    heavy = heavy_applications(session.range(5_000).selectExpr("string(id) AS a"), CATALOG)
+    assert session.read.parquet(*heavy.inputFiles()).count() == 40
