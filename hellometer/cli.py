@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from hellometer.functions.clients import FINGERPRINT_MODES
 from hellometer.named_queries import named_queries
 from hellometer.periods import as_day
-from hellometer.plans import daily, dev_tools, ingest, monthly, refresh
+from hellometer.plans import arrivals, daily, dev_tools, export, ingest, monthly, refresh, registry
 from hellometer.session import build_session
 from hellometer.sources.dump import read_export
 from hellometer.sources.tables import superseded_paths
@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> str | None:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> str | None:
-    failures = refresh.run_refresh(_warehouse(spark, options), options.output, options.as_of, options.jobs)
+    choices = (options.jobs, options.namespace, options.overlap_days, options.registry)
+    failures = refresh.run_refresh(_warehouse(spark, options), options.output, options.as_of, *choices)
     return "\n".join(f"the {job} job failed: {failure}" for job, failure in failures.items()) or None
 
 
@@ -51,6 +52,27 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
         dev_tools.backfill_dev_tools(*arguments)
 
 
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    arrivals.sync_daily(_warehouse(spark, options), options.output, options.as_of)
+
+
+def _migrate(spark: SparkSession, options: Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    lake = ingest.migrate_to_lake(warehouse.batches, warehouse.dump_lines, options.output)
+    if options.namespace:
+        lake.expose(options.namespace)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    for path in export.export_history(spark, options.output, options.months).paths(options.months):
+        print(path)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    for spec in (registry.REGISTRY, arrivals.SYNC_CHANGES):
+        spec.open(spark, options.output).compact()
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest.ingest_export(read_export(spark, options.export), options.output)
     ingest.ingest_outcomes(spark, options.output).groupBy("status").count().show()
@@ -62,7 +84,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> str | None:
     query = named_queries()[options.name]
-    given = {name: value for name in ("output", "as_of", "billing_start") if (value := getattr(options, name))}
+    names = ("output", "as_of", "billing_start", "start", "end", "overlap_days")
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
     if unknown := given.keys() - signature(query).parameters.keys():
         return f"{options.name} takes no {' or '.join(sorted(unknown))}"
     result = query(spark, options.input, **given)
@@ -79,7 +102,12 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.input, options.format)
+    return Warehouse(spark, options.input, options.format, dict(options.path), dict(options.table))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> ArgumentParser:
@@ -87,16 +115,38 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    job = ArgumentParser(add_help=False)
-    job.add_argument("--input", required=True, help="folder of the input tables")
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("--output", required=True, help="folder of the result tables")
+    job = ArgumentParser(add_help=False, parents=[stored])
+    job.add_argument("--input", help="folder of the input tables")
     job.add_argument("--format", default="parquet", help="their file format")
-    job.add_argument("--output", required=True, help="folder of the result tables")
+    several = {"type": _assignment, "action": "append", "default": []}
+    job.add_argument("--path", metavar="INPUT=PATH", help="read one input from another place", **several)
+    job.add_argument("--table", metavar="INPUT=NAME", help="read one input from a table of the catalogue", **several)
+    dated = ArgumentParser(add_help=False, parents=[job])
+    dated.add_argument("--as-of", type=as_day, default=datetime.now(UTC).date(), help="default: today, UTC")
 
-    command = commands.add_parser("refresh", parents=[job], help="run the regular jobs")
-    command.add_argument("--as-of", type=as_day, default=datetime.now(UTC).date(), help="default: today, UTC")
+    command = commands.add_parser("refresh", parents=[dated], help="run the regular jobs")
     command.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=list(refresh.JOBS))
+    command.add_argument("--namespace", help="make the results readable by name in this namespace of the catalogue")
+    command.add_argument("--overlap-days", type=int, default=0, help="daily: load this many complete days again")
+    command.add_argument("--registry", action="store_true", help="connectors: take first uses from the registry")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("sync", parents=[dated], help="merge newly stored batches into the daily tables")
+    command.set_defaults(run=_sync)
+
+    command = commands.add_parser("migrate", parents=[job], help="move source and export into one flat lake table")
+    command.add_argument("--namespace", help="make the lake readable by name in this namespace of the catalogue")
+    command.set_defaults(run=_migrate)
+
+    command = commands.add_parser("export", parents=[stored], help="write the monthly history as JSON documents")
+    command.add_argument("--months", nargs="+", type=as_day, help="their first days; default: all")
+    command.set_defaults(run=_export)
+
+    command = commands.add_parser("compact", parents=[stored], help="merge the folders that batch jobs have appended")
+    command.set_defaults(run=_compact)
+
     command = commands.add_parser("backfill", parents=[job], help="load or reload a range of days or months")
     command.add_argument("job", choices=["daily", "monthly", "dev_tools"])
     command.add_argument("--start", type=as_day, required=True, help="first day")
@@ -113,21 +163,20 @@ def _parser() -> ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command.set_defaults(run=_stream)
 
-    command = commands.add_parser("ingest", help="read a JSON-lines export of handshake batches")
+    command = commands.add_parser("ingest", parents=[stored], help="read a JSON-lines export of handshake batches")
     command.add_argument("export", help="its file or folder")
-    command.add_argument("--output", required=True, help="folder of the result tables")
     command.set_defaults(run=_ingest)
 
     command = commands.add_parser("query", help="run a named query")
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("--input", required=True, help="folder of the input tables, as Parquet")
     command.add_argument("--output", help="folder for the tables that the query stores")
-    command.add_argument("--as-of", type=as_day)
-    command.add_argument("--billing-start", type=as_day)
+    for option in ("--as-of", "--billing-start", "--start", "--end"):
+        command.add_argument(option, type=as_day)
+    command.add_argument("--overlap-days", type=int)
     command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     command.set_defaults(run=_query)
 
-    command = commands.add_parser("superseded", help="list the folders that no table uses any more")
-    command.add_argument("--output", required=True, help="folder of the result tables")
+    command = commands.add_parser("superseded", parents=[stored], help="list the folders that no table uses any more")
     command.set_defaults(run=_superseded)
     return parser

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from hellometer.operators.filters import in_event_range
+from hellometer.periods import month_start
+from hellometer.plans import registry
 from hellometer.reports import connectors
 from hellometer.session import cached
 from hellometer.sources.tables import TableSpec, replace_together, split_by
@@ -36,13 +39,25 @@ BIC_CLUSTERS = TableSpec(
 CONNECTOR_TABLES = (*NEW_VS_EXISTING.values(), *WEEKLY.values(), KAFKA_ROLES, BIC_CLUSTERS)
 
 
-def run_connectors(warehouse: Warehouse, output: str, as_of: date) -> None:
-    """Refresh all seven tables from one scan. None is published until all are written."""
-    with cached(connectors.connector_digest(warehouse.handshakes, warehouse.catalog)) as events:
+def run_connectors(warehouse: Warehouse, output: str, as_of: date, use_registry: bool = False) -> None:
+    """Refresh all seven tables from one scan. None is published until all are written.
+
+    First uses take a scan of all history. ``use_registry`` keeps them in the registry instead, and bounds the scan
+    to the reported periods.
+    """
+    handshakes, clusters, catalog = warehouse.handshakes, warehouse.clusters, warehouse.catalog
+    if use_registry:
+        registry.register_arrivals(handshakes, output)
+        handshakes = in_event_range(handshakes, min(month_start(as_of, -6), connectors.KAFKA_ROLES_SINCE))
+    with cached(connectors.connector_digest(handshakes, catalog)) as events:
+        if use_registry:
+            new_vs_existing = registry.new_vs_existing_by_registry(events, catalog, output, as_of)
+        else:
+            new_vs_existing = connectors.new_vs_existing(events, as_of)
         contents = {
-            **split_by(connectors.new_vs_existing(events, as_of), "connector", NEW_VS_EXISTING),
+            **split_by(new_vs_existing, "connector", NEW_VS_EXISTING),
             **split_by(connectors.weekly_active_projects(events, as_of), "connector", WEEKLY),
             KAFKA_ROLES: connectors.kafka_sink_source_monthly(events),
-            BIC_CLUSTERS: connectors.bic_active_clusters(warehouse.clusters, as_of),
+            BIC_CLUSTERS: connectors.bic_active_clusters(clusters, as_of),
         }
         replace_together(contents, output)

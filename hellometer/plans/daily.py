@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from itertools import batched
 
@@ -17,7 +19,8 @@ from hellometer.periods import add_days, as_day, days_in
 from hellometer.reports import usage
 from hellometer.session import cached
 from hellometer.sources.catalog import Catalog
-from hellometer.sources.tables import Table, TableSpec, replace_partitions_together, text_columns
+from hellometer.sources.files import Folder
+from hellometer.sources.tables import TableSpec, replace_partitions_together, text_columns
 from hellometer.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,20 +30,43 @@ _SHARED_COLUMNS = f"{text_columns(usage.CONFIG)}, day int, month int, year int,
 INTERNAL_DAILY = TableSpec("stats_internal_daily", f"{_SHARED_COLUMNS}, a string", "usage_date")
 EXTERNAL_DAILY = TableSpec("stats_external_daily", f"{_SHARED_COLUMNS}, {text_columns(PARSED)}", "usage_date")
 
+_LOADS = "_daily_loads"
+
 
 def run_daily(warehouse: Warehouse, output: str, as_of: date, overlap_days: int = 0) -> list[str]:
-    """Load the full days since the stored tables end, and return the days that had rows.
+    """Load the full days that are not complete in the stored tables, and return those that had rows.
 
-    The last ``overlap_days`` stored days are loaded again, which takes in batches that were stored late.
+    The last ``overlap_days`` complete days are loaded again, which takes in batches that were stored late.
     """
-    external = EXTERNAL_DAILY.open(warehouse.spark, output)
-    return load_days(pending_rows(warehouse.batches, external, as_of, overlap_days), warehouse.catalog, output)
+    return load_days(pending_rows(warehouse.batches, output, as_of, overlap_days), warehouse.catalog, output)
+
+
+def pending_rows(source: DataFrame, output: str, as_of: date, overlap_days: int = 0) -> DataFrame:
+    """The rows before today that lie after the external table's last complete day, or on an incomplete one."""
+    if overlap_days < 0:
+        raise ValueError("overlap_days cannot be negative")
+    external, complete = EXTERNAL_DAILY.open(source.sparkSession, output), complete_days(source.sparkSession, output)
+    latest = high_water_mark(external.read(complete[-1:])) if complete else None
+    if latest is None:
+        return in_event_range(source, end=as_of)
+    mark = add_days(latest.date(), 1 - overlap_days)
+    gaps = [day for day in map(as_day, set(external.partitions()) - set(complete)) if day < mark]
+    pending = in_event_range(source, min(gaps, default=mark), as_of)
+    return pending.where((day_of() >= mark) | day_of().isin(gaps)) if gaps else pending
+
+
+def complete_days(spark: SparkSession, output: str) -> list[str]:
+    """The stored days that a load has finished in both tables. Other jobs may store a day without completing it."""
+    recorded = Folder(spark, f"{output}/{_LOADS}").latest_record().get("days", [])
+    return sorted(set(recorded) & set(EXTERNAL_DAILY.open(spark, output).partitions()))
 
 
-def pending_rows(source: DataFrame, target: Table, as_of: date, overlap_days: int = 0) -> DataFrame:
-    """Rows from the midnight after the target's latest ``ts`` up to today; all before today if it is empty."""
-    latest = high_water_mark(target.read(target.partitions()[-1:]))
-    return in_event_range(source, add_days(latest.date(), 1 - overlap_days) if latest else None, as_of)
+def record_complete(spark: SparkSession, output: str, days: Iterable[str]) -> None:
+    loads = Folder(spark, f"{output}/{_LOADS}")
+    record = loads.latest_record()
+    known = record.get("days", [])
+    if added := set(days) - set(known):
+        loads.add_record({"days": sorted([*known, *added])}, after=record)
 
 
 def backfill_daily(
@@ -56,7 +82,7 @@ def backfill_daily(
     The range is published in pieces, oldest first, so a stop loses one piece of work and leaves no gap behind
     the newest stored day. ``resume`` skips the days that are complete instead of replacing them.
     """
-    complete = set(EXTERNAL_DAILY.open(warehouse.spark, output).partitions()) if resume else set()
+    complete = set(complete_days(warehouse.spark, output)) if resume else set()
     pending = [day for day in days_in(as_day(start), as_day(end)) if str(day) not in complete]
     loaded = []
     for days in batched(pending, days_per_load):
@@ -69,13 +95,14 @@ def backfill_daily(
 
 def load_days(batches: DataFrame, catalog: Catalog, output: str) -> list[str]:
     """Replace, in both tables, the days for which the batches give rows. They must cover whole days."""
-    with cached(usage.daily_usage(unnest_entries(batches), catalog)) as rollup:
-        # The external table says which days are complete, so it is published last.
+    # One shuffle gathers the days for both tables, before the parsed columns make the rows wider.
+    with cached(usage.daily_usage(unnest_entries(batches), catalog).hint("rebalance", "usage_date")) as rollup:
         contents = {
-            INTERNAL_DAILY: usage.daily_internal_tools(rollup),
-            EXTERNAL_DAILY: usage.daily_external_apps(rollup, catalog),
+            replace(INTERNAL_DAILY, rebalance=False): usage.daily_internal_tools(rollup),
+            replace(EXTERNAL_DAILY, rebalance=False): usage.daily_external_apps(rollup, catalog),
         }
         days = replace_partitions_together(contents, output)
+    record_complete(batches.sparkSession, output, days)
     log.info("loaded %d days into the daily tables", len(days))
     return days
 

@@ -13,14 +13,20 @@ from hellometer.operators.entries import unnest_entries
 from hellometer.session import cached
 from hellometer.sources import dump
 from hellometer.sources.catalog import Catalog, Profile
-from hellometer.sources.inputs import HANDSHAKE_COLUMNS, NESTED_HANDSHAKES
+from hellometer.sources.inputs import (
+    FLAT_HANDSHAKES,
+    FLAT_NAMES,
+    FLATTENED_BATCHES,
+    HANDSHAKE_COLUMNS,
+    NESTED_HANDSHAKES,
+    STORED_AT,
+)
 from hellometer.sources.tables import Table, TableSpec, already_grouped, replace_as_one, text_columns
 
 ACCEPTED_BATCHES = TableSpec("dump_batches", f"{NESTED_HANDSHAKES.schema}, line_no bigint")
 QUARANTINED_LINES = TableSpec("dump_quarantine", "line_no bigint, line string, problem string")
-FLAT_LAKE = TableSpec(
-    "handshakes_lake", f"batch_id string, entry_no int, {HANDSHAKE_COLUMNS}, event_date date", "event_date"
-)
+FLAT_LAKE = TableSpec(FLATTENED_BATCHES.name, FLATTENED_BATCHES.schema, "event_date")
+WAREHOUSE_LAKE = TableSpec(FLAT_HANDSHAKES.name, FLAT_HANDSHAKES.schema, "processed_date")
 ENRICHED_HANDSHAKES = TableSpec(
     "handshakes_enriched", f"{HANDSHAKE_COLUMNS}, processed_date string, {text_columns(PARSED)}"
 )
@@ -69,6 +75,20 @@ def load_flat_lake(batches: DataFrame, output: str) -> Table:
     return lake
 
 
+def migrate_to_lake(batches: DataFrame, lines: DataFrame, output: str) -> Table:
+    """Replace the lake by the handshakes of the source and of an export, in the warehouse's own layout.
+
+    A handshake arrives on the day on which its batch was stored. Unusable lines are quarantined.
+    """
+    spark = batches.sparkSession
+    ingest_export(lines, output)
+    both = batches.unionByName(NESTED_HANDSHAKES.normalize(ACCEPTED_BATCHES.open(spark, output).read()))
+    dated = both.selectExpr("*", f"string(date({STORED_AT})) AS processed_date")
+    lake = replace(WAREHOUSE_LAKE, rebalance=not already_grouped(dated, dated["processed_date"])).open(spark, output)
+    lake.replace(unnest_entries(dated).withColumnsRenamed(FLAT_NAMES))
+    return lake
+
+
 def enrich_table(handshakes: DataFrame, catalog: Catalog, output: str, profile: Profile = "monthly") -> Table:
     """Store every handshake with what its platform text says. Nothing is shuffled."""
     table = ENRICHED_HANDSHAKES.open(handshakes.sparkSession, output)

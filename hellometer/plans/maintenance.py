@@ -49,6 +49,11 @@ def purge_external(table: Table, catalog: Catalog, start: date, end: date) -> No
     table.publish(table.stage(survivors), drop=days)
 
 
+def delete_days(table: Table, start: date, end: date) -> None:
+    """Take all rows of ``[start, end)`` out of a table that is partitioned by day, without reading any."""
+    table.publish({}, drop=days_in(start, end))
+
+
 def stage_external_apps(batches: DataFrame, catalog: Catalog, output: str) -> None:
     """Fill the staging table with enriched customer rows that still name their application."""
     rollup = usage.daily_client_rollup(filters.external_rows(unnest_entries(batches), catalog), catalog)
@@ -56,7 +61,10 @@ def stage_external_apps(batches: DataFrame, catalog: Catalog, output: str) -> No
 
 
 def regroup_staging(spark: SparkSession, output: str) -> Table:
-    """Collapse the stored staging table into the external daily table, replacing the staged days."""
+    """Collapse the stored staging table into the external daily table, replacing the staged days.
+
+    That completes no day, so the daily job still loads those that it hasn't loaded itself.
+    """
     target = REGROUPED_DAILY.open(spark, output)
     target.replace_partitions(usage.regroup_enriched(EXTERNAL_STAGING.open(spark, output).read()))
     return target

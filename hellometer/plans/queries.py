@@ -11,10 +11,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hellometer.functions.clients import driver_family
 from hellometer.functions.platform import PARSED
-from hellometer.operators.filters import connector_events
-from hellometer.periods import DEFAULT_AS_OF, add_days, month_start
-from hellometer.plans import connectors, daily, dev_tools, ingest, maintenance, monthly, refresh, registry
+from hellometer.operators.filters import connector_events, customer_handshakes, in_event_range, in_monthly_loads
+from hellometer.periods import DEFAULT_AS_OF, add_days, as_day, month_start
+from hellometer.plans import (
+    arrivals,
+    connectors,
+    daily,
+    dev_tools,
+    export,
+    ingest,
+    maintenance,
+    monthly,
+    refresh,
+    registry,
+)
 from hellometer.reports import connectors as connector_reports
 from hellometer.reports.usage import CONFIG
 from hellometer.session import cached, literal_rows, output_folder, scratch_folder
@@ -25,11 +37,25 @@ from hellometer.sources.warehouse import Warehouse
 
 
 def daily_usage_job(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    start: date | str | None = None,
+    end: date | str | None = None,
+    overlap_days: int | None = None,
 ) -> DataFrame:
-    """Load the full days that are due, and return the vendor-tool and the customer-application table."""
-    output = output_folder(spark, output)
-    daily.run_daily(Warehouse(spark, folder), output, as_of)
+    """Load the full days before today, and return the vendor-tool and the customer-application table.
+
+    A rerun replaces its days, and so takes in batches that were stored late. ``start`` and ``end`` narrow them;
+    so does ``overlap_days``, to the days that are due and that many before.
+    """
+    warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
+    end = as_day(end or as_of)
+    batches = in_event_range(warehouse.batches, start and as_day(start), end)
+    if overlap_days is not None:
+        batches = daily.pending_rows(batches, output, end, overlap_days)
+    daily.load_days(batches, warehouse.catalog, output)
     return daily.read_daily(spark, output).select("audience", *CONFIG, "a", "day", "month", "year", "ts", *PARSED)
 
 
@@ -242,8 +268,54 @@ def late_rows_merge(spark: SparkSession, folder: str, output: str | None = None)
 def registry_new_vs_existing(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """New and existing connector projects by the registry of first uses, which is seeded if it is empty."""
+    """New and existing connector projects by the registry of first uses, which first takes in what has arrived."""
+    warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
+    registry.register_arrivals(warehouse.handshakes, output)
+    events = connector_events(warehouse.handshakes, warehouse.catalog, connectors.NEW_VS_EXISTING)
+    return registry.new_vs_existing_by_registry(events, warehouse.catalog, output, as_of)
+
+
+def daily_arrival_sync(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF, weeks: int = 3
+) -> DataFrame:
+    """Sync the daily tables by storage time once a week, and return what each run changed on each day."""
+    warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
+    for back in reversed(range(weeks)):
+        arrivals.sync_daily(warehouse, output, add_days(as_of, -7 * back))
+    return arrivals.SYNC_CHANGES.open(spark, output).read()
+
+
+def lake_migration_job(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF, months: int = 3
+) -> DataFrame:
+    """Move source and export into one lake, load the last months from it alone, and return the trend with its rows."""
+    warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
+    # A migration is rehearsed before it is run; the second build replaces the first.
+    for _ in range(2):
+        lake = ingest.migrate_to_lake(warehouse.batches, warehouse.dump_lines, output)
+    migrated = Warehouse(spark, folder, paths={lake.spec.name: lake.path})
+    _load_last_months(migrated, output, as_of, months)
+
+    def per_family(rows: DataFrame, name: str) -> DataFrame:
+        keys = F.year("ts").alias("y"), F.month("ts").alias("m"), driver_family().alias("d")
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+    loaded = in_monthly_loads(migrated.handshakes, month_start(as_of, -months), month_start(as_of))
+    return (
+        monthly.TRENDS.open(spark, output)
+        .read()
+        .join(per_family(monthly.HISTORY.open(spark, output).read(), "usage_rows"), ["y", "m", "d"])
+        .join(per_family(customer_handshakes(loaded, migrated.catalog), "handshakes"), ["y", "m", "d"], "left")
+    )
+
+
+def result_documents_export(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load every full month, export the history as JSON documents, and return them as read back."""
     warehouse, output = Warehouse(spark, folder), output_folder(spark, output)
-    if not registry.REGISTRY.open(spark, output).partitions():
-        registry.register_delivery(warehouse.handshakes, 0, output)
-    return registry.new_vs_existing_by_registry(warehouse.handshakes, warehouse.catalog, output, as_of)
+    end = month_start(as_of)
+    start = in_event_range(warehouse.handshakes, end=end).agg(F.trunc(F.min("ts"), "month")).first()[0]
+    if start is not None:
+        monthly.load_months(warehouse.handshakes, warehouse.catalog, output, start, end)
+    return export.from_documents(export.export_history(spark, output).read())

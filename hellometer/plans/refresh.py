@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hellometer.plans import connectors, daily, dev_tools, monthly
 from hellometer.session import in_parallel
+from hellometer.sources.inputs import UnusableInput
 from hellometer.sources.tables import TableSpec
 from hellometer.sources.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    run: Callable[[Warehouse, str, date], object]
+    run: Callable[..., object]
     tables: tuple[TableSpec, ...]
 
 
@@ -32,25 +33,37 @@ JOBS = {
 
 
 def run_refresh(
-    warehouse: Warehouse, output: str, as_of: date, jobs: Iterable[str] = tuple(JOBS)
+    warehouse: Warehouse,
+    output: str,
+    as_of: date,
+    jobs: Iterable[str] = tuple(JOBS),
+    namespace: str | None = None,
+    overlap_days: int = 0,
+    use_registry: bool = False,
 ) -> dict[str, Exception]:
     """Run the named jobs side by side and return the failures by job.
 
     The jobs share no table, so one that fails holds up no other, and after a stop the whole refresh can
-    simply be started again.
+    simply be started again. With a ``namespace``, their tables can be read there by name. A job whose input is
+    unusable writes nothing. ``overlap_days`` goes to the daily job, and ``use_registry`` to the connector job.
     """
     chosen = {name: JOBS[name] for name in jobs}
+    options = {"daily": {"overlap_days": overlap_days}, "connectors": {"use_registry": use_registry}}
 
     def attempt(name: str) -> Exception | None:
         try:
-            chosen[name].run(warehouse, output, as_of)
+            chosen[name].run(warehouse, output, as_of, **options.get(name, {}))
         except Exception as failure:
             log.exception("the %s job failed", name)
             return failure
         return None
 
-    outcomes = zip(chosen, in_parallel(warehouse.spark, attempt, chosen))
-    return {name: failure for name, failure in outcomes if failure is not None}
+    outcomes = dict(zip(chosen, in_parallel(warehouse.spark, attempt, chosen)))
+    if namespace:
+        started = [job for name, job in chosen.items() if not isinstance(outcomes[name], UnusableInput)]
+        tables = [spec.open(warehouse.spark, output) for job in started for spec in job.tables]
+        in_parallel(warehouse.spark, lambda table: table.expose(namespace), tables)
+    return {name: failure for name, failure in outcomes.items() if failure is not None}
 
 
 def table_sizes(spark: SparkSession, output: str) -> DataFrame:

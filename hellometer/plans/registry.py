@@ -1,6 +1,7 @@
-"""A stored registry of each project's first and last use of each driver, kept up delivery by delivery.
+"""A stored registry of each project's first and last use of each driver.
 
-With it, telling new projects from existing ones needs no scan of all history.
+With it, telling new projects from existing ones needs no scan of all history. Each delivery appends its own
+aggregates, which are combined when the registry is read or compacted.
 """
 
 from __future__ import annotations
@@ -10,54 +11,79 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hellometer.functions.calendar import month_of
+from hellometer.functions.calendar import arrival_day, month_of
 from hellometer.operators import filters
 from hellometer.operators.aggregates import first_seen
 from hellometer.periods import month_start
 from hellometer.reports.connectors import status_counts, with_status
+from hellometer.session import collect_at_most
 from hellometer.sources.catalog import DRIVER_CONNECTORS, Catalog
-from hellometer.sources.tables import Batch, TableSpec
+from hellometer.sources.files import Folder
+from hellometer.sources.tables import MAX_PARTITIONS, Batch, TableSpec
+
+
+def _combine(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("gid", "d").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("handshakes").alias("handshakes"),
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
+    )
+
 
 REGISTRY = TableSpec(
     "first_seen_registry",
     """gid string, d string, first_ts timestamp, last_ts timestamp, handshakes bigint,
     first_delivery int, last_delivery int""",
+    combine=_combine,
 )
 
 
 def register_delivery(handshakes: DataFrame, delivery: int, output: str) -> None:
     """Merge a numbered delivery into the registry, in any order and exactly once.
 
-    The number is published in the same step as the merged rows, so neither a delivery that is sent again nor
-    a restart after a stop counts its handshakes twice.
+    The number is published in the same step as the rows, so neither a delivery that is sent again nor a restart
+    after a stop counts its handshakes twice.
     """
-    uses = filters.attributable(handshakes).where("d IS NOT NULL")
-    entries = uses.selectExpr("gid", "d", "ts AS first_ts", "ts AS last_ts", "1L AS handshakes")
-    entries = entries.withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
-    REGISTRY.open(handshakes.sparkSession, output).upsert(entries, _combine, Batch(f"delivery {delivery}"))
+    REGISTRY.open(handshakes.sparkSession, output).append(_entries(handshakes, delivery), Batch(f"delivery {delivery}"))
+
+
+def register_arrivals(handshakes: DataFrame, output: str) -> None:
+    """Bring the first and last uses up to date with a table that only gains rows.
+
+    Rows are counted per day of arrival, which file footers answer if the table is in folders by that day, and only
+    the days whose count has changed are read. A day may so be read again, so this adds nothing to ``handshakes``.
+    """
+    marks, day = Folder(handshakes.sparkSession, f"{output}/_registered"), F.coalesce(arrival_day(), F.lit("other"))
+    mark = marks.latest_record()
+    counts = dict(collect_at_most(handshakes.groupBy(day).count(), MAX_PARTITIONS, "the list of arrival days"))
+    unseen = [name for name, rows in counts.items() if mark.get("rows", {}).get(name) != rows]
+    if unseen:
+        REGISTRY.open(handshakes.sparkSession, output).append(_entries(handshakes.where(day.isin(unseen)), None))
+        marks.add_record({"rows": counts}, after=mark)
 
 
 def new_vs_existing_by_registry(
-    handshakes: DataFrame, catalog: Catalog, output: str, as_of: date, months: int = 6
+    events: DataFrame, catalog: Catalog, output: str, as_of: date, months: int = 6
 ) -> DataFrame:
-    """The Spark and Kafka new-versus-existing report, reading handshakes of the reported months only.
+    """The Spark and Kafka new-versus-existing report, from the connector events of the reported months only.
 
-    It equals the report over all history as long as the registry has taken every delivery.
+    It fails on a use that is earlier than any that the registry knows, rather than call its project new.
     """
     pair = ["connector", "gid"]
     start, end = month_start(as_of, -months), month_start(as_of)
-    counted = filters.attributable(filters.in_arrival_range(filters.in_event_range(handshakes, start, end), start, end))
-    events = filters.connector_events(counted, catalog, DRIVER_CONNECTORS).withColumn("month", month_of())
-    registered = REGISTRY.open(handshakes.sparkSession, output).read().withColumnRenamed("first_ts", "ts")
+    counted = filters.attributable(filters.in_arrival_range(filters.in_event_range(events, start, end), start, end))
+    counted = counted.where(F.col("connector").isin(*DRIVER_CONNECTORS)).withColumn("month", month_of())
+    registered = REGISTRY.open(events.sparkSession, output).read().withColumnRenamed("first_ts", "ts")
     first_uses = first_seen(filters.connector_events(registered, catalog, DRIVER_CONNECTORS), pair, "first_use")
-    return status_counts(with_status(first_seen(events, [*pair, "month"], "ts").join(first_uses, pair, "left")))
+    checked = F.expr("if(first_use <= ts, first_use, raise_error('the registry is older than the handshakes'))")
+    monthly = first_seen(counted, [*pair, "month"], "ts").join(first_uses, pair, "left")
+    return status_counts(with_status(monthly.withColumn("first_use", checked)))
 
 
-def _combine(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("gid", "d").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("handshakes").alias("handshakes"),
-        F.min("first_delivery").alias("first_delivery"),
-        F.max("last_delivery").alias("last_delivery"),
-    )
+def _entries(handshakes: DataFrame, delivery: int | None) -> DataFrame:
+    uses = filters.attributable(handshakes).where("d IS NOT NULL")
+    number, counted = F.lit(delivery).cast("int"), F.lit(int(delivery is not None))
+    marks = {"handshakes": counted, "first_delivery": number, "last_delivery": number}
+    return _combine(uses.selectExpr("gid", "d", "ts AS first_ts", "ts AS last_ts").withColumns(marks))

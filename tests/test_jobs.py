@@ -4,8 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from hellometer.plans import connectors, daily, dev_tools, ingest, maintenance, monthly, refresh, registry
+from hellometer.plans import (
+    arrivals,
+    connectors,
+    daily,
+    dev_tools,
+    ingest,
+    maintenance,
+    monthly,
+    queries,
+    refresh,
+    registry,
+)
 from hellometer.quality import catalog_gaps, validation
+from hellometer.reports.queries import monthly_driver_trends
+from hellometer.sources.warehouse import Warehouse
+from tests.comparing import assert_same_table
 from tests.samples import (
     AS_OF,
     CATALOG,
@@ -205,3 +219,100 @@ def test_unreadable_platforms_are_stored_until_they_no_longer_occur(spark, wareh
     assert values(table.read()) == [(JAVA, "Java/x", 2)]
     catalog_gaps.report_parse_failures(warehouse_of(handshakes=rows[2:]).handshakes, CATALOG, output)
     assert table.read().isEmpty()
+
+
+def test_any_arrival_text_survives_validation_unchanged(spark, warehouse_of, output):
+    texts = ["2020-10-05", "2020-10-05\n", "2020-10-05" + " " * 300, "2020-10-05/../é\0"]
+    rows = [handshake("2020-10-05", arrived=text) for text in texts]
+    validation.validate_handshakes(warehouse_of(handshakes=rows).handshakes, CATALOG, output)
+    assert values(validation.validation_summary(spark, output)) == [(text, "ok", 1, 0) for text in texts]
+    assert len(validation.VALID_HANDSHAKES.open(spark, output).partitions()) == 2
+
+
+@pytest.mark.parametrize("resumed_backfill", [False, True])
+def test_days_that_only_a_regroup_stored_are_still_loaded(spark, warehouse_of, output, resumed_backfill):
+    warehouse = warehouse_of(batches=november(2, 9, 10, 18))
+    daily.backfill_daily(warehouse, output, "20201109", "20201110")
+    queries.regroup_enriched_staging(spark, warehouse.folder, output)
+    if resumed_backfill:
+        loaded = daily.backfill_daily(warehouse, output, "20201101", "20201119", resume=True)
+    else:
+        loaded = daily.run_daily(warehouse, output, on("2020-11-19"))
+    assert loaded == ["2020-11-02", "2020-11-10", "2020-11-18"]
+    assert stored_days(spark, output) == complete(2, 9, 10, 18)
+
+
+def test_a_rerun_of_the_daily_query_takes_in_late_batches_of_its_own_days(spark, warehouse_of, output):
+    queries.daily_usage_job(spark, warehouse_of(batches=november(1, 2, entries=[entry()])).folder, output)
+    later = warehouse_of(batches=november(1, 2, entries=[entry(), entry(GO)])).folder
+    assert values(queries.daily_usage_job(spark, later, output, overlap_days=0), "day") == [1, 2]
+    assert values(queries.daily_usage_job(spark, later, output, start="20201101", end="20201102"), "day") == [1, 1, 2]
+    assert values(queries.daily_usage_job(spark, later, output), "day") == [1, 1, 2, 2]
+
+
+def stored_on(day: str) -> str:
+    """A batch id that says that the batch was stored at that time."""
+    return f"{int(at(day).timestamp()):08X}{0:016x}"
+
+
+def test_a_sync_takes_a_late_batch_once_across_a_stop(spark, warehouse_of, output, stop_before_publishing):
+    late = batch("2020-11-02 10:00", [entry(), entry(GO)], batch_id=stored_on("2020-11-04"))
+    other_project = batch("2020-11-02 08:00", [entry()], oid(2), stored_on("2020-11-05"))
+    warehouse = warehouse_of(batches=[*november(1, 2, 4), late, other_project])
+    arrivals.sync_daily(warehouse, output, on("2020-11-04"))
+    untouched = daily.EXTERNAL_DAILY.open(spark, output).paths(["2020-11-01"])
+    with stop_before_publishing(daily.EXTERNAL_DAILY.name):
+        arrivals.sync_daily(warehouse, output, AS_OF)
+    for _ in range(2):
+        arrivals.sync_daily(warehouse, output, AS_OF)
+
+    changes = arrivals.SYNC_CHANGES.open(spark, output).read().where(f"run_date = '{AS_OF}'")
+    assert values(changes, "day(usage_date)", "* EXCEPT (run_date, usage_date)") == [
+        (2, "external", 2, 1, 3, 1, True),
+        (4, "external", 1, 0, 1, 1, False),
+        (4, "internal", 1, 0, 1, 1, False),
+    ]
+    assert daily.EXTERNAL_DAILY.open(spark, output).paths(["2020-11-01"]) == untouched
+    daily.run_daily(warehouse, f"{output}-clean", AS_OF)
+    assert_same_table(daily.read_daily(spark, output), daily.read_daily(spark, f"{output}-clean"))
+
+
+def test_the_registry_takes_in_new_and_late_rows_before_it_reports(spark, warehouse_of, output):
+    rows = [handshake("2020-06-10", oid(1), SPARK)]
+    queries.registry_new_vs_existing(spark, warehouse_of(handshakes=rows).folder, output).collect()
+    rows += [handshake(day, oid(number), SPARK) for day in ("2020-09-10", "2020-10-10") for number in (2, 3)]
+    rows += [handshake("2020-01-05", oid(number), SPARK, arrived=day) for number, day in [(1, "2020-06-10"), (3, None)]]
+    report = queries.registry_new_vs_existing(spark, warehouse_of(handshakes=rows).folder, output)
+    assert values(report, "month", "new_projects", "existing_projects") == [(6, 0, 1), (9, 1, 1), (10, 0, 2)]
+
+
+def test_a_registry_that_lacks_a_use_is_refused(warehouse_of, output):
+    events = warehouse_of(handshakes=[handshake("2020-10-10", d=SPARK)]).handshakes.selectExpr("*", "'spark' connector")
+    with pytest.raises(Exception, match="registry is older"):
+        registry.new_vs_existing_by_registry(events, CATALOG, output, AS_OF).collect()
+
+
+def test_a_small_delivery_appends_only_itself_until_the_registry_is_compacted(spark, warehouse_of, output):
+    many = warehouse_of(handshakes=[handshake("2020-09-10", oid(number)) for number in range(50)]).handshakes
+    registry.register_delivery(many, 1, output)
+    registry.register_delivery(many.limit(1), 2, output)
+    table = registry.REGISTRY.open(spark, output)
+    assert [spark.read.parquet(path).count() for path in table.paths()] == [50, 1]
+    table.compact()
+    registry.register_delivery(many, 1, output)
+    assert len(table.paths()) == 1 and values(table.read(), "handshakes") == [1] * 49 + [2]
+
+
+def test_the_connector_job_gives_the_same_tables_by_the_registry(spark, data_folder, output):
+    warehouse = Warehouse(spark, data_folder("sf0.01"))
+    connectors.run_connectors(warehouse, output, AS_OF, use_registry=True)
+    connectors.run_connectors(warehouse, f"{output}-plain", AS_OF)
+    for spec in connectors.CONNECTOR_TABLES:
+        assert_same_table(spec.open(spark, output).read(), spec.open(spark, f"{output}-plain").read())
+
+
+def test_the_unstored_trend_leaves_out_the_months_that_the_job_refuses(spark, data_folder):
+    folder, as_of = data_folder("sf0.01"), on("2020-03-18")
+    trends = monthly_driver_trends(spark, folder, as_of)
+    assert_same_table(trends, queries.monthly_trends_job(spark, folder, as_of=as_of))
+    assert set(values(trends, "m")) == {11, 1}
