@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hellometer.llm.arrays import bounds_of, pack, unpack
+from hellometer.llm.arrays import Groups, bounds_of, pack, run_starts, unpack
 from hellometer.llm.bundles import Bundles, store_blocks
 
 _ADDRESS = [("topic", pa.string()), ("level", pa.int64()), ("part", pa.int64()), ("sender", pa.int64())]
@@ -86,7 +86,7 @@ def _route(questions: DataFrame, topics: dict[str, Topic], hops: Sequence[int])
 
     def pass_on(blocks: pa.Table) -> pa.Table:
         received, first = _Received(blocks, topics), blocks.select(["topic", "level", "relay"]).to_pylist()[0]
-        combined = Question(first["topic"], first["level"], received.keys, received.totals())
+        combined = Question(first["topic"], first["level"], received.groups.keys, received.totals())
         return _blocks([combined], first["relay"], hops[1])
 
     def hand_back(blocks: pa.Table, onward: pa.Table) -> pa.Table:
@@ -109,7 +109,7 @@ def _blocks(questions: Iterable[Question], sender: int, parts: int) -> pa.Table:
     for topic, level, keys, shares in questions:
         shares = _narrowed(np.stack(shares))
         part_of = (keys >> 32) * np.uint64(parts) >> 32
-        bounds = np.append(_run_starts(part_of), len(keys))
+        bounds = np.append(run_starts(part_of), len(keys))
         for start, end in zip(bounds[:-1], bounds[1:]):
             content = pack(keys[start:end]), pack(shares[:, start:end].ravel())
             blocks.append(dict(zip(_QUESTIONS.names, (topic, level, int(part_of[start]), sender, *content))))
@@ -123,23 +123,17 @@ class _Received:
         self._blocks, self.topic = blocks, topics[blocks["topic"][0].as_py()]
         keys = [unpack(block.as_py()) for block in blocks["keys"]]
         self._sizes = [len(block) for block in keys]
-        keys = np.concatenate(keys)
-        self._order = np.argsort(keys)
-        keys = keys[self._order]
-        self._firsts = _run_starts(keys)
-        self.keys = keys[self._firsts]
+        self.groups = Groups(np.concatenate(keys))
 
     def totals(self) -> np.ndarray:
         blocks = zip(self._blocks["shares"], self._sizes)
         shares = np.hstack([unpack(block.as_py()).reshape(-1, size) for block, size in blocks])
-        combine = self.topic.combine.reduceat
-        return np.stack([combine(measure[self._order].astype(np.int64), self._firsts) for measure in shares])
+        ordered = shares.take(self.groups.order, axis=1)
+        return np.stack([self.topic.combine.reduceat(row.astype(np.int64), self.groups.firsts) for row in ordered])
 
     def replies(self, values: np.ndarray, nonzero: int, total: float) -> pa.Table:
         """Each sender's values. The tally goes with the first reply alone, so that it is counted once."""
-        values = _narrowed(values)
-        asked = np.empty(len(self._order), values.dtype)
-        asked[self._order] = np.repeat(values, np.diff(self._firsts, append=len(asked)))
+        asked = self.groups.spread(_narrowed(values))
         packed = [pack(own) for own in np.split(asked, bounds_of(self._sizes)[1:-1])]
         rest = [0] * (len(packed) - 1)
         address = [self._blocks[name] for name, _ in _ADDRESS]
@@ -151,10 +145,6 @@ def _values(replies: pa.Table) -> np.ndarray:
     return np.concatenate([unpack(blocks[row]) for row in np.argsort(replies["part"].to_numpy())], dtype=np.int64)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
-
-
 def _narrowed(values: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest signed type that holds them."""
     widest = max(int(values.max(initial=0)), ~int(values.min(initial=0)))

@@ -13,14 +13,15 @@ bundle learns only about the states that its own tokens pass through.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hellometer.llm.arrays import GOLDEN, Texts, bounds_of, chain, sums_between
+from hellometer.llm.arrays import GOLDEN, Groups, Texts, bounds_of, chain, sums_between
 from hellometer.llm.bundles import Bundles, Layout
 from hellometer.llm.lookups import Lookups, Question, Topic, reply_to
 
@@ -28,7 +29,7 @@ from hellometer.llm.lookups import Lookups, Question, Topic, reply_to
 WEIGHTS = np.array([0, 0.05, 0.3, 0.8])
 
 # Divergences are summed in whole steps, so that the order of summing cannot change the tree.
-_STEPS_PER_NAT = 32
+_STEPS_PER_NAT = 256
 _END = GOLDEN
 
 
@@ -79,13 +80,14 @@ def score_texts(
     def scores(documents: pa.Table, replies: pa.Table) -> dict:
         descent = _Descent(documents, replies, growth, outcomes)
         lengths, starts = np.diff(descent.bounds), descent.bounds[:-1]
+        frequencies, (probabilities, depths) = descent.frequencies, descent.predict()
         return {
             "n_tokens": lengths,
-            "n_known": sums_between(descent.frequency > 0, descent.bounds),
+            "n_known": sums_between(frequencies > 0, descent.bounds),
             "train_tokens": np.full(len(lengths), train_tokens),
-            "base_score": np.add.reduceat(np.log10((descent.frequency + 1) / outcomes), starts),
-            "score": np.add.reduceat(np.log10(descent.probability), starts),
-            "mean_depth": sums_between(descent.depth, descent.bounds) / lengths,
+            "base_score": np.add.reduceat(np.log10((frequencies + 1) / outcomes), starts),
+            "score": np.add.reduceat(np.log10(probabilities), starts),
+            "mean_depth": sums_between(depths, descent.bounds) / lengths,
         }
 
     fields = "n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
@@ -96,65 +98,95 @@ def _best_weights(divergences: np.ndarray, threshold: float) -> np.ndarray:
     return np.where(divergences.max(axis=0) >= threshold, divergences.argmax(axis=0) + 1, 0)
 
 
+class _Level(NamedTuple):
+    """The places of the tokens that follow a frequent context of one length, ordered by context and token together."""
+
+    places: np.ndarray
+    # For each place: how often the training text has that context and token, and the number of the context.
+    seen: np.ndarray
+    context_of: np.ndarray
+    # For each context: how often the training text has it, and which of the weights it got.
+    totals: np.ndarray
+    choices: np.ndarray | None
+
+    def own_share(self, rows: np.ndarray, left_out: int) -> np.ndarray:
+        return (self.seen.take(rows) - left_out) / (self.totals - left_out).take(self.context_of.take(rows))
+
+
 class _Descent:
     """One bundle's tokens, each led down the tree for as long as its replies tell the way."""
 
     def __init__(self, documents: pa.Table, replies: pa.Table | None, growth: Growth, outcomes: int) -> None:
         words = Texts(documents["text"], lower=True).words()
         tokens = np.insert(words.hashes, words.bounds[1:], _END)
-        training = np.repeat(~documents["held_out"].to_numpy(), words.counts + 1)
         self.bounds = bounds_of(words.counts + 1)
         self.questions: list[Question] = []
+        self._training = np.repeat(~documents["held_out"].to_numpy(), words.counts + 1)
+        self._replies, self._outcomes = replies, outcomes
+        self._levels: list[_Level] = []
 
-        # ``grams`` are the distinct runs of a context and a token, and ``gram_of`` the run at each place in ``at``.
-        at = np.arange(len(tokens))
-        grams, gram_of = np.unique(tokens, return_inverse=True)
-        counts = self._counts(replies, 0, grams, gram_of, training)
-        if counts is None:
-            return
-        self.frequency = counts[gram_of]
-        self.probability = (self.frequency + 1) / outcomes
-        self.depth = np.zeros(len(tokens), np.int16)
-        left_out = np.maximum(self.frequency, 1) / max(outcomes - 1, 1)
-
+        self._root = grams = Groups(tokens)
+        places = grams.order.astype(np.int32)
+        self._root_counts = counts = self._counts(0, grams, places)
         for depth in range(1, growth.max_depth + 1):
+            if counts is None:
+                return
             # Frequent runs become the contexts of the tokens after them. A lone end token stands for the start of
             # a text, which is as frequent; no longer context reaches back across it.
-            frequent = counts >= growth.min_count
+            chosen = np.flatnonzero(counts >= growth.min_count)
             if depth > 1:
-                frequent[gram_of[tokens[at] == _END]] = False
-            going_on = np.flatnonzero(frequent[gram_of])
-            contexts, context_of = grams[frequent], (np.cumsum(frequent) - 1)[gram_of[going_on]]
-            context_counts = counts[frequent]
-            at = at[going_on] + 1
-            at[at == len(tokens)] = 0
-
-            grams, gram_of = np.unique(chain(contexts[context_of], tokens[at]), return_inverse=True)
-            counts = self._counts(replies, depth, grams, gram_of, training[at])
-            if counts is None:
-                return
-            choices = reply_to(replies, "weight", depth)
-            used = np.flatnonzero(training[at] if choices is None else (choices > 0)[context_of])
-            place, context = at[used], context_of[used]
-            seen, total = counts[gram_of[used]], context_counts[context]
-            others = np.maximum(seen - 1, 0) / (total - 1)
-            if choices is None:
-                ratio = others / left_out[place]
-                gains = (np.rint(np.log1p(weight * (ratio - 1)) * _STEPS_PER_NAT) for weight in WEIGHTS[1:])
-                shares = [np.bincount(context, gain, len(contexts)) for gain in gains]
-                self.questions.append(Question("weight", depth, contexts, shares))
-            else:
-                weight = WEIGHTS[choices[context]]
-                self.probability[place] += weight * (seen / total - self.probability[place])
-                left_out[place] += weight * (others - left_out[place])
-                self.depth[place] = depth
-
-    def _counts(
-        self, replies: pa.Table | None, depth: int, grams: np.ndarray, gram_of: np.ndarray, training: np.ndarray
-    ) -> np.ndarray | None:
-        """How often the training text has each run, or None if that still has to be asked."""
-        counts = reply_to(replies, "count", depth)
+                chosen = chosen[tokens[places[grams.firsts[chosen]]] != _END]
+            contexts, totals = grams.keys.take(chosen), counts.take(chosen)
+            sizes = grams.sizes.take(chosen)
+            context_of = np.arange(len(chosen), dtype=np.int32).repeat(sizes)
+            skipped = grams.firsts.take(chosen) - bounds_of(sizes)[:-1]
+            places = places.take(skipped.take(context_of) + np.arange(len(context_of))) + 1
+            places[places == len(tokens)] = 0
+
+            grams = Groups(chain(contexts.take(context_of), tokens.take(places)))
+            places = places.take(grams.order)
+            counts = self._counts(depth, grams, places)
+            if counts is not None:
+                choices = reply_to(replies, "weight", depth)
+                level = _Level(places, counts.repeat(grams.sizes), context_of.take(grams.order), totals, choices)
+                if choices is None:
+                    self.questions.append(Question("weight", depth, contexts, self._divergences(level)))
+                else:
+                    self._levels.append(level)
+
+    @cached_property
+    def frequencies(self) -> np.ndarray:
+        """How often the training text has each token."""
+        return self._root.spread(self._root_counts)
+
+    def predict(self, wanted: np.ndarray | None = None, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each token, or each ``wanted`` one, and the depth of the state that gives it."""
+        probabilities = (self.frequencies + (1 - left_out)) / max(self._outcomes - left_out, 1)
+        depths = np.zeros(len(probabilities), np.int16)
+        for depth, level in enumerate(self._levels, start=1):
+            retained = (level.choices > 0).take(level.context_of)
+            rows = np.flatnonzero(retained if wanted is None else retained & wanted.take(level.places))
+            places = level.places.take(rows).astype(np.intp)
+            weights = WEIGHTS[level.choices].take(level.context_of.take(rows))
+            shorter = probabilities.take(places)
+            probabilities[places] = shorter + weights * (level.own_share(rows, left_out) - shorter)
+            depths[places] = depth
+        return probabilities, depths
+
+    def _divergences(self, level: _Level) -> list[np.ndarray]:
+        """This bundle's share of each context's divergence from its suffix, for each weight that it might get."""
+        rows = np.flatnonzero(self._training.take(level.places))
+        places, context_of = level.places[rows], level.context_of[rows]
+        wanted = np.zeros(len(self._training), bool)
+        wanted[places] = True
+        excess = level.own_share(rows, left_out=1) / self.predict(wanted, left_out=1)[0].take(places) - 1
+        gains = (np.rint(np.log1p(weight * excess) * _STEPS_PER_NAT) for weight in WEIGHTS[1:])
+        return [np.bincount(context_of, gain, len(level.totals)) for gain in gains]
+
+    def _counts(self, depth: int, grams: Groups, places: np.ndarray) -> np.ndarray | None:
+        """How often the training text has each run of a context and a token, or None if that is still to be asked."""
+        counts = reply_to(self._replies, "count", depth)
         if counts is None:
-            own = np.bincount(gram_of[training], minlength=len(grams))
-            self.questions.append(Question("count", depth, grams, [own]))
+            own = sums_between(self._training.take(places), np.append(grams.firsts, len(places)))
+            self.questions.append(Question("count", depth, grams.keys, [own]))
         return counts

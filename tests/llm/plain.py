@@ -159,7 +159,7 @@ def tree_scores(docs, held_out, growth: Growth = Growth()) -> list[tuple]:
         for weight in WEIGHTS[1:]:
             weights[context] = weight
             divergences[weight] = sum(
-                count * round(32 * math.log(predict(context, token, 1) / predict(context[1:], token, 1))) / 32
+                count * round(256 * math.log(predict(context, token, 1) / predict(context[1:], token, 1))) / 256
                 for token, count in followers[context].items()
             )
         weights[context] = max(divergences, key=divergences.get)
