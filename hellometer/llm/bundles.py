@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hellometer.llm.batches import by_bytes, prepare_workers
+from hellometer.llm.batches import by_bytes, prepare_workers, spare_name
 from hellometer.session import materialize
 
 # Rows are large and already compressed. Small row groups keep readers from holding many of them at once.
@@ -51,6 +51,7 @@ class Layout:
 class Bundles:
     rows: DataFrame
     schema: StructType
+    names: list[str]
     # Into how many parts the keys have been divided after each hop; each number divides the next.
     hops: tuple[int, ...]
 
@@ -68,12 +69,15 @@ class Bundles:
                 size = pc.sum(pc.binary_length(batch["text"]), min_count=0).as_py()
                 yield pa.record_batch({"size": [size], "documents": [stream.getvalue().to_pybytes()]})
 
+        # Spark cannot hand Python a column whose name has a dot or is used twice, so those travel under another.
+        names = docs.columns
+        docs = docs.toDF(*(name if name.isidentifier() and names.count(name) == 1 else spare_name() for name in names))
         bundled = docs.mapInArrow(bundle_up, "size long, documents binary")
         rows = store_blocks(bundled.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
         parts = max(math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / layout.part_bytes), 1)
         count = max(math.ceil(math.log(parts, layout.fan_out)), 1)
         fan_out = math.ceil(parts ** (1 / count))
-        return cls(rows.drop("size"), docs.schema, tuple(fan_out ** (hop + 1) for hop in range(count)))
+        return cls(rows.drop("size"), docs.schema, names, tuple(fan_out ** (hop + 1) for hop in range(count)))
 
     def visit(
         self, function: Callable[[int, pa.Table, pa.Table | None], pa.Table], schema, replies: DataFrame | None = None
@@ -99,7 +103,7 @@ class Bundles:
     ) -> DataFrame:
         """The documents again, with the ``fields`` that a function computes from a bundle and its replies."""
         added = StructType.fromDDL(fields)
-        kept = [number for number, name in enumerate(self.schema.names) if name.lower() not in added.names]
+        kept = [number for number, name in enumerate(self.names) if name.lower() not in added.names]
 
         def extend(_: int, documents: pa.Table, own: pa.Table) -> pa.Table:
             table = documents.select(kept)
@@ -107,7 +111,8 @@ class Bundles:
                 table = table.append_column(name, [values])
             return table
 
-        return self.visit(extend, StructType([*(self.schema[number] for number in kept), *added]), replies)
+        extended = self.visit(extend, StructType([*(self.schema[number] for number in kept), *added]), replies)
+        return extended.toDF(*(self.names[number] for number in kept), *added.names)
 
 
 def store_blocks(rows: DataFrame, label: str) -> DataFrame:
