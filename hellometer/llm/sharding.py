@@ -51,31 +51,27 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, s
     that is more. Equal texts share a shard, unless their group is too large for that and has to be cut. The
     outcome depends on the rows and the seed, not on how they are partitioned.
 
-    A null text counts as empty, and a null id as one more id. Rows with the same id and text cannot be told apart,
-    so they get different slots of one shard, however many they are. Shards may be empty if documents are few.
+    A null text counts as empty, and a null id as one more id. Rows with the same id and text get consecutive places
+    in any order, and no key can spread them over tasks. Shards may be empty if documents are few.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and tolerance not negative")
     text_hash = F.shiftrightunsigned(F.xxhash64(F.lit(seed), text_or_empty()), 64 - _TEXT_BITS)
     id_hash = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _ID_BITS)
-    key, start, place = spare_name(), spare_name(), spare_name()
+    key, start, place, rank = (spare_name() for _ in range(4))
     rows = docs.withColumns(
         {key: F.shiftleft(text_hash, _ID_BITS) + id_hash, "size": F.octet_length(text_or_empty()).cast("long") + 1}
     )
     keys = materialize(rows.select(F.col(key).alias("key"), "size"), "keys")
     ranges, splitters, divided = _find_splitters(keys, shards, tolerance)
 
-    shard_of, slots, filled = [bisect_right(splitters, each.low) for each in ranges], [], [0] * shards
-    for each, shard in zip(ranges, shard_of):
-        slots.append(filled[shard])
-        filled[shard] += each.rows
-    places = _table(docs, start=[each.start for each in ranges], shard=shard_of, slot=slots)
-    places = places.select(F.col("start").alias(start), F.struct("shard", "slot").alias(place))
-
+    places = docs.sparkSession.createDataFrame(_places(ranges, splitters)).toDF(start, place)
     rows = rows.withColumn(start, _range_start(key, divided)).join(F.broadcast(places), start)
-    rank = F.row_number().over(Window.partitionBy(start).orderBy(key, "doc_id", "size"))
-    results = {"shard": F.col(place)["shard"].cast("int"), "slot": F.col(place)["slot"] + rank - 1}
-    return rows.withColumns(results).drop(key, start, place)
+    within = F.row_number().over(Window.partitionBy(start).orderBy(key, "doc_id", "size")) - 1
+    rows = rows.withColumn(rank, F.col(place)["rank"] + within)
+    passed = F.filter(F.col(place)["splitters"], lambda splitter: splitter <= F.col(rank))
+    results = {"shard": F.col(place)["shard"] + F.size(passed) - 1, "slot": F.col(rank) - F.array_max(passed)}
+    return rows.withColumns(results).drop(key, start, place, rank)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -86,23 +82,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _find_splitters(
     keys: DataFrame, shards: int, tolerance: float
 ) -> tuple[list[_Range], list[int], dict[int, list[int]]]:
-    """The final histogram, the key at which each later shard starts, and the ranges divided at each width."""
+    """The final histogram, the number of rows before each shard, and the ranges divided at each width."""
     free_bits = _TEXT_BITS + _ID_BITS - _FIRST_PROBE_BITS
     ranges = _histogram(keys, free_bits, 1 << _FIRST_PROBE_BITS)
     total, largest = sum(each.size for each in ranges), max((each.largest for each in ranges), default=0)
     slack = tolerance * total / shards
     max_range = max(total / _MAX_RANGES, min(_RANGE_BYTES, total / _MIN_RANGES), largest)
     targets = [total * shard / shards for shard in range(1, shards)] if ranges else []
-    splitters, divided = [], {}
+    splitters, divided = [0], {}
     while True:
         below = [0, *accumulate(each.size for each in ranges)]
+        ranks = [0, *accumulate(each.rows for each in ranges)]
         coarse, unmet = {each for each in ranges if each.size > max_range and each.low < each.high}, []
         for target in targets:
             number = bisect_right(below, target) - 1
             around, before, after = ranges[number], target - below[number], below[number + 1] - target
             one_text = around.low >> _ID_BITS == around.high >> _ID_BITS
-            if around.low == around.high or min(before, after) <= (max(slack, largest) if one_text else slack):
-                splitters.append(around.low if before <= after else around.high + 1)
+            if min(before, after) <= (max(slack, largest) if one_text else slack):
+                splitters.append(ranks[number if before <= after else number + 1])
+            elif around.low == around.high:
+                splitters.append(ranks[number] + round(around.rows * before / around.size))
             else:
                 coarse.add(around)
                 unmet.append(target)
@@ -123,6 +122,17 @@ def _histogram(keys: DataFrame, free_bits: int, bound: int) -> list[_Range]:
     return sorted(_Range(*row[1:], free_bits) for row in collect_at_most(counts, bound, "the histogram"))
 
 
+def _places(ranges: Sequence[_Range], splitters: Sequence[int]) -> pa.Table:
+    """By the start of each range: the rows before it, its first shard, and the splitters from that shard's own on."""
+    places, rank = [], 0
+    for each in ranges:
+        first, last = bisect_right(splitters, rank) - 1, bisect_right(splitters, rank + each.rows - 1)
+        places.append({"rank": rank, "shard": first, "splitters": splitters[first:last]})
+        rank += each.rows
+    kind = pa.struct({"rank": pa.int64(), "shard": pa.int32(), "splitters": pa.list_(pa.int64())})
+    return pa.table({"start": pa.array([each.start for each in ranges], pa.int64()), "place": pa.array(places, kind)})
+
+
 def _range_start(key: str, divided: dict[int, list[int]]) -> Column:
     """Where a key's range starts: it is the widest around the key that was not divided."""
     choices = (
@@ -138,7 +148,3 @@ def _floor(key: str, free_bits: int) -> str:
 
 def _among(value: str, numbers: Sequence[int]) -> str:
     return f"({value} IN ({', '.join(f'{number}L' for number in numbers)}))" if numbers else "false"
-
-
-def _table(like: DataFrame, **columns: Sequence[int]) -> DataFrame:
-    return like.sparkSession.createDataFrame(pa.table({name: pa.array(v, pa.int64()) for name, v in columns.items()}))
