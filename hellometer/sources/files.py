@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder on shared storage, with numbered JSON records that say which of its contents are published."""
@@ -22,16 +25,26 @@ class Folder:
         """Whether the folder, or one inside it, is there; a file of that name is not a folder."""
         return self._file_system.isDirectory(self._locate(subfolder))
 
-    def modified(self) -> int:
-        """When the folder, or a file at its path, was last changed."""
-        return self._file_system.getFileStatus(self._locate("")).getModificationTime()
+    def files_in(self, subfolder: str = "") -> Iterator[tuple[str, int]]:
+        """The path and time of change of each file at any depth, without hidden ones, listed only as far as asked."""
+
+        def below(status) -> Iterator[tuple[str, int]]:
+            if status.isFile():
+                yield status.getPath().toString(), status.getModificationTime()
+                return
+            for child in self._file_system.listStatus(status.getPath()):
+                if not child.getPath().getName().startswith(_HIDDEN):
+                    yield from below(child)
+
+        for match in self._file_system.globStatus(self._locate(subfolder)) or ():
+            yield from below(match)
 
     def names_in(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or one inside it, without hidden ones; none if it doesn't exist."""
         if not self.exists(subfolder):
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._locate(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def latest_record(self) -> dict:
         """The record published last, with its ``number``; before the first, only the number 0.

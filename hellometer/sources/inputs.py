@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,13 +67,15 @@ class Source:
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """The files at a path. Of a table that this library has published, only the live ones are read."""
-        published = Folder(prepare_session(spark), path).latest_record().get("folders")
-        paths = path if published is None else [f"{path}/{name}" for names in published.values() for name in names]
-        reader = spark.read if published is None else spark.read.option("basePath", path)
-        stored = reader.load(paths, file_format, self.schema)
-        files = stored.inputFiles() if file_format in _SELF_DESCRIBING else []
-        layout = self._layout_of(_stored_columns(spark, unquote(files[0]), file_format), path) if files else self
-        return layout.normalize(stored if layout is self else reader.load(paths, file_format, layout.schema))
+        folder = Folder(prepare_session(spark), path)
+        published = folder.latest_record().get("folders")
+        live = [""] if published is None else [name for names in published.values() for name in names]
+        file = next(folder.files_in(live[0]), None) if live and file_format in _SELF_DESCRIBING else None
+        layout = self._layout_of(_stored_columns(spark, file_format, *file), path) if file else self
+        if published is None:
+            return layout.normalize(spark.read.load(path, file_format, layout.schema))
+        paths = [f"{path}/{name}" for name in live]
+        return layout.normalize(spark.read.load(paths, file_format, layout.schema, basePath=path))
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A table or view of Spark's catalogue."""
@@ -109,16 +110,14 @@ class Source:
         return [name for name in StructType.fromDDL(self.schema).names if name not in map(str.lower, columns)]
 
 
-def _stored_columns(spark: SparkSession, file: str, file_format: str) -> list[str]:
-    """The columns of one file of a table, with those that its folders are named by."""
-    in_folders = [name.partition("=")[0] for name in file.split("/")[:-1] if "=" in name]
-    return _file_columns(spark, file, file_format, Folder(spark, file).modified()) + in_folders
-
-
 @lru_cache(maxsize=64)
-def _file_columns(spark: SparkSession, file: str, file_format: str, modified: int) -> list[str]:
-    """Reading them takes a Spark job, so they are remembered until the file is ``modified``."""
-    return spark.read.load(file, file_format).columns
+def _stored_columns(spark: SparkSession, file_format: str, file: str, modified: int) -> list[str]:
+    """The columns of one file of a table, with those that its folders are named by.
+
+    Reading them takes a Spark job, so they are remembered until the file is ``modified``.
+    """
+    in_folders = [name.partition("=")[0] for name in file.split("/")[:-1] if "=" in name]
+    return spark.read.load(file, file_format).columns + in_folders
 
 
 # The source's batches, flattened under the short names. A handshake arrived when its batch was stored.
