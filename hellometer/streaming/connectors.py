@@ -14,9 +14,21 @@ from hellometer.sources.catalog import BI_CONNECTOR, Catalog
 from hellometer.sources.tables import Batch, TableSpec
 from hellometer.streaming.feeds import start_feed
 
+
+def _ends_of_weeks(events: DataFrame) -> DataFrame:
+    """Each project's first and last event per connector and week, which is all that the report needs."""
+    spans = events.groupBy("connector", "gid", week_of().alias("week")).agg(
+        F.expr("array_distinct(array(min(ts), max(ts))) AS ends")
+    )
+    return spans.select("connector", "gid", F.explode("ends").alias("ts"), month_of("week").alias("month"))
+
+
 # A week is filed under the month of its Monday.
 PROJECT_WEEKS = TableSpec(
-    "live_connector_project_weeks", "connector string, gid string, ts timestamp, month date", "month"
+    "live_connector_project_weeks",
+    "connector string, gid string, ts timestamp, month date",
+    "month",
+    combine=_ends_of_weeks,
 )
 LIVE_WEEKLY = TableSpec(
     "live_connector_weekly",
@@ -48,7 +60,9 @@ def start_connector_weekly(
 
     def merge(events: DataFrame, batch: Batch) -> None:
         state = PROJECT_WEEKS.open(events.sparkSession, output)
-        months = state.upsert(_ends_of_weeks(events), _ends_of_weeks, batch)
+        with cached(_ends_of_weeks(events)) as ends:
+            state.append(ends, batch)
+            months = state.partitions_of(ends)
         weekly = weekly_projects(state.read(months)).withColumn("month", month_of("week"))
         LIVE_WEEKLY.open(events.sparkSession, output).replace_partitions(weekly)
 
@@ -56,14 +70,6 @@ def start_connector_weekly(
     return start_feed(uses, "connector_weekly", output, merge, every)
 
 
-def _ends_of_weeks(events: DataFrame) -> DataFrame:
-    """Each project's first and last event per connector and week, which is all that the report needs."""
-    spans = events.groupBy("connector", "gid", week_of().alias("week")).agg(
-        F.expr("array_distinct(array(min(ts), max(ts))) AS ends")
-    )
-    return spans.select("connector", "gid", F.explode("ends").alias("ts"), month_of("week").alias("month"))
-
-
 def start_new_adopters(
     handshakes: DataFrame, catalog: Catalog, output: str, every: str | None = None
 ) -> StreamingQuery:

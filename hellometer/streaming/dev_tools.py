@@ -19,7 +19,9 @@ from hellometer.streaming.feeds import start_feed
 
 SESSION_GAP_MINUTES = 30
 
-TOOL_ORGS = TableSpec("live_tool_orgs", "tool string, month date, org_id string", "month")
+TOOL_ORGS = TableSpec(
+    "live_tool_orgs", "tool string, month date, org_id string", "month", combine=lambda rows: rows.distinct()
+)
 TOOL_COUNTS = TableSpec("live_tool_free_paid", "tool string, month date, paid_orgs bigint, free_orgs bigint", "month")
 
 
@@ -52,7 +54,9 @@ def start_tool_orgs(
         users = active_keys(events, ["tool", month_of().alias("month"), "gid"])
         orgs = accounts.active_project_orgs(users, projects).drop("gid")
         state = TOOL_ORGS.open(events.sparkSession, output)
-        months = state.upsert(orgs, lambda rows: rows.distinct(), batch)
+        with cached(orgs.distinct()) as arrived:
+            state.append(arrived, batch)
+            months = state.partitions_of(arrived)
         if not months:
             return
         charges = accounts.billable_rows(billing, as_day(months[0]), month_start(as_day(months[-1]), 1))

@@ -134,6 +134,7 @@ def rows_on_storage(output: str) -> int:
     [
         ("new_adopters", lambda number: handshake("2020-10-10", oid(number), SPARK), 2),
         ("tool_sessions", lambda number: handshake(f"2020-10-{number % 28 + 1:02d}", oid(number % 3), a="editor"), 1),
+        ("connector_weekly", lambda number: handshake("2020-10-10", oid(number), SPARK), 2),
         ("monthly_trends", lambda number: handshake("2020-10-10", oid(number)), 2),
         ("bic_matches", lambda number: handshake("2020-10-10", oid(number), a="acmesql"), 1),
         ("trailing_revenue", lambda number: charge("2020-10-10", oid(number), 1), 30),
