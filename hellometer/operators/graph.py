@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +10,29 @@ from pyspark.sql import functions as F
 from hellometer.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr(
+        "explode(array(src, dst)) AS node",
+        f"""least(struct(xxhash64({seed}, src) AS hash, src AS id),
+                  struct(xxhash64({seed}, dst) AS hash, dst AS id)) AS lower_end""",
+    )
+    return ends.groupBy("node").agg(F.expr("min(lower_end).id AS component"))
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame] = _lowest_neighbours
+) -> DataFrame:
     """Give each ``node`` a ``component`` that it shares with all that undirected (src, dst) edges lead to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
     whichever of itself and its neighbours hashes lowest. That removes a constant share of the nodes in
-    expectation, so even a long chain takes only logarithmically many, ever smaller passes.
+    expectation, so even a long chain takes only logarithmically many, ever smaller passes. Given the edges and
+    a seed, ``choose`` may instead merge each of their nodes into any ``component`` that it is connected with.
     """
     merges = []
     edges = materialize(edges.where("src != dst"), "edges")
     while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = choose(edges, len(merges))
         merges.append(merge)
         contracted = (
             edges.join(merge.selectExpr("node AS src", "component AS one"), "src")
@@ -40,15 +52,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(src, dst)) AS node",
-        f"""least(struct(xxhash64({seed}, src) AS hash, src AS id),
-                  struct(xxhash64({seed}, dst) AS hash, dst AS id)) AS lower_end""",
-    )
-    return ends.groupBy("node").agg(F.expr("min(lower_end).id AS component"))
-
-
 def highest_reachable(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each ``node``, the highest node ``target`` that directed (src, dst) edges lead to, in fewest ``hops``.
 

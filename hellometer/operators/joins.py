@@ -38,3 +38,14 @@ def join_lookup(
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 1024) -> DataFrame:
+    """Inner join of stored rows with a lookup of one row per key that is too large to copy for every salt.
+
+    A key's row is copied only for the salts that occur with it, so a rare key costs one copy, and a hot one is
+    spread over all ``salts`` by the column ``spread_by``.
+    """
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = spread.select(key, "_salt").distinct().join(lookup, key)
+    return spread.join(copies, [key, "_salt"]).drop("_salt")

@@ -14,7 +14,7 @@ from hellometer.operators import filters
 from hellometer.operators.aggregates import conditional_distinct, high_water_mark, leader
 from hellometer.operators.entries import unnest_entries
 from hellometer.operators.graph import connected_components, highest_reachable
-from hellometer.operators.joins import join_lookup
+from hellometer.operators.joins import join_lookup, join_salted
 from hellometer.operators.ranking import running_totals
 from hellometer.operators.sessions import merge_sessions, session_pieces
 from hellometer.operators.timeseries import rolling_sum, zero_fill
@@ -105,6 +105,14 @@ def test_a_salted_join_spreads_exact_copies_of_one_row(uncoalesced):
     assert sum(per_task) == 6400 and max(per_task) < 6400 / 3
 
 
+def test_a_large_lookup_is_copied_only_for_the_salts_of_hot_keys(uncoalesced):
+    rows = uncoalesced.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id) AS gid")
+    lookup = uncoalesced.range(6000).selectExpr("id AS gid", "-id AS negated")
+    joined = join_salted(rows.hint("merge"), lookup, "gid", spread_by="id")
+    assert values(joined) == values(rows.join(lookup, "gid"))
+    assert max(values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")) < 2000
+
+
 def test_components_of_a_long_chain_a_hub_and_lone_nodes(spark):
     names = [f"n{number}" for number in Random(2).sample(range(200), 200)]
     chain, star, lone = names[:120], names[120:197], names[197:]
