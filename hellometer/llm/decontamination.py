@@ -9,6 +9,7 @@ before and after it, and what remains is verified word by word.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,16 @@ from hellometer.llm.batches import row_key, spare_name, text_or_empty
 from hellometer.operators.joins import join_lookup
 from hellometer.session import collect_at_most, materialize
 
-# A word is a run of digits, lower-case letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# All of ASCII but letters and digits. Listed one by one they become a lookup table, which is faster than ranges.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 5) -> DataFrame:
     """Mark the words of each document that lie in a run of ``window`` words of an item (item_id, text).
 
-    A shorter item is one window, and one without words has none. Both sides are read as ``WORD`` with A to Z in
-    lower case. Adds ``n_words``, ``n_hit`` (words in any match), ``matches`` (half-open word ranges), ``items``
-    (the distinct ids of the items met, as sorted strings) and ``contaminated``.
+    A shorter item is one window, and one without words has none. A word is a run of letters, digits and
+    characters beyond ASCII, with A to Z in lower case. Adds ``n_words``, ``n_hit`` (words in any match), ``matches``
+    (half-open word ranges), ``items`` (the distinct ids of the items met, as sorted strings) and ``contaminated``.
 
     A null text has no words. Each row is judged by its own text, whatever its id, and repeated rows get the same
     result. Repeated items count once. An item with a null id marks words, but is not among ``items``.
@@ -42,7 +42,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     key, candidates, words, matches = (spare_name() for _ in range(4))
     proposed = materialize(_candidates(places, tokens, windows).toDF(key, candidates), "candidates")
-    rows = join_lookup(docs.withColumns({key: row_key(), words: _words()}), proposed, key, "left", spread_by=None)
+    rows = join_lookup(docs.withColumn(key, row_key()), proposed, key, "left", spread_by=None)
+    # Only texts with a candidate are read again. The generator keeps that from being repeated for each candidate.
+    rows = rows.withColumn(words, F.explode(F.array(F.when(F.isnotnull(candidates), _words()))))
 
     def contained(candidate: Column) -> Column:
         return F.slice(words, candidate["start"] + 1, F.size(candidate["words"])) == candidate["words"]
@@ -51,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     spans = F.expr(f"array_sort(transform({matches}, m -> struct(m.start, m.start + size(m.words) AS end)))")
     hit = F.expr(f"array_distinct(flatten(transform({matches}, m -> sequence(m.start + 1, m.start + size(m.words)))))")
     results = {
-        "n_words": F.size(words).cast("long"),
+        "n_words": F.size(_split(text_or_empty())).cast("long"),
         "n_hit": F.size(hit).cast("long"),
         "matches": spans,
         "items": F.sort_array(F.array_distinct(F.flatten(F.col(matches)["items"]))),
@@ -61,7 +63,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(), UPPER_CASE, UPPER_CASE.lower()), F.lit(WORD), 0)
+    return _split(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
