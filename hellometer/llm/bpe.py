@@ -10,73 +10,68 @@ from __future__ import annotations
 
 import base64
 import heapq
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hellometer.llm.arrays import binary_array, bounds_of, list_array
-from hellometer.llm.batches import map_texts, prepare_workers
+from hellometer.llm.batches import by_bytes, map_texts, prepare_workers
+from hellometer.llm.pretokens import character_classes, split_words
 from hellometer.llm.vocabularies import read_tokenizer_file
 
-# Contractions, letters, digits, other characters and white space; no token reaches across two matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What encoding can add: the ids as a list; as little-endian unsigned 32-bit integers, the form in which trainers
+# read them; and the bytes that they decode to, for checking the round trip while the ids are at hand.
+OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
+_CHUNK_BYTES = 1 << 19
 _NO_TOKEN = np.iinfo(np.int32).max
 
 
 def encode_texts(
-    docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, slab_bytes: int = 6 << 20
+    docs: DataFrame, ranks_file: str, outputs: Sequence[str] = ("token_ids",), slab_bytes: int = 16 << 20
 ) -> DataFrame:
-    """Add each text's ``token_ids`` by a tiktoken rank file, as that library gives them without special tokens.
+    """Add the chosen ``OUTPUTS`` of each text by a tiktoken rank file, as that library encodes without special tokens.
 
-    A null or empty text has no tokens. Bytes that are not UTF-8 are encoded as the replacement character. The
-    result of a row depends on its text alone, so ids and repeated rows play no part.
+    Each match of ``pretokens.SPLIT_PATTERN`` is encoded separately. A null or empty text has no tokens. Bytes that
+    are not UTF-8 are encoded as the replacement character. The result of a row depends on its text alone, so ids
+    and repeated rows play no part.
     """
+    fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     vocabulary = docs.sparkSession.sparkContext.broadcast(_Vocabulary.parse(read_tokenizer_file(ranks_file)))
-    unassigned = _unassigned_characters()
+    classes = docs.sparkSession.sparkContext.broadcast(character_classes())
 
-    def of_slab(texts: pa.Array) -> dict:
-        words, word_bounds = _split(texts, pattern, unassigned)
-        encoded = vocabulary.value.encode(words.dictionary).take(words.indices)
-        return {"token_ids": list_array(encoded.offsets.to_numpy()[word_bounds], encoded.values)}
+    def of_slab(texts: pa.Array) -> Iterator[dict]:
+        forms = {"token_ids": lambda lists: lists, "packed_ids": _packed, "decoded": vocabulary.value.decode}
+        words, counts = zip(*(split_words(chunk, classes.value) for (chunk,) in by_bytes([texts], _CHUNK_BYTES)))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        encoded, done = vocabulary.value.encode(words.dictionary), 0
+        for bounds in map(bounds_of, counts):
+            tokens = encoded.take(words.indices[done : done + bounds[-1]])
+            lists = list_array(tokens.offsets.to_numpy()[bounds], tokens.values)
+            yield {name: forms[name](lists) for name in outputs}
+            done += bounds[-1]
 
-    return map_texts(docs, of_slab, "token_ids array<int>", slab_bytes)
+    return map_texts(docs, of_slab, fields, slab_bytes)
 
 
 def decode_tokens(rows: DataFrame, ranks_file: str) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``. A null list gives no bytes, and an unknown id is an error."""
     prepare_workers(rows.sparkSession)
-    tokens = rows.sparkSession.sparkContext.broadcast(_Vocabulary.parse(read_tokenizer_file(ranks_file)).tokens)
+    vocabulary = rows.sparkSession.sparkContext.broadcast(_Vocabulary.parse(read_tokenizer_file(ranks_file)))
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        pieces = tokens.value.take(lists.flatten())
-        if pieces.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        return binary_array(bounds_of(pc.binary_length(pieces))[_list_bounds(lists)], pieces.buffers()[2])
+        return vocabulary.value.decode(lists)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return binary_array(4 * _list_bounds(lists), lists.flatten().to_numpy().astype("<u4"))
-
-    return packed(token_ids)
-
-
 @dataclass(frozen=True)
 class _Vocabulary:
     # The bytes of each token at the place of its rank, and the rank of each single byte.
@@ -129,6 +124,12 @@ class _Vocabulary:
         places = np.flatnonzero(symbols != _NO_TOKEN)
         return list_array(np.searchsorted(places, bounds), symbols[places])
 
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        pieces = self.tokens.take(lists.flatten())
+        if pieces.null_count:
+            raise ValueError("a token id is null or not in the vocabulary")
+        return binary_array(bounds_of(pc.binary_length(pieces))[_list_bounds(lists)], pieces.buffers()[2])
+
 
 class _Replay:
     """Words as a linked list of symbols, in which one extra place without a token stands beyond every word's ends."""
@@ -205,36 +206,8 @@ class _Replay:
             self._index[rank].append(places[start:end])
 
 
-def _split(texts: pa.Array, pattern: str, unassigned: str) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The matches of the pattern in all texts, as references to the distinct ones, and where each text's start."""
-    splitter, texts = regex.compile(pattern), texts.fill_null(b"")
-    unusual = pc.match_substring_regex(texts.view(pa.string()), unassigned).to_pylist()
-    words = []
-    for raw, disguise in zip(texts.to_pylist(), unusual):
-        text = raw.decode(errors="replace")
-        if disguise or splitter.groups:
-            plain = regex.sub(unassigned, "\N{REPLACEMENT CHARACTER}", text)
-            matches = [text[match.start() : match.end()] for match in splitter.finditer(plain)]
-        else:
-            matches = splitter.findall(text)
-        words.append(pa.array(matches, pa.binary()))
-    return pa.concat_arrays(words).dictionary_encode(), bounds_of([len(own) for own in words])
-
-
-@cache
-def _unassigned_characters() -> str:
-    """A class of the characters that are letters or digits to ``regex``, but not in tiktoken's older Unicode tables.
-
-    It also has the replacement character, which is neither to both, so that it is never empty.
-    """
-    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    letters = "".join(regex.findall(r"[\p{L}\p{N}]+", codes.tobytes().decode("utf-32-le")))
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding("letters", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
-    newer = set(letters) - set(bytes(sieve.encode_ordinary(letters)).decode())
-    codes = np.array(sorted(map(ord, {*newer, "\N{REPLACEMENT CHARACTER}"})))
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    return binary_array(4 * _list_bounds(lists), lists.flatten().to_numpy().astype("<u4"))
 
 
 def _list_bounds(lists: pa.ListArray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hellometer.llm.batches import text_or_empty
-from hellometer.llm.bpe import decode_tokens, encode_texts, packed_ids
+from hellometer.llm.bpe import encode_texts
 from hellometer.llm.decontamination import find_contamination
 from hellometer.llm.quality import judge_quality
 from hellometer.llm.sharding import assign_shards
@@ -102,9 +102,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """A document's byte-level BPE tokens, and the bytes that they decode to."""
     ranks = tokenizer_path(ENCODING_RANKS, tokenizer_folder)
-    return decode_tokens(encode_texts(read_table(spark, folder), ranks), ranks).select(
+    return encode_texts(read_table(spark, folder), ranks, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

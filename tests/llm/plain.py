@@ -13,7 +13,7 @@ from pathlib import Path
 import tiktoken
 import xxhash
 
-from hellometer.llm.bpe import SPLIT_PATTERN
+from hellometer.llm.pretokens import SPLIT_PATTERN
 from hellometer.llm.suffix_tree import WEIGHTS, Growth
 
 
