@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hellometer.llm.bpe import decode_tokens, encode_texts
+from hellometer.llm.bpe import encode_texts
 from hellometer.llm.decontamination import find_contamination
 from hellometer.llm.quality import judge_quality
 from hellometer.llm.queries import ENCODING_RANKS, read_table
@@ -55,8 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the tokens decode to the text, null being empty."""
-    ranks = tokenizer_path(ENCODING_RANKS)
-    rows = decode_tokens(encode_texts(_set_aside(docs), ranks), ranks)
+    rows = encode_texts(_set_aside(docs), tokenizer_path(ENCODING_RANKS), ["token_ids", "decoded"])
     document = (
         F.col("document")
         .withField("token_ids", F.col("token_ids"))
