@@ -8,8 +8,10 @@ import hashlib
 import json
 import uuid
 from email.parser import BytesHeaderParser
+from html.parser import HTMLParser
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,18 @@ def test_bodies_are_decoded_as_their_headers_say(body, http):
     assert (parsed["text"], parsed["problem"]) == ("né", None)
 
 
+def test_pages_keep_exactly_the_characters_that_a_full_parser_shows(data_folder):
+    def shown(page: str) -> str:
+        parser, pieces = HTMLParser(), []
+        parser.handle_data = lambda data: pieces.append("" if parser.cdata_elem in ("script", "style") else data)
+        parser.feed(page)
+        parser.close()
+        return "".join("".join(pieces).split())
+
+    for page in pq.read_table(f"{data_folder('sf0.01')}/pages.parquet")["html"].to_pylist():
+        assert "".join(parse_response(response(page.encode()))["text"].split()) == shown(page)
+
+
 @pytest.mark.parametrize("opening", [b"<!--", b"<script>", b"<a b='", b"<a "])
 def test_markup_that_is_never_closed_is_read_in_one_pass(opening):
     assert parse_response(response(b"text" + opening * 200_000))["text"] == "text"
