@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from hellometer.llm.batches import map_texts, row_key, spare_name, with_fields
 from hellometer.operators.graph import connected_components
-from hellometer.session import materialize
+from hellometer.operators.joins import join_salted
+from hellometer.session import cached, materialize
 
 HASH_SEED = 42
 
@@ -48,10 +49,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the row with the smallest id. Null ids come last, a digest of the text breaks ties, and of rows with the
     same id and text any one stays.
     """
-    key = spare_name()
-    firsts = _members(docs, shingle_words, max_distance).where("key = first.key").select(F.col("key").alias(key))
-    row = F.any_value(F.struct(*(docs[number] for number in range(len(docs.columns))))).alias("row")
-    return docs.groupBy(row_key().alias(key)).agg(row).join(firsts, key, "semi").select("row.*")
+    firsts = _members(docs, shingle_words, max_distance).where("key = first.key")
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -102,7 +102,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2,
         probes = probes.withColumn("value", F.expr("target & mask"))
         crowded = materialize(table.groupBy(_CELL).count().where(F.col("count") > max_cell).select(_CELL), "cells")
         done = crowded.isEmpty()
-        matches.append(probes.join(table if done else table.join(crowded, _CELL, "anti"), _CELL))
+        # Spark takes the probes for as few as the fingerprints, so it is told not to broadcast them.
+        matches.append(probes.hint("merge").join(table if done else table.join(crowded, _CELL, "anti"), _CELL))
         if done:
             break
         finer = {mask: [mask | part for part in _divide(~mask, max_distance + 1)] for mask in masks}
@@ -121,14 +122,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2,
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """For each distinct row ``key``, its ``fingerprint`` and the id and key of the ``first`` row of its group."""
     rows = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
-    rows = materialize(rows.select(row_key().alias("key"), "doc_id", "fingerprint").distinct(), "fingerprints")
+    rows = materialize(rows.select(row_key().alias("key"), "doc_id", "fingerprint"), "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
-    distinct = materialize(rows.groupBy("fingerprint").agg(first), "distinct")
-    nodes = distinct.selectExpr("fingerprint AS node", "first")
-    components = connected_components(nodes.select("node"), hamming_links(distinct, max_distance))
-    nodes = materialize(nodes.join(components, "node"), "components")
+    with cached(rows.groupBy("fingerprint").agg(first)) as distinct:
+        nodes = distinct.selectExpr("fingerprint AS node", "first")
+        components = connected_components(nodes.select("node"), hamming_links(distinct, max_distance))
+        nodes = materialize(nodes.join(components, "node"), "components")
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(nodes.selectExpr("node AS fingerprint", "component").join(firsts, "component"), "fingerprint")
+    leaders = join_salted(nodes.selectExpr("node AS fingerprint", "component"), firsts, "component", "fingerprint")
+    return join_salted(rows.select("key", "fingerprint").distinct(), leaders, "fingerprint", spread_by="key")
 
 
 def _fingerprint(text: bytes, width: int) -> bytes:
