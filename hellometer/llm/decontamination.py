@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hellometer.llm.batches import row_key, spare_name, text_or_empty
 from hellometer.operators.joins import join_lookup
-from hellometer.session import collect_at_most, materialize
+from hellometer.session import cached, collect_at_most, materialize
 
 # All of ASCII but letters and digits. Listed one by one they become a lookup table, which is faster than ranges.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -34,14 +34,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     if min(window, shingle) < 1:
         raise ValueError("window and shingle must be positive")
-    windows = materialize(_windows(benchmark, window), "windows")
-    tokens = materialize(_window_shingles(windows, shingle), "shingles")
-    widths = [row.width for row in collect_at_most(tokens.select("width").distinct(), shingle, "the list of widths")]
-    places = _document_shingles(docs, widths or [shingle])
-    places = materialize(join_lookup(places, tokens.select("token").distinct(), "token", spread_by="place"), "places")
-
     key, candidates, words, matches = (spare_name() for _ in range(4))
-    proposed = materialize(_candidates(places, tokens, windows).toDF(key, candidates), "candidates")
+    with cached(_windows(benchmark, window)) as windows:
+        proposed = _candidates(docs, windows, shingle).toDF(key, candidates)
     rows = join_lookup(docs.withColumn(key, row_key()), proposed, key, "left", spread_by=None)
     # Only texts with a candidate are read again. The generator keeps that from being repeated for each candidate.
     rows = rows.withColumn(words, F.explode(F.array(F.when(F.isnotnull(candidates), _words()))))
@@ -96,23 +91,30 @@ def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     return runs.select("key", "n_words", "place", token.alias("token"))
 
 
-def _candidates(places: DataFrame, tokens: DataFrame, windows: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, windows: DataFrame, shingle: int) -> DataFrame:
     """For each row key, the windows whose prefix token it has, with the word at which each would start."""
+    tokens = _window_shingles(windows, shingle)
+    widths = [row.width for row in collect_at_most(tokens.select("width").distinct(), shingle, "the list of widths")]
+    places = _document_shingles(docs, widths or [shingle])
+    places = materialize(join_lookup(places, tokens.select("token").distinct(), "token", spread_by="place"), "places")
+    with cached(_prefixes(tokens, places).join(windows, "window_id").drop("window_id")) as prefixes:
+        candidates = (
+            join_lookup(places, prefixes, "token", spread_by="key")
+            .withColumn("start", F.col("place") - F.col("offset"))
+            .where("start >= 0 AND start + length <= n_words")
+            .groupBy("key")
+            .agg(F.collect_set(F.struct("start", "words", "items")).alias("candidates"))
+        )
+        return materialize(candidates, "candidates")
+
+
+def _prefixes(tokens: DataFrame, places: DataFrame) -> DataFrame:
+    """Each window's rarest token in the corpus. A window with a token that no document has drops out."""
     frequencies = places.groupBy("token").agg(F.count("*").alias("frequency"))
-    rarest = F.expr("min(struct(coalesce(frequency, 0) AS frequency, token, offset))")
-    prefixes = (
+    return (
         tokens.join(frequencies, "token", "left")
         .groupBy("window_id", "length")
-        .agg(rarest.alias("prefix"))
+        .agg(F.expr("min(struct(coalesce(frequency, 0) AS frequency, token, offset)) AS prefix"))
         .where("prefix.frequency > 0")
         .select("window_id", "length", "prefix.token", "prefix.offset")
-        .join(windows, "window_id")
-        .drop("window_id")
-    )
-    return (
-        join_lookup(places, materialize(prefixes, "prefixes"), "token", spread_by="key")
-        .withColumn("start", F.col("place") - F.col("offset"))
-        .where("start >= 0 AND start + length <= n_words")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "words", "items")))
     )
