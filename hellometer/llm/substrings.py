@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hellometer.llm.arrays import SPANS, Texts, chain, merge_spans, sums_between
+from hellometer.llm.arrays import SPANS, Groups, Texts, chain, merge_spans, sums_between
 from hellometer.llm.bundles import Bundles, Layout
 from hellometer.llm.lookups import Lookups, Question, Topic, reply_to
 
@@ -66,26 +66,25 @@ class _Search:
 
         firsts, names = self.words.windows(lengths[0])
         for length, doubled in zip(lengths, lengths[1:]):
-            keys, key_of = np.unique(names >> unused_bits << unused_bits, return_inverse=True)
+            groups = Groups(names >> unused_bits << unused_bits)
             repeated = reply_to(replies, "repeated", length)
             if repeated is None:
-                self.questions.append(Question("repeated", length, keys, [np.minimum(np.bincount(key_of), 2)]))
+                self.questions.append(Question("repeated", length, groups.keys, [np.minimum(groups.sizes, 2)]))
                 return
-            alive = np.flatnonzero(repeated.astype(bool)[key_of])
+            alive = np.flatnonzero(groups.spread(repeated.astype(bool)))
             firsts, names = _extended(firsts[alive], names[alive], doubled - length)
 
         ids = documents["doc_id"].cast(pa.int64())
         known = ids.is_valid().to_numpy()[self.words.text_of[firsts]]
         firsts, names = firsts[known], names[known]
         owners = ids.fill_null(0).to_numpy()[self.words.text_of[firsts]]
-        keys, key_of = np.unique(names, return_inverse=True)
+        groups = Groups(names)
         earliest = reply_to(replies, "first_document", self.window)
         if earliest is None:
-            earliest = np.full(len(keys), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, key_of, owners)
-            self.questions.append(Question("first_document", self.window, keys, [earliest]))
+            earliest = np.minimum.reduceat(owners[groups.order], groups.firsts)
+            self.questions.append(Question("first_document", self.window, groups.keys, [earliest]))
         else:
-            self.copied = firsts[earliest[key_of] < owners]
+            self.copied = firsts[groups.spread(earliest) < owners]
 
     def cut(self) -> dict:
         words, texts = self.words, self.words.texts
