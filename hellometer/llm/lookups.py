@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -76,6 +76,11 @@ def reply_to(replies: pa.Table | None, topic: str, level: int) -> np.ndarray | N
     return _values(own) if len(own) else None
 
 
+def relay_number(hops: Sequence[int]) -> Column:
+    """Which receiver takes a block whose part is one of ``hops[0]``. A part has as many as it will be divided into."""
+    return F.pmod(F.xxhash64("sender", "part"), F.lit(hops[-1] // hops[0]))
+
+
 def _route(questions: DataFrame, topics: dict[str, Topic], hops: Sequence[int]) -> DataFrame:
     """A reply to every block of questions, which are divided into ``hops[0]`` parts."""
 
@@ -96,8 +101,7 @@ def _route(questions: DataFrame, topics: dict[str, Topic], hops: Sequence[int])
     if len(hops) == 1:
         return questions.groupBy("topic", "level", "part").applyInArrow(answer, from_arrow_schema(_REPLIES))
     relay = ("topic", "level", "branch", "relay")
-    choice = F.pmod(F.xxhash64("sender", "part"), F.lit(hops[-1] // hops[0]))
-    held = store_blocks(questions.withColumns({"branch": F.col("part"), "relay": choice}), "questions")
+    held = store_blocks(questions.withColumns({"branch": F.col("part"), "relay": relay_number(hops)}), "questions")
     onward = _route(held.groupBy(*relay).applyInArrow(pass_on, from_arrow_schema(_QUESTIONS)), topics, hops[1:])
     onward = onward.selectExpr("*", f"part DIV {hops[1] // hops[0]} AS branch", "sender AS relay")
     return held.groupBy(*relay).cogroup(onward.groupBy(*relay)).applyInArrow(hand_back, from_arrow_schema(_REPLIES))

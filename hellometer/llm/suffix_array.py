@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hellometer.llm.arrays import GOLDEN, MIXERS, SPANS, Texts, bounds_of, merge_spans, pack, sums_between, unpack
 from hellometer.llm.bundles import Bundles, Layout, store_blocks
+from hellometer.llm.lookups import relay_number
 from hellometer.llm.sorted_runs import front_decode, front_encode, merge_runs, shared_prefixes
 
 # Seeds are counted in a table of fixed size. At most a sixteenth of its slots rank last, which bounds the broadcast.
@@ -38,7 +39,7 @@ _FREQUENT_IN_BUNDLE = 16
 _SLAB = 1 << 15
 _RUN_SUFFIXES = 1 << 16
 
-_RUNS = pa.schema([("part", pa.int64()), ("run", pa.list_(pa.binary())), ("repeats", pa.binary())])
+_RUNS = pa.schema({"sender": pa.int64(), "part": pa.int64(), "run": pa.list_(pa.binary()), "repeats": pa.binary()})
 _REPEATS = "bundle long, start long, end long"
 
 
@@ -56,17 +57,18 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, layout: Layout
     shape = _Shape(min_bytes, seed=32 if min_bytes >= 128 else 16 if min_bytes >= 48 else 8)
     bundles = Bundles.of(docs, layout)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_slots(bundles, shape))
-    first_parts, *later_parts = bundles.hops
+    hops = bundles.hops
 
     def sort(bundle: int, documents: pa.Table, _: None) -> pa.Table:
         ranks_last = np.unpackbits(frequent.value)
         runs = _sorted_suffixes(bundle, Texts(documents["text"]), shape, ranks_last)
-        return pa.Table.from_pylist([block for run in runs for block in _blocks(run, shape, first_parts)], _RUNS)
+        return pa.Table.from_pylist([block for run in runs for block in _blocks(run, shape, bundle, hops[0])], _RUNS)
 
     schema = from_arrow_schema(_RUNS)
     runs = bundles.visit(sort, schema)
-    for parts in later_parts:
-        runs = runs.groupBy("part").applyInArrow(_relay(shape, parts), schema)
+    for hop, parts in enumerate(hops[1:]):
+        relays = runs.withColumn("relay", relay_number(hops[hop:])).groupBy("part", "relay")
+        runs = relays.applyInArrow(_relay(shape, parts), schema)
     repeats = runs.groupBy("part").applyInArrow(lambda blocks: _all_repeats(blocks, shape), _REPEATS)
     fields = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
     return bundles.with_results(_cut, fields, store_blocks(repeats, "repeats"))
@@ -216,7 +218,7 @@ def _repeats(run: _Run, shape: _Shape) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([bundles, anchors - farthest[found], anchors - nearest[found] + shape.window]), needed
 
 
-def _blocks(run: _Run, shape: _Shape, parts: int, found: Sequence[np.ndarray] = ()) -> list[dict]:
+def _blocks(run: _Run, shape: _Shape, sender: int, parts: int, found: Sequence[np.ndarray] = ()) -> list[dict]:
     """Divide a run by seed. The repeats found so far are dealt out among the blocks, to be passed on."""
     repeats, needed = _repeats(run, shape)
     rows = np.flatnonzero(needed)
@@ -228,7 +230,7 @@ def _blocks(run: _Run, shape: _Shape, parts: int, found: Sequence[np.ndarray] =
     used, firsts = np.unique(part_of[order], return_index=True)
     shares = np.array_split(np.concatenate([repeats, *found]), len(used))
     return [
-        {"part": part, "run": run.encode(own), "repeats": pack(share.T.ravel())}
+        {"sender": sender, "part": part, "run": run.encode(own), "repeats": pack(share.T.ravel())}
         for part, own, share in zip(used.tolist(), np.split(rows[order], firsts[1:]), shares)
     ]
 
@@ -243,7 +245,7 @@ def _relay(shape: _Shape, parts: int):
 
     def pass_on(blocks: pa.Table) -> pa.Table:
         run, found = _receive(blocks)
-        return pa.Table.from_pylist(_blocks(run, shape, parts, found), _RUNS)
+        return pa.Table.from_pylist(_blocks(run, shape, blocks["relay"][0].as_py(), parts, found), _RUNS)
 
     return pass_on
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from hellometer.llm import sorted_runs, substrings, suffix_array
 from hellometer.llm.arrays import unpack
@@ -96,6 +97,23 @@ def test_a_passage_in_every_document_crowds_no_receiver(spark, monkeypatch):
     assert max(sizes.values()) < len(docs) / 4
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_no_relay_takes_in_more_when_the_corpus_grows(spark, monkeypatch, remove):
+    apply = GroupedData.applyInArrow
+
+    def apply_to_small_groups(groups, function, schema):
+        def checked(blocks):
+            if blocks.nbytes > 60_000:
+                raise MemoryError(f"a receiver got {blocks.nbytes} bytes")
+            return function(blocks)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_small_groups)
+    docs = frame(spark, [(number, prose(number, 100)) for number in range(1_500)])
+    assert remove(docs, layout=Layout(bundle_bytes=4_000, part_bytes=10_000, fan_out=5)).count() == 1_500
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.text("a\0", max_size=9).map(str.encode), max_size=7).map(sorted), max_size=9))
 def test_front_coded_runs_merge_into_one_order_with_its_shared_prefixes(runs):
