@@ -86,7 +86,10 @@ def unpack(packed: bytes) -> np.ndarray:
     code, size = _PACKED_HEADER.unpack_from(packed)
     kind = np.dtype(code.decode())
     planes = np.frombuffer(_ZSTD.decompress(packed[_PACKED_HEADER.size :], size, asbytes=True), np.uint8)
-    return np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
+    interleaved = np.empty(size, np.uint8)
+    for weight, plane in enumerate(planes.reshape(kind.itemsize, -1)):
+        interleaved[weight :: kind.itemsize] = plane
+    return interleaved.view(kind)
 
 
 class Groups:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import TypeVar
 
 import numpy as np
@@ -19,6 +22,9 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 32
 
+# The numbers of two of glibc's allocator options.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+
 
 def spare_name() -> str:
     """A column name that no input has."""
@@ -50,6 +56,16 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(setting, "2m")
 
 
+@cache
+def reuse_memory() -> None:
+    """Let a worker keep one batch's freed arrays for the next. Paging them in anew can take a quarter of its time."""
+    if platform.libc_ver()[0] == "glibc":
+        libc = ctypes.CDLL(None)
+        libc.mallopt(_TRIM_THRESHOLD, 192 << 20)
+        libc.mallopt(_MMAP_THRESHOLD, 32 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def by_bytes(
     batches: Iterable[Batch], limit: int, texts_of: Callable[[Batch], pa.Array] = lambda texts: texts
 ) -> Iterator[list[Batch]]:
@@ -86,6 +102,7 @@ def map_texts(
 
     @F.arrow_udf(f"struct<{fields}>")
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_memory()
         for slices in by_bytes(batches, batch_bytes):
             results = function(pa.concat_arrays(slices))
             slices.clear()

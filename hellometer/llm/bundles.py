@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hellometer.llm.batches import by_bytes, prepare_workers, spare_name
+from hellometer.llm.batches import by_bytes, prepare_workers, reuse_memory, spare_name
 from hellometer.session import materialize
 
 # Rows are large and already compressed. Small row groups keep readers from holding many of them at once.
@@ -61,6 +61,7 @@ class Bundles:
         docs = docs.withColumn("text", F.col("text").cast("string"))
 
         def bundle_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for slices in by_bytes(batches, layout.bundle_bytes, lambda batch: batch["text"]):
                 batch, stream = pa.concat_batches(slices), pa.BufferOutputStream()
                 options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -85,6 +86,7 @@ class Bundles:
         """The rows that a function makes of each bundle's number, its documents and its rows of ``replies``."""
 
         def with_replies(bundle: pa.Table | pa.RecordBatch, own: pa.Table | None) -> pa.Table:
+            reuse_memory()
             options = pa.ipc.IpcReadOptions(use_threads=False)
             documents = pa.ipc.open_stream(bundle["documents"][0].as_py(), options=options).read_all()
             return function(bundle["bundle"][0].as_py(), documents, own)
