@@ -130,6 +130,8 @@ class Table:
 
     def expose(self, namespace: str) -> None:
         """Let any SQL client read the published rows as ``<namespace>.<name>``, now and after every later change."""
+        if self.spec.combine or self.spec.file_format != "parquet":
+            raise ValueError(f"the files of {self.spec.name} don't hold its rows as plain Parquet")
         record = self._record()
         if record.get("namespace") != namespace:
             self._folder.add_record(record | {"namespace": namespace}, after=record)
