@@ -37,8 +37,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     key, candidates, words, matches = (spare_name() for _ in range(4))
     with cached(_windows(benchmark, window)) as windows:
         proposed = _candidates(docs, windows, shingle).toDF(key, candidates)
-    rows = join_lookup(docs.withColumn(key, row_key()), proposed, key, "left", spread_by=None)
-    # Only texts with a candidate are read again. The generator keeps that from being repeated for each candidate.
+    # Only texts with a candidate move and are split again. The generator keeps that from happening per candidate.
+    keyed = docs.withColumn(key, row_key())
+    suspects, others = (join_lookup(keyed, proposed.select(key), key, how, spread_by=None) for how in ("semi", "anti"))
+    rows = suspects.join(proposed.hint("merge"), key).union(others.withColumn(candidates, F.lit(None)))
     rows = rows.withColumn(words, F.explode(F.array(F.when(F.isnotnull(candidates), _words()))))
 
     def contained(candidate: Column) -> Column:
