@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hellometer.llm.batches import by_bytes, prepare_workers, reuse_memory, spare_name
@@ -106,15 +107,17 @@ class Bundles:
         """The documents again, with the ``fields`` that a function computes from a bundle and its replies."""
         added = StructType.fromDDL(fields)
         kept = [number for number, name in enumerate(self.names) if name.lower() not in added.names]
+        schema = StructType([*(self.schema[number] for number in kept), *added])
+        # Times arrive labelled with the session's zone, but are expected back labelled as UTC.
+        expected = to_arrow_schema(schema)
 
         def extend(_: int, documents: pa.Table, own: pa.Table) -> pa.Table:
             table = documents.select(kept)
             for name, values in function(documents, own).items():
                 table = table.append_column(name, [values])
-            return table
+            return table.cast(expected)
 
-        extended = self.visit(extend, StructType([*(self.schema[number] for number in kept), *added]), replies)
-        return extended.toDF(*(self.names[number] for number in kept), *added.names)
+        return self.visit(extend, schema, replies).toDF(*(self.names[number] for number in kept), *added.names)
 
 
 def store_blocks(rows: DataFrame, label: str) -> DataFrame:

@@ -140,3 +140,13 @@ def test_the_loser_tree_never_compares_a_known_prefix_again(monkeypatch):
     monkeypatch.setattr(sorted_runs, "common_prefix", counting)
     sorted_runs.merge_runs([string for run in runs for string in run], shared, [20] * 4)
     assert starts[:3] == [0, 0, 0] and set(starts[3:]) == {100}
+
+
+def test_bundles_give_back_columns_of_any_type_in_any_time_zone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    docs = session.sql(
+        """SELECT 1 AS doc_id, 'a' AS text, timestamp_seconds(5) AS seen, array(struct(timestamp_seconds(6))) AS log,
+        map('k', 1.5) AS weights, NULL AS nothing, X'FF' AS raw, INTERVAL 1 DAY AS age, parse_json('[1]') AS extra"""
+    )
+    assert remove_repeated_bytes(docs).select(docs.columns).toJSON().collect() == docs.toJSON().collect()
