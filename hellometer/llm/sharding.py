@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, s
     outcome depends on the rows and the seed, not on how they are partitioned.
 
     A null text counts as empty, and a null id as one more id. Rows with the same id and text get consecutive places
-    in any order, and no key can spread them over tasks. Shards may be empty if documents are few.
+    in any order, and many tasks share a large group of them. Shards may be empty if documents are few.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and tolerance not negative")
@@ -65,10 +66,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, s
     keys = materialize(rows.select(F.col(key).alias("key"), "size"), "keys")
     ranges, splitters, divided = _find_splitters(keys, shards, tolerance)
 
+    rows = _rank_in_ranges(rows.withColumn(start, _range_start(key, divided)), ranges, key, start, rank)
     places = docs.sparkSession.createDataFrame(_places(ranges, splitters)).toDF(start, place)
-    rows = rows.withColumn(start, _range_start(key, divided)).join(F.broadcast(places), start)
-    within = F.row_number().over(Window.partitionBy(start).orderBy(key, "doc_id", "size")) - 1
-    rows = rows.withColumn(rank, F.col(place)["rank"] + within)
+    rows = rows.join(F.broadcast(places), start).withColumn(rank, F.col(place)["rank"] + F.col(rank))
     passed = F.filter(F.col(place)["splitters"], lambda splitter: splitter <= F.col(rank))
     results = {"shard": F.col(place)["shard"] + F.size(passed) - 1, "slot": F.col(rank) - F.array_max(passed)}
     return rows.withColumns(results).drop(key, start, place, rank)
@@ -86,8 +86,7 @@ def _find_splitters(
     free_bits = _TEXT_BITS + _ID_BITS - _FIRST_PROBE_BITS
     ranges = _histogram(keys, free_bits, 1 << _FIRST_PROBE_BITS)
     total, largest = sum(each.size for each in ranges), max((each.largest for each in ranges), default=0)
-    slack = tolerance * total / shards
-    max_range = max(total / _MAX_RANGES, min(_RANGE_BYTES, total / _MIN_RANGES), largest)
+    slack, max_range = tolerance * total / shards, _max_range(ranges)
     targets = [total * shard / shards for shard in range(1, shards)] if ranges else []
     splitters, divided = [0], {}
     while True:
@@ -115,6 +114,12 @@ def _find_splitters(
         ranges = sorted([*(each for each in ranges if each not in coarse), *finer])
 
 
+def _max_range(ranges: Sequence[_Range]) -> float:
+    """The most bytes that one task should have to sort."""
+    total, largest = sum(each.size for each in ranges), max((each.largest for each in ranges), default=0)
+    return max(total / _MAX_RANGES, min(_RANGE_BYTES, total / _MIN_RANGES), largest)
+
+
 def _histogram(keys: DataFrame, free_bits: int, bound: int) -> list[_Range]:
     counts = keys.groupBy(F.expr(_floor("key", free_bits))).agg(
         F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")
@@ -122,6 +127,30 @@ def _histogram(keys: DataFrame, free_bits: int, bound: int) -> list[_Range]:
     return sorted(_Range(*row[1:], free_bits) for row in collect_at_most(counts, bound, "the histogram"))
 
 
+def _rank_in_ranges(rows: DataFrame, ranges: Sequence[_Range], key: str, start: str, rank: str) -> DataFrame:
+    """Add as ``rank`` the number of rows before each in its range.
+
+    A range that is still too large has a single key, as the copies of one row do. Those are dealt into pieces and
+    stored, so that a task that is run again finds them dealt alike. Each piece counts on from the ones before it.
+    """
+    limit, order = _max_range(ranges), (key, "doc_id", "size")
+    crowds = [each for each in ranges if each.size > limit]
+    crowded = F.expr(_among(key, [each.low for each in crowds]))
+    ranked = rows.where(~crowded).withColumn(rank, F.row_number().over(Window.partitionBy(start).orderBy(*order)) - 1)
+    if not crowds:
+        return ranked
+
+    piece, pieces = spare_name(), ceil(max(each.size for each in crowds) / limit)
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(pieces)).alias("salt")
+    dealt = rows.where(crowded).withColumn(piece, F.struct(*order, salt))
+    # A file cannot hold two columns of one name.
+    dealt = materialize(dealt.toDF(*(spare_name() for _ in dealt.columns)), "copies").toDF(*dealt.columns)
+    before = F.sum("count").over(Window.partitionBy(F.col(piece)[key]).orderBy(piece)) - F.col("count")
+    offsets = dealt.groupBy(piece).count().select(piece, before.alias(rank))
+    within = F.row_number().over(Window.partitionBy(piece).orderBy(key)) - 1
+    return ranked.union(dealt.join(offsets, piece).withColumn(rank, F.col(rank) + within).drop(piece))
+
+
 def _places(ranges: Sequence[_Range], splitters: Sequence[int]) -> pa.Table:
     """By the start of each range: the rows before it, its first shard, and the splitters from that shard's own on."""
     places, rank = [], 0

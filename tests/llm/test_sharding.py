@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hellometer.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_DOCS, frame, rows_of
@@ -57,3 +58,24 @@ def test_documents_are_exchanged_once_and_written_by_shard(spark, skewed, output
 def test_rows_that_cannot_be_told_apart_are_shared_out_too(spark):
     sharded = assign_shards(frame(spark, [(None, "same")] * 400), shards=4)
     assert sorted(rows_of(sharded, "shard", "slot")) == [(shard, slot) for shard in range(4) for slot in range(100)]
+
+
+def test_no_task_takes_most_copies_of_a_row_that_makes_a_third_of_the_corpus(spark, skewed):
+    docs = skewed.withColumn("doc_id", F.expr("CASE WHEN doc_id % 3 = 0 THEN nullif(doc_id % 2, 0) ELSE doc_id END"))
+    # Spark would otherwise merge the tasks of so small an input.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        table = assign_shards(docs).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset(merging)
+    assert table.loc[table["doc_id"].isna(), "task"].value_counts(normalize=True).max() < 0.5
+    sizes = table.groupby("shard")["size"].sum()
+    assert len(table) == 30_000 and sizes.max() < 1.01 * sizes.min()
+    assert_gapless(table)
+
+
+def test_repeated_rows_get_the_same_places_however_they_are_partitioned(spark):
+    docs = frame(spark, ODD_DOCS * 20).selectExpr("*", "1 AS count", "2 AS salt", "3 AS salt")
+    places = [rows_of(assign_shards(rows), "doc_id", "size", "shard", "slot") for rows in (docs, docs.repartition(5))]
+    assert len(places[0]) == 20 * len(ODD_DOCS) and places[0] == places[1]
