@@ -7,7 +7,9 @@ stays empty; the operators say what becomes of nulls and repeated rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from hellometer.llm.queries import ENCODING_RANKS, read_table
 from hellometer.llm.simhash import drop_near_duplicates
 from hellometer.llm.substrings import remove_repeated_passages
 from hellometer.llm.vocabularies import tokenizer_path
-from hellometer.session import materialize, prepare_session
+from hellometer.session import build_session, output_folder, prepare_session
+from hellometer.sources.files import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,14 +77,54 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, by way of ``output`` or fresh scratch space, and give the last one's rows."""
+    *_, encoded = write_stages(spark, sf_dir, output_folder(spark, output)).values()
+    return spark.read.parquet(encoded)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write each stage's result as Parquet for the next to read, and give the folders by the names of the stages.
+
+    Finished stages are recorded in ``output``, and a later run continues after them. If an input file has changed
+    since, it starts over. Every attempt gets a new folder, so nothing is overwritten or read half written.
+    """
+    folder, docs = Folder(spark, output), read_table(spark, sf_dir)
+    inputs, record = _input_digest(spark, sf_dir), folder.latest_record()
+    finished = record["stages"] if record.get("inputs") == inputs else {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        if name not in finished:
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            finished = {**finished, name: attempt}
+            folder.add_record({"inputs": inputs, "stages": finished}, after=record)
+            record = folder.latest_record()
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
+    return {name: f"{output}/{finished[name]}" for name, _ in STAGES}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of documents and its folder."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a shared folder; give the same one again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, path in write_stages(spark, options.input, options.output).items():
+        print(f"{name:28}{spark.read.parquet(path).count():>15,}  {path}")
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> int:
+    """A hash of the paths, sizes and times of change of the input files. Their contents are not read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What operators read, with the whole row as ``document``, where no result can replace one of its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
