@@ -50,3 +50,35 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, numb
     assert len(result.columns) == len(docs.columns) or stage is corpus_pipeline.encode
     assert [row[3 : len(docs.columns)] for row in rows_of(result)] == [(7,) * len(clashing)] * rows_kept
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_an_empty_corpus_gives_no_rows_with_all_columns(spark, folder):
+    frame(spark, []).write.parquet(f"{folder}/documents.parquet")
+    result = corpus_pipeline.run(spark, folder)
+    assert result.columns == ["doc_id", "text", "token_ids", "n_tokens", "round_trip"] and result.isEmpty()
+
+
+def test_a_stopped_run_resumes_and_a_changed_input_starts_over(spark, folder, output, monkeypatch, capsys):
+    calls = []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where(F.raise_error("simulated stop").isNull() if calls == [1, 2] else f"doc_id != {doc_id}")
+
+        return stage
+
+    def kept_by_stage() -> list[list[str]]:
+        corpus_pipeline.main(["--input", folder, "--output", output])
+        return [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    frame(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="simulated stop"):
+        kept_by_stage()
+    assert kept_by_stage() == kept_by_stage() == [["first", "2"], ["second", "1"]]
+    assert calls == [1, 2, 2]
+
+    frame(spark, [(4, "d")]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert rows_of(corpus_pipeline.run(spark, folder, output)) == [(3, "c"), (4, "d")]
+    assert calls == [1, 2, 2, 1, 2]
