@@ -21,7 +21,7 @@ from hellometer.sources.inputs import (
     NESTED_HANDSHAKES,
     STORED_AT,
 )
-from hellometer.sources.tables import Table, TableSpec, already_grouped, replace_as_one, text_columns
+from hellometer.sources.tables import Table, TableSpec, already_grouped, replace_as_one, small_splits, text_columns
 
 ACCEPTED_BATCHES = TableSpec("dump_batches", f"{NESTED_HANDSHAKES.schema}, line_no bigint")
 QUARANTINED_LINES = TableSpec("dump_quarantine", "line_no bigint, line string, problem string")
@@ -70,8 +70,10 @@ def flatten_batches(batches: DataFrame) -> DataFrame:
 
 def load_flat_lake(batches: DataFrame, output: str) -> Table:
     """Store one row per handshake in folders by event date, replacing the dates that the batches cover."""
-    lake = replace(FLAT_LAKE, rebalance=not already_grouped(batches, day_of())).open(batches.sparkSession, output)
-    lake.replace_partitions(flatten_batches(batches))
+    spark = batches.sparkSession
+    with small_splits(spark):
+        lake = replace(FLAT_LAKE, rebalance=not already_grouped(batches, day_of())).open(spark, output)
+        lake.replace_partitions(flatten_batches(batches))
     return lake
 
 
@@ -84,8 +86,10 @@ def migrate_to_lake(batches: DataFrame, lines: DataFrame, output: str) -> Table:
     ingest_export(lines, output)
     both = batches.unionByName(NESTED_HANDSHAKES.normalize(ACCEPTED_BATCHES.open(spark, output).read()))
     dated = both.selectExpr("*", f"string(date({STORED_AT})) AS processed_date")
-    lake = replace(WAREHOUSE_LAKE, rebalance=not already_grouped(dated, dated["processed_date"])).open(spark, output)
-    lake.replace(unnest_entries(dated).withColumnsRenamed(FLAT_NAMES))
+    with small_splits(spark):
+        grouped = already_grouped(dated, dated["processed_date"])
+        lake = replace(WAREHOUSE_LAKE, rebalance=not grouped).open(spark, output)
+        lake.replace(unnest_entries(dated).withColumnsRenamed(FLAT_NAMES))
     return lake
 
 

@@ -11,7 +11,7 @@ from hellometer.functions.calendar import arrival, arrival_day
 from hellometer.functions.clients import is_project_id
 from hellometer.sources.catalog import Catalog
 from hellometer.sources.inputs import HANDSHAKE_COLUMNS
-from hellometer.sources.tables import TableSpec, already_grouped, replace_as_one
+from hellometer.sources.tables import TableSpec, already_grouped, replace_as_one, small_splits
 
 _COLUMNS = f"{HANDSHAKE_COLUMNS}, processed_date string"
 
@@ -37,12 +37,13 @@ def validate_handshakes(handshakes: DataFrame, catalog: Catalog, output: str) ->
     """Store the usable rows with lower-case ids, and quarantine the others, unchanged, with their verdict."""
     checked = with_verdict(handshakes, catalog)
     lowered = {"id_lowered": F.expr("gid != lower(gid)"), "gid": F.lower("gid")}
-    valid = replace(VALID_HANDSHAKES, rebalance=not already_grouped(handshakes, arrival_day()))
-    contents = {
-        valid: checked.where("verdict = 'ok'").withColumns({**lowered, "processed": arrival_day()}),
-        QUARANTINED_HANDSHAKES: checked.where("verdict != 'ok'"),
-    }
-    replace_as_one(contents, output)
+    with small_splits(handshakes.sparkSession):
+        valid = replace(VALID_HANDSHAKES, rebalance=not already_grouped(handshakes, arrival_day()))
+        contents = {
+            valid: checked.where("verdict = 'ok'").withColumns({**lowered, "processed": arrival_day()}),
+            QUARANTINED_HANDSHAKES: checked.where("verdict != 'ok'"),
+        }
+        replace_as_one(contents, output)
 
 
 def validation_summary(spark: SparkSession, output: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -28,6 +28,12 @@ from hellometer.sources.views import NO_VALUE, create_view
 
 MAX_PARTITIONS = 100_000
 
+# Handshakes take some 25 times their Parquet size in a sort, so this much input fills about 400 MB of a task.
+MAX_SORTED_SPLIT_BYTES = 16 << 20
+
+# Files that average this many rows are not worth a shuffle of the whole table to merge them.
+MIN_ROWS_PER_FILE = 5_000
+
 _VERSION = re.compile("version=v[0-9a-f]{32}")
 
 # The folders, relative to the table, that hold each partition, by the text of its value.
@@ -213,15 +219,41 @@ def superseded_paths(spark: SparkSession, output: str) -> list[str]:
     return unused
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, read files in splits that a task can sort by folder without spilling.
+
+    Spark's own splits widen with the table, up to 128 MB. A session that asks for smaller ones keeps them.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    split_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    if split_bytes <= MAX_SORTED_SPLIT_BYTES:
+        yield
+        return
+    own = spark.conf.get(name, None)
+    spark.conf.set(name, MAX_SORTED_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, own)
+
+
 def already_grouped(rows: DataFrame, value: Column) -> bool:
     """Whether writing the rows where they lie, in folders by the value, would use most cores and give few files.
 
-    Reading one column to find out is far cheaper than shuffling a whole raw table that came in date order.
+    Reading one column to find out is far cheaper than shuffling a whole raw table that came in date order. What
+    counts as few grows with the rows, so a table is not shuffled merely for being large.
     """
-    files = rows.select(value.alias("folder"), F.spark_partition_id().alias("task")).distinct()
-    count, folders, tasks = files.selectExpr("count(*)", "count(DISTINCT folder)", "count(DISTINCT task)").first()
+    placed = rows.select(value.alias("folder"), F.spark_partition_id().alias("task"))
+    files = placed.groupBy("folder", "task").agg(F.count("*").alias("size"))
+    count, folders, tasks, size = files.selectExpr(
+        "count(*)", "count(DISTINCT folder)", "count(DISTINCT task)", "sum(size)"
+    ).first()
     busy = tasks > rows.sparkSession.sparkContext.defaultParallelism / 2
-    return busy and count <= 4 * (folders + tasks)
+    return busy and count <= max(4 * (folders + tasks), size / MIN_ROWS_PER_FILE)
 
 
 def stage_together(contents: Mapping[TableSpec, DataFrame], output: str) -> dict[Table, Folders]:
