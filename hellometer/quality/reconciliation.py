@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,27 @@ from hellometer.operators.entries import unnest_entries
 from hellometer.operators.filters import in_event_range, label_rows
 from hellometer.reports.usage import CONFIG
 
+COMPARED_ROWS_PER_TASK = 500_000
+
 
 def reconcile_copies(batches: DataFrame, handshakes: DataFrame, since: date) -> DataFrame:
     """Per day, the handshakes that the flat warehouse copy shares with the nested source, lacks, or adds.
 
     Equal handshakes are compared by their number of copies. One grouping over both sides does the matching,
     so nulls match and no copy is ever paired with another.
+
+    Most handshakes of one side differ, so grouping them where they are read would hold a whole split in memory to
+    save little. They are counted instead, and dealt out to as many tasks as their number calls for.
     """
     identity = ["ts", *CONFIG, "a"]
-    source = unnest_entries(in_event_range(batches, since)).selectExpr(*identity, "true AS in_source")
-    warehouse = in_event_range(handshakes, since).selectExpr(*identity, "false AS in_source")
+    batches, handshakes = in_event_range(batches, since), in_event_range(handshakes, since)
+    source = unnest_entries(batches).selectExpr(*identity, "true AS in_source")
+    warehouse = handshakes.selectExpr(*identity, "false AS in_source")
+    compared = unnest_entries(batches, ["d"]).select("ts").union(handshakes.select("ts")).count()
+    tasks = max(ceil(compared / COMPARED_ROWS_PER_TASK), batches.sparkSession.sparkContext.defaultParallelism)
     copies = (
         source.union(warehouse)
+        .repartition(tasks, *identity)
         .groupBy(*identity)
         .agg(F.expr("count_if(in_source) AS sent"), F.expr("count_if(NOT in_source) AS stored"))
     )
